@@ -136,17 +136,20 @@ def parse_ticks_zero_default(raw: DataFrame) -> DataFrame:
                     "highorlow"))
 
 
-def parse_hourly_bars(raw: DataFrame, keep_path: bool = False) -> DataFrame:
+def parse_hourly_bars(raw: DataFrame, keep_path: bool = False,
+                      wide: bool = False) -> DataFrame:
     """Hourly snapshot entries to bars stamped with the snapshot's hour.
 
-    An absent measure gives 0 and an explicit JSON null stays null. Values
-    that do not fit a 32-bit int become null here; :func:`bar_contract`
-    reports them.
+    An absent measure gives 0 and an explicit JSON null stays null. With
+    ``wide=True`` ids and measures stay 64-bit so a contract check can see
+    values that do not fit the table's 32-bit columns; otherwise such values
+    become null.
     """
     e = F.col("entry")
-    cols = (["path"] if keep_path else []) + [F.col("key").try_cast("int").alias("id")]
+    kind = "bigint" if wide else "int"
+    cols = (["path"] if keep_path else []) + [F.col("key").try_cast(kind).alias("id")]
     for field, column in BAR_FIELDS.items():
-        cols.append(_zero_if_absent(e, field).try_cast("int").alias(column))
+        cols.append(_zero_if_absent(e, field).try_cast(kind).alias(column))
     cols.append(F.col("snap.timestamp").alias("time"))
     return _entries(raw, "snap").select(*cols)
 

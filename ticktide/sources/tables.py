@@ -182,6 +182,19 @@ def merge_update_matched(store: TableStore, name: str, source: DataFrame,
     store.replace(merged, name)
 
 
+def flag_contract(df: DataFrame, schema: StructType) -> DataFrame:
+    """``df`` with ``reason``: the first column (in schema order) whose value
+    does not fit its type or is null in a NOT NULL column; null if none."""
+    reason = F.lit(None).cast("string")
+    for field in reversed(schema.fields):
+        src = F.col(field.name)
+        bad = src.isNotNull() & src.try_cast(field.dataType).isNull()
+        if not field.nullable:
+            bad = bad | src.isNull()
+        reason = F.when(bad, F.lit(field.name)).otherwise(reason)
+    return df.withColumn("reason", reason)
+
+
 def enforce_contract(df: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
     """Split rows into those meeting ``schema`` and those rejected.
 
@@ -189,15 +202,7 @@ def enforce_contract(df: DataFrame, schema: StructType) -> tuple[DataFrame, Data
     type, or a null in a NOT NULL column, rejects the row. ``reason`` names
     the first failing column in schema order.
     """
-    reason = F.lit(None).cast("string")
-    for field in reversed(schema.fields):
-        src = F.col(field.name)
-        casted = src.try_cast(field.dataType)
-        bad = src.isNotNull() & casted.isNull()
-        if not field.nullable:
-            bad = bad | src.isNull()
-        reason = F.when(bad, F.lit(field.name)).otherwise(reason)
-    checked = df.withColumn("reason", reason)
+    checked = flag_contract(df, schema)
     accepted = (checked.where(F.col("reason").isNull())
                 .select(*[F.col(f.name).try_cast(f.dataType).alias(f.name)
                           for f in schema.fields]))
