@@ -81,7 +81,7 @@ def latest_per_item(df: DataFrame, key: str = "id") -> DataFrame:
     into one window partition.
     """
     newest = df.groupBy(key).agg(F.max("time").alias("time"))
-    return df.join(newest, [key, "time"], "left_semi")
+    return df.join(newest, [key, "time"], "left_semi").select(*df.columns)
 
 
 def items_missing_now(candidates: DataFrame, items: DataFrame) -> DataFrame:
