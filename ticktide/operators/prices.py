@@ -45,7 +45,7 @@ def enrich_ticks(ticks: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def mapped(df: DataFrame, catalog: DataFrame) -> DataFrame:
     """Rows whose id is in the catalog (a semi join; no columns added)."""
-    return df.join(catalog.select("id"), "id", "left_semi")
+    return df.join(catalog.select("id"), "id", "left_semi").select(*df.columns)
 
 
 def priced_bars(bars_raw: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -148,11 +148,12 @@ def filter_items(df: DataFrame, include: DataFrame | None = None,
     Lists are joined (semi/anti) rather than inlined as ``IN`` literals, so
     they can be of any length.
     """
+    cols = df.columns
     if include is not None:
         df = df.join(include.select("id").distinct(), "id", "left_semi")
     if exclude is not None:
         df = df.join(exclude.select("id").distinct(), "id", "left_anti")
-    return df
+    return df.select(*cols)
 
 
 def filter_attributes(ticks: DataFrame, catalog: DataFrame, max_price: int = 10000,

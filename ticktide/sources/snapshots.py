@@ -39,7 +39,7 @@ BAR_FIELDS = {
 
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of landed JSON files as ``(path, body)``, one row per file."""
-    return (spark.read.option("wholetext", "true").text(path)
+    return (spark.read.text(path, wholetext=True)
             .select(F.col("_metadata.file_path").alias("path"),
                     F.col("value").alias("body")))
 

@@ -117,7 +117,8 @@ def rows_with_new_keys(target: DataFrame, source: DataFrame, keys: list[str]) ->
 
     The source is not deduplicated: two new rows with one key both pass.
     """
-    return source.join(target.select(*keys).distinct(), keys, "left_anti")
+    return (source.join(target.select(*keys).distinct(), keys, "left_anti")
+            .select(*source.columns))
 
 
 def merge_insert_new(store: TableStore, name: str, source: DataFrame,
@@ -139,7 +140,8 @@ def rows_of_new_batches(target: DataFrame, source: DataFrame, batch_col: str) ->
 
     A batch partly present in the target is not completed.
     """
-    return source.join(target.select(batch_col).distinct(), batch_col, "left_anti")
+    return (source.join(target.select(batch_col).distinct(), batch_col, "left_anti")
+            .select(*source.columns))
 
 
 def merge_insert_batch(store: TableStore, name: str, source: DataFrame,
@@ -167,10 +169,11 @@ def update_matched(target: DataFrame, source: DataFrame, keys: list[str],
         src_latest = source.groupBy(*keys).agg(F.max(order_col).alias("_src_max"))
         stale = (src_latest.join(tgt_latest, keys)
                  .where(F.col("_src_max") < F.col("_tgt_max")).select(*keys))
-        source = source.join(stale, keys, "left_anti")
+        source = source.join(stale, keys, "left_anti").select(*source.columns)
         src_keys = source.select(*keys).distinct()
-    kept_target = target.join(src_keys, keys, "left_anti")
-    taken = source if insert_missing else source.join(tgt_keys, keys, "left_semi")
+    kept_target = target.join(src_keys, keys, "left_anti").select(*target.columns)
+    taken = source if insert_missing else \
+        source.join(tgt_keys, keys, "left_semi").select(*source.columns)
     return kept_target.unionByName(taken)
 
 
