@@ -6,11 +6,11 @@ sheet rows with the same ``(id_output, skill)`` form one recipe, repeats
 included, exactly as the sheets list them.
 
 Prices are hourly bars. The pricing functions take a price frame with one
-row per ``(id, time)`` and join lines to it twice: once for the output
-(which fixes the hour) and once, left, for each input in that hour. One
-aggregate then yields, per ``(time, id_output, skill)``, the number of lines,
-the number of priced lines and the summed line costs, so a recipe is only
-reported when every input is priced.
+row per ``(id, time)``. Every line becomes two legs, its recipe's output and
+its input, and the legs are joined to the price frame once; one aggregate
+then yields, per ``(time, id_output, skill)``, the output's price, the number
+of priced input lines and the summed line costs, so a recipe is only
+reported when its output and every input are priced.
 
 Money is summed as exact decimals and cast to double at the end: a line
 cost is ``round(price * qty, 1)``, half away from zero, and the sums do not
@@ -32,7 +32,6 @@ from ticktide.functions import after_tax, line_cost, round_half_up
 from ticktide.functions.columns import TAX_KEEP
 from ticktide.operators.prices import (
     MEASURES,
-    impute_latest_prices,
     latest_per_item,
     latest_time,
     one_bar_per_hour,
@@ -76,43 +75,55 @@ def observed_hours(bars: DataFrame) -> Column:
     return bars.select(F.sort_array(F.collect_set("time"))).scalar()
 
 
-def _output_prices(prices: DataFrame) -> DataFrame:
-    return prices.select(
-        F.col("id").alias("id_output"), "time",
-        F.col("avg1HourHigh").alias("output_avg_high"),
-        F.col("avg1HourHighVolume").alias("output_high_volume"),
-        F.col("avg1HourLow").alias("output_avg_low"),
-        F.col("avg1HourLowVolume").alias("output_low_volume"),
-    )
-
-
-def _input_prices(prices: DataFrame) -> DataFrame:
-    return prices.select(
-        F.col("id").alias("id_input"), "time",
-        F.col("avg1HourHigh").alias("input_avg_high"),
-        F.col("avg1HourLow").alias("input_avg_low"),
-        F.lit(True).alias("input_priced"),
-    )
-
+def _legs(lines: DataFrame) -> DataFrame:
+    """Each line as two legs: its recipe's output and its input.
 
-def priced_recipe_lines(lines: DataFrame, prices: DataFrame) -> DataFrame:
-    """Each line in each hour its output is priced, with its input's price
-    that hour (null when the input has none)."""
-    with_output = lines.join(_output_prices(prices), "id_output")
-    return with_output.join(_input_prices(prices), ["id_input", "time"], "left")
+    Joining legs to a price frame once prices outputs and inputs together,
+    so the price frame is computed and shuffled a single time. ``n_lines``
+    (lines per recipe) rides along; lines are a small dimension.
+    """
+    per_recipe = Window.partitionBy("id_output", "skill")
+    counted = lines.withColumn("n_lines", F.count(F.lit(1)).over(per_recipe))
+    leg = F.explode(F.array(
+        F.struct(F.lit(True).alias("is_output"), F.col("id_output").alias("id"),
+                 F.lit(None).cast("double").alias("qty")),
+        F.struct(F.lit(False).alias("is_output"), F.col("id_input").alias("id"),
+                 F.col("input_qty").alias("qty"))))
+    return counted.select("id_output", "skill", "output", "n_lines", leg.alias("leg")) \
+        .select("id_output", "skill", "output", "n_lines", "leg.*")
 
 
 def recipe_costs(lines: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per ``(time, id_output, skill)`` with a priced output: line counts and
-    summed line costs on both sides (null line costs skipped)."""
-    priced = priced_recipe_lines(lines, prices)
-    keys = ["time", "id_output", "skill", "output", "output_avg_high",
-            "output_high_volume", "output_avg_low", "output_low_volume"]
-    return priced.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count("input_priced").alias("n_priced"),
-        F.sum(line_cost("input_avg_high", "input_qty")).alias("cost_high"),
-        F.sum(line_cost("input_avg_low", "input_qty")).alias("cost_low"),
+    """Per ``(time, id_output, skill)`` where the output or an input is
+    priced: the output's price, line counts, and summed line costs on both
+    sides (null line costs skipped).
+
+    ``prices`` holds one row per ``(id, time)``.
+    """
+    priced = _legs(lines).join(prices, "id")
+    out = F.col("is_output")
+    inp = ~F.col("is_output")
+
+    def out_max(c: str):
+        return F.max(F.when(out, F.col(c)))
+
+    def in_sum(c: str):
+        return F.sum(F.when(inp, line_cost(c, "qty")))
+
+    return priced.groupBy("time", "id_output", "skill", "output").agg(
+        F.max("n_lines").alias("n_lines"),
+        F.count_if(out).alias("n_output"),
+        F.count_if(inp).alias("n_priced"),
+        out_max("avg1HourHigh").alias("output_avg_high"),
+        out_max("avg1HourHighVolume").alias("output_high_volume"),
+        out_max("avg1HourLow").alias("output_avg_low"),
+        out_max("avg1HourLowVolume").alias("output_low_volume"),
+        in_sum("avg1HourHigh").alias("cost_high"),
+        in_sum("avg1HourLow").alias("cost_low"),
+        F.count(F.when(inp, F.col("avg1HourHigh"))).alias("n_high"),
+        F.count(F.when(inp, F.col("avg1HourLow"))).alias("n_low"),
+        F.sum(F.when(inp, F.col("avg1HourHigh") * F.col("qty"))).alias("sum_high"),
+        F.sum(F.when(inp, F.col("avg1HourLow") * F.col("qty"))).alias("sum_low"),
     )
 
 
@@ -124,7 +135,7 @@ def profit_from_prices(lines: DataFrame, prices: DataFrame, keep: float = TAX_KE
     inputs at their high price. By default only recipes whose every input is
     priced are reported; ``allow_partial`` sums the priced lines instead.
     """
-    costs = recipe_costs(lines, prices)
+    costs = recipe_costs(lines, prices).where(F.col("n_output") > 0)
     if not allow_partial:
         costs = costs.where(F.col("n_priced") == F.col("n_lines"))
     return costs.select(
@@ -137,16 +148,32 @@ def profit_from_prices(lines: DataFrame, prices: DataFrame, keep: float = TAX_KE
     )
 
 
+def latest_prices(bars: DataFrame, items: DataFrame) -> DataFrame:
+    """Each item's bar at its own newest time, one row per item.
+
+    One partial aggregate: ``max`` over ``(time, measures)`` picks the newest
+    time and, among repeated bars of that hour, the largest high price (then
+    volumes and low price), matching :func:`one_bar_per_hour`.
+    """
+    own = bars.join(items.select("id").distinct(), "id", "left_semi")
+    newest = F.max(F.struct("time", *MEASURES)).alias("_bar")
+    return (own.groupBy("id").agg(newest)
+            .select("id", *[F.col(f"_bar.{m}").alias(m) for m in MEASURES],
+                    F.col("_bar.time").alias("time")))
+
+
 def recipe_profit(bars: DataFrame, lines: DataFrame, keep: float = TAX_KEEP,
                   allow_partial: bool = False) -> DataFrame:
     """Recipe profit for the newest hour, imputing last-known prices.
 
-    ``bars`` are the priced bars (distinct, liquid, catalogued). Items absent
-    from the newest hour are priced at their last-known bar (see
-    :func:`impute_latest_prices`); items never priced make their recipes
-    drop out unless ``allow_partial``.
+    ``bars`` are the priced bars (distinct, liquid, catalogued); ``T`` is
+    their newest time. Each recipe item is priced at its bar at ``T``, or
+    else at its last-known bar (volumes included) restamped to ``T``, as in
+    :func:`ticktide.operators.prices.impute_latest_prices`. Items never
+    priced make their recipes drop out unless ``allow_partial``.
     """
-    prices = one_bar_per_hour(impute_latest_prices(bars, recipe_item_universe(lines)))
+    prices = latest_prices(bars, recipe_item_universe(lines)) \
+        .withColumn("time", latest_time(bars))
     return profit_from_prices(lines, prices, keep, allow_partial)
 
 
@@ -156,46 +183,33 @@ def recipe_input_cost(bars: DataFrame, lines: DataFrame) -> DataFrame:
     A recipe is reported when every line's input has a bar in that hour;
     its output need not be priced.
     """
-    now = latest_time(bars)
-    at_now = one_bar_per_hour(bars.where(F.col("time") == now))
-    inputs = _input_prices(at_now).drop("time")
-    priced = lines.join(inputs, "id_input", "left")
-    costs = priced.groupBy("id_output", "skill").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count("input_priced").alias("n_priced"),
-        F.sum(line_cost("input_avg_high", "input_qty")).alias("cost_high"),
-        F.sum(line_cost("input_avg_low", "input_qty")).alias("cost_low"),
-    )
-    return costs.where(F.col("n_priced") == F.col("n_lines")).select(
-        now.alias("time"), "id_output", "skill",
+    at_now = one_bar_per_hour(latest_snapshot_of(bars))
+    costs = recipe_costs(lines, at_now).where(F.col("n_priced") == F.col("n_lines"))
+    return costs.select(
+        "time", "id_output", "skill",
         F.col("cost_high").cast("double").alias("total_input_cost_high"),
         F.col("cost_low").cast("double").alias("total_input_cost_low"),
     )
 
 
+def latest_snapshot_of(bars: DataFrame) -> DataFrame:
+    """Bars at the table-wide newest time."""
+    return bars.where(F.col("time") == latest_time(bars))
+
+
 def recipe_profit_same_side(bars: DataFrame, lines: DataFrame, keep: float = TAX_KEEP) -> DataFrame:
     """Unrounded profit from observed prices only, high against high and
     low against low, for every hour where the output and all inputs have a
     bar. A null price anywhere in a recipe makes that side null."""
-    prices = one_bar_per_hour(bars)
-    priced = priced_recipe_lines(lines, prices)
-    terms_h = F.col("input_avg_high") * F.col("input_qty")
-    terms_l = F.col("input_avg_low") * F.col("input_qty")
-    agg = priced.groupBy("time", "id_output", "skill", "output_avg_high",
-                         "output_avg_low").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count("input_priced").alias("n_priced"),
-        F.count(terms_h).alias("n_h"), F.sum(terms_h).alias("sum_h"),
-        F.count(terms_l).alias("n_l"), F.sum(terms_l).alias("sum_l"),
-    )
-    full = agg.where(F.col("n_priced") == F.col("n_lines"))
+    costs = recipe_costs(lines, one_bar_per_hour(bars))
+    full = costs.where((F.col("n_output") > 0) & (F.col("n_priced") == F.col("n_lines")))
     return full.select(
         "time", "id_output", "skill",
-        F.when(F.col("n_h") == F.col("n_lines"),
-               F.lit(keep) * F.col("output_avg_high") - F.col("sum_h"))
+        F.when(F.col("n_high") == F.col("n_lines"),
+               F.lit(keep) * F.col("output_avg_high") - F.col("sum_high"))
          .alias("high_side_profit"),
-        F.when(F.col("n_l") == F.col("n_lines"),
-               F.lit(keep) * F.col("output_avg_low") - F.col("sum_l"))
+        F.when(F.col("n_low") == F.col("n_lines"),
+               F.lit(keep) * F.col("output_avg_low") - F.col("sum_low"))
          .alias("low_side_profit"),
     )
 

@@ -262,6 +262,17 @@ def refresh_last_price(store: TableStore, new_rows: DataFrame,
     store.replace(prices.latest_per_item(combined).dropDuplicates(), name)
 
 
+def rows_of_missing_hours(source: DataFrame, target: DataFrame) -> DataFrame:
+    """Rows of ``source`` whose hour ``target`` does not hold.
+
+    Each layer is written one whole hour at a time and an hour is never
+    completed later, so comparing hours (a small set) is exact and avoids a
+    key-level anti-join over the whole history.
+    """
+    return (source.join(target.select("time").distinct(), "time", "left_anti")
+            .select(*source.columns))
+
+
 def run_hourly_ingest(store: TableStore, landed: DataFrame, catalog: DataFrame,
                       lines: DataFrame) -> DataFrame:
     """Landed hourly snapshots through bronze, silver and gold.
@@ -269,9 +280,12 @@ def run_hourly_ingest(store: TableStore, landed: DataFrame, catalog: DataFrame,
     1. Parse with the fixed schema; unreadable files go to quarantine.
     2. Insert bars of hours bronze does not hold at all.
     3. Insert-only merge of liquid bars into ``bars_cleansed`` and, with
-       catalog attributes, into ``bars_enriched``.
-    4. Upsert the last-price table with the newly enriched bars.
-    5. Insert-only merge of the newest hour's recipe profit into gold.
+       catalog attributes, into ``bars_enriched``: each layer takes the hours
+       of the layer below that it lacks, so only new hours flow downstream and
+       an interrupted run is completed by the next one.
+    4. Upsert the last-price table with enriched bars from its newest hour on.
+    5. Insert-only merge of the newest hour's recipe profit into gold, priced
+       from the last-price table (one row per item).
 
     Returns the last-price table. Replaying changes no table.
     """
@@ -283,14 +297,16 @@ def run_hourly_ingest(store: TableStore, landed: DataFrame, catalog: DataFrame,
     store.append(snapshots.unreadable(landed), "hour_snapshots_quarantine")
     parsed = snapshots.parse_hourly_bars(landed).dropDuplicates()
     merge_insert_batch(store, "bars", parsed, "time")
-    cleansed_src = prices.filter_liquid(store.read("bars")).dropDuplicates()
-    cleansed = merge_insert_new(store, "bars_cleansed", cleansed_src, BAR_KEY)
-    enriched = merge_insert_new(store, "bars_enriched",
-                                prices.enrich_hourly(cleansed, catalog), BAR_KEY)
-    refresh_last_price(store, enriched)
-    gold = recipes.recipe_profit(store.read("bars_enriched").select(*snapshots.BAR_COLUMNS)
-                                 .dropDuplicates(), lines)
-    merge_insert_new(store, "recipe_profit", gold, PROFIT_KEY)
+    new_bronze = rows_of_missing_hours(store.read("bars"), store.read("bars_cleansed"))
+    merge_insert_batch(store, "bars_cleansed",
+                       prices.filter_liquid(new_bronze).dropDuplicates(), "time")
+    new_cleansed = rows_of_missing_hours(store.read("bars_cleansed"), store.read("bars_enriched"))
+    merge_insert_batch(store, "bars_enriched", prices.enrich_hourly(new_cleansed, catalog), "time")
+    last = store.read("bars_last_enriched")
+    since = F.coalesce(last.select(F.max("time")).scalar(), F.lit(-1).cast("bigint"))
+    refresh_last_price(store, store.read("bars_enriched").where(F.col("time") >= since))
+    current = store.read("bars_last_enriched").select(*snapshots.BAR_COLUMNS)
+    merge_insert_new(store, "recipe_profit", recipes.recipe_profit(current, lines), PROFIT_KEY)
     return store.read("bars_last_enriched")
 
 
