@@ -88,3 +88,17 @@ def test_landed_folder_reads_one_row_per_file(spark, scratch):
     raw = snapshots.read_landed_files(spark, scratch)
     assert raw.count() == 2
     assert snapshots.parse_tick_snapshots(raw).count() == 7
+
+
+def test_archive_moves_only_old_files_with_an_epoch(spark, scratch):
+    from ticktide.sources import landing
+    land, archive = f"{scratch}/landing", f"{scratch}/archive"
+    import os
+    os.makedirs(land)
+    for name in ("1m_prices_1000.json", "1m_prices_1900.json", "1m_prices_latest.json"):
+        with open(f"{land}/{name}", "w") as fh:
+            fh.write('{"data": {}}')
+    manifest = landing.landing_manifest(spark, land, as_of=2000, min_age=300)
+    assert landing.archive_files(spark, manifest, archive) == 1
+    assert sorted(os.listdir(archive)) == ["1m_prices_1000.json"]
+    assert sorted(os.listdir(land)) == ["1m_prices_1900.json", "1m_prices_latest.json"]

@@ -95,3 +95,29 @@ class FileSystem:
             return "\n".join(lines)
         finally:
             stream.close()
+
+
+# Settings for a large cluster, applied when the session is built (operators
+# never change session settings themselves). AQE sizes shuffles at run time,
+# splits skewed sort-merge join partitions, and turns a join into a broadcast
+# only when the measured size of one side is under its threshold.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4096",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def apply_cluster_settings(builder):
+    """Add :data:`CLUSTER_SETTINGS` to a ``SparkSession.Builder``."""
+    for key, value in CLUSTER_SETTINGS.items():
+        builder = builder.config(key, value)
+    return builder
