@@ -166,3 +166,30 @@ def filter_attributes(ticks: DataFrame, catalog: DataFrame, max_price: int = 100
     return (joined.where((F.col("price") < max_price) & (F.col("limit") >= min_limit)
                          & (F.col("highorlow") == side))
             .select(*TICK_COLUMNS, "limit"))
+
+
+def split_observed_missing(grid: DataFrame, col: str = "avg1HourHigh") -> tuple[DataFrame, DataFrame]:
+    """Split dense grid rows on whether ``col`` is present."""
+    return grid.where(F.col(col).isNotNull()), grid.where(F.col(col).isNull())
+
+
+def project_price_role(bars: DataFrame, role: str) -> DataFrame:
+    """Bars renamed for a recipe role: ``id_<role>`` and ``<role>_avg_high`` etc."""
+    return bars.select(
+        F.col("id").alias(f"id_{role}"), "time",
+        F.col("avg1HourHigh").alias(f"{role}_avg_high"),
+        F.col("avg1HourHighVolume").alias(f"{role}_high_volume"),
+        F.col("avg1HourLow").alias(f"{role}_avg_low"),
+        F.col("avg1HourLowVolume").alias(f"{role}_low_volume"))
+
+
+def rank_by_metric(df: DataFrame, metric: str, descending: bool = True,
+                   keys: tuple[str, ...] = ("id",), n: int | None = None) -> DataFrame:
+    """Global sort on a metric (ties by ``keys``); ``n`` keeps the top rows.
+
+    With ``n`` Spark plans a top-k (``TakeOrderedAndProject``) instead of a
+    full sort.
+    """
+    order = F.desc_nulls_last(metric) if descending else F.asc_nulls_last(metric)
+    out = df.orderBy(order, *keys)
+    return out.limit(n) if n is not None else out

@@ -358,3 +358,17 @@ def conversion_spread(bars: DataFrame, sheets: DataFrame, catalog: DataFrame,
             .select("id_output", "skill", "time", spread.alias("spread"),
                     F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("_copy"))
             .drop("_copy"))
+
+
+def item_time_grid(items: DataFrame, bars: DataFrame) -> DataFrame:
+    """Every item of ``items`` at every observed hour of ``bars``.
+
+    Built by exploding the bounded set of observed hours per item.
+    """
+    return items.select("id").distinct().select("id", F.explode(observed_hours(bars))
+                                                 .alias("time"))
+
+
+def densify_prices(bars: DataFrame, grid: DataFrame) -> DataFrame:
+    """Grid rows with their bar where one exists, null measures otherwise."""
+    return grid.join(bars.select("id", "time", *MEASURES), ["id", "time"], "left")

@@ -164,3 +164,32 @@ def filter_shop_allowlist(shops: DataFrame, ids: DataFrame | None = None,
     joined = shops.join(flags, shops["id"] == flags["_allow_id"], "left")
     return (joined.where(store_ok | F.coalesce("_listed", F.lit(False)))
             .select(*shops.columns))
+
+
+# Scraped sheet header -> recipe_sheets column. The sheets' headers are
+# shifted: "Level" holds the output item's name, "Input Cost" the
+# materials and "# Needed" the xp reward.
+SHEET_COLUMNS = {"Level": "level", "Input Cost": "input_cost", "# Needed": "num_needed"}
+
+
+def read_recipe_sheet(spark, path: str, skill: str,
+                      columns: dict[str, str] | None = None) -> DataFrame:
+    """Read a scraped recipe sheet (multi-line JSON records) into the
+    ``skill, level, input_cost, num_needed`` shape, tagging its skill.
+
+    Headers are mapped by ``columns`` (default :data:`SHEET_COLUMNS`); the
+    read schema is fixed to those headers as text, so nothing is inferred.
+    """
+    columns = columns or SHEET_COLUMNS
+    schema = ", ".join(f"`{h}` string" for h in columns)
+    raw = spark.read.schema(schema).option("multiLine", "true").json(path)
+    return raw.select(F.lit(skill).alias("skill"),
+                      *[F.col(f"`{h}`").alias(c) for h, c in columns.items()])
+
+
+def union_listings(*frames: DataFrame) -> DataFrame:
+    """Union-all of listings (or any frames) aligned by column name."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
