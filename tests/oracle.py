@@ -36,12 +36,12 @@ def query_function(name: str):
     raise KeyError(name)
 
 
-def duckdb_rows(folder: str, name: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(folder: str, name: str, sql: str | None = None) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    cur = con.execute((SQL_DIR / f"{name}.sql").read_text())
+    cur = con.execute(sql or (SQL_DIR / f"{name}.sql").read_text())
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
 
@@ -56,9 +56,9 @@ def _norm(v):
     return v
 
 
-def compare(spark_df, folder: str, name: str) -> str | None:
+def compare(spark_df, folder: str, name: str, sql: str | None = None) -> str | None:
     """None when equal, else a short description of the difference."""
-    cols, expected = duckdb_rows(folder, name)
+    cols, expected = duckdb_rows(folder, name, sql)
     got_cols = spark_df.columns
     if [c.lower() for c in got_cols] != [c.lower() for c in cols]:
         return f"columns differ: {got_cols} vs {cols}"
