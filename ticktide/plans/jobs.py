@@ -246,7 +246,7 @@ def merge_insert_new_ticks(spark: SparkSession, folder: str, stored_before: int
     source = (m.ticks.where(F.col("time") >= source_from)
               .unionByName(snapshots.parse_tick_snapshots(m.tick_snapshots))
               .dropDuplicates())
-    merge_insert_new(store, "ticks_cleansed", source, TICK_KEY)
+    merge_insert_new(store, "ticks_cleansed", source, TICK_KEY, return_inserted=False)
     return store.read("ticks_cleansed")
 
 
@@ -296,17 +296,20 @@ def run_hourly_ingest(store: TableStore, landed: DataFrame, catalog: DataFrame,
         store.create(name, schema)
     store.append(snapshots.unreadable(landed), "hour_snapshots_quarantine")
     parsed = snapshots.parse_hourly_bars(landed).dropDuplicates()
-    merge_insert_batch(store, "bars", parsed, "time")
+    merge_insert_batch(store, "bars", parsed, "time", return_inserted=False)
     new_bronze = rows_of_missing_hours(store.read("bars"), store.read("bars_cleansed"))
     merge_insert_batch(store, "bars_cleansed",
-                       prices.filter_liquid(new_bronze).dropDuplicates(), "time")
+                       prices.filter_liquid(new_bronze).dropDuplicates(), "time",
+                       return_inserted=False)
     new_cleansed = rows_of_missing_hours(store.read("bars_cleansed"), store.read("bars_enriched"))
-    merge_insert_batch(store, "bars_enriched", prices.enrich_hourly(new_cleansed, catalog), "time")
+    merge_insert_batch(store, "bars_enriched", prices.enrich_hourly(new_cleansed, catalog), "time",
+                       return_inserted=False)
     last = store.read("bars_last_enriched")
     since = F.coalesce(last.select(F.max("time")).scalar(), F.lit(-1).cast("bigint"))
     refresh_last_price(store, store.read("bars_enriched").where(F.col("time") >= since))
     current = store.read("bars_last_enriched").select(*snapshots.BAR_COLUMNS)
-    merge_insert_new(store, "recipe_profit", recipes.recipe_profit(current, lines), PROFIT_KEY)
+    merge_insert_new(store, "recipe_profit", recipes.recipe_profit(current, lines), PROFIT_KEY,
+                     return_inserted=False)
     return store.read("bars_last_enriched")
 
 
@@ -328,7 +331,7 @@ def merge_insert_batch_bars(spark: SparkSession, folder: str) -> DataFrame:
     m = MarketTables(spark, folder)
     store = _bar_store(spark, folder, "bar-batch-merge")
     merge_insert_batch(store, "bars", snapshots.parse_hourly_bars(m.hour_snapshots)
-                       .dropDuplicates(), "time")
+                       .dropDuplicates(), "time", return_inserted=False)
     return store.read("bars")
 
 
@@ -366,17 +369,17 @@ def recipe_profit_gold(spark: SparkSession, folder: str) -> DataFrame:
     store = new_store(spark, "gold")
     store.create("recipe_profit", schemas.RECIPE_PROFIT)
     merge_insert_new(store, "recipe_profit", recipes.recipe_profit(m.priced_bars, m.recipe_lines),
-                     PROFIT_KEY)
+                     PROFIT_KEY, return_inserted=False)
     return store.read("recipe_profit")
 
 
 def run_profit_backfill(store: TableStore, bars: DataFrame, lines: DataFrame,
-                        mode: str = "previous") -> DataFrame:
+                        mode: str = "previous", return_inserted: bool = True) -> DataFrame | None:
     """Insert profit rows for every hour the gold table lacks; stored rows
     are left as they are. Returns the inserted rows."""
     store.create("recipe_profit", schemas.RECIPE_PROFIT)
     history = recipes.recipe_profit_history(bars, lines, mode)
-    return merge_insert_new(store, "recipe_profit", history, PROFIT_KEY)
+    return merge_insert_new(store, "recipe_profit", history, PROFIT_KEY, return_inserted)
 
 
 def recipe_profit_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -385,6 +388,7 @@ def recipe_profit_backfill(spark: SparkSession, folder: str) -> DataFrame:
     store = new_store(spark, "gold-backfill")
     store.create("recipe_profit", schemas.RECIPE_PROFIT)
     bars, lines = m.priced_bars, m.recipe_lines
-    merge_insert_new(store, "recipe_profit", recipes.recipe_profit(bars, lines), PROFIT_KEY)
-    run_profit_backfill(store, bars, lines)
+    merge_insert_new(store, "recipe_profit", recipes.recipe_profit(bars, lines), PROFIT_KEY,
+                     return_inserted=False)
+    run_profit_backfill(store, bars, lines, return_inserted=False)
     return store.read("recipe_profit")

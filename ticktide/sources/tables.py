@@ -121,18 +121,27 @@ def rows_with_new_keys(target: DataFrame, source: DataFrame, keys: list[str]) ->
             .select(*source.columns))
 
 
+def _insert(store: TableStore, name: str, new_rows: DataFrame,
+            return_inserted: bool) -> DataFrame | None:
+    """Append ``new_rows``; with ``return_inserted`` they are first
+    checkpointed to the shared checkpoint folder, so the returned frame does
+    not change once the target grows. Otherwise the append is a single job:
+    the target's files are listed when the plan is built, so the rows it
+    writes cannot feed back into the anti-join."""
+    if return_inserted:
+        new_rows = new_rows.checkpoint(eager=True)
+    store.append(new_rows, name)
+    return new_rows if return_inserted else None
+
+
 def merge_insert_new(store: TableStore, name: str, source: DataFrame,
-                     keys: list[str]) -> DataFrame:
+                     keys: list[str], return_inserted: bool = True) -> DataFrame | None:
     """Insert-only merge: append source rows with unseen keys.
 
-    Returns the inserted rows (materialised before the append, so the
-    result does not change once the target grows). Replaying the same
-    source inserts nothing.
+    Replaying the same source inserts nothing.
     """
     target = store.read(name)
-    new_rows = rows_with_new_keys(target, source, keys).checkpoint(eager=True)
-    store.append(new_rows, name)
-    return new_rows
+    return _insert(store, name, rows_with_new_keys(target, source, keys), return_inserted)
 
 
 def rows_of_new_batches(target: DataFrame, source: DataFrame, batch_col: str) -> DataFrame:
@@ -145,12 +154,11 @@ def rows_of_new_batches(target: DataFrame, source: DataFrame, batch_col: str) ->
 
 
 def merge_insert_batch(store: TableStore, name: str, source: DataFrame,
-                       batch_col: str = "time") -> DataFrame:
+                       batch_col: str = "time", return_inserted: bool = True) -> DataFrame | None:
     """Insert a snapshot only if no stored row has its batch value."""
     target = store.read(name)
-    new_rows = rows_of_new_batches(target, source, batch_col).checkpoint(eager=True)
-    store.append(new_rows, name)
-    return new_rows
+    return _insert(store, name, rows_of_new_batches(target, source, batch_col),
+                   return_inserted)
 
 
 def update_matched(target: DataFrame, source: DataFrame, keys: list[str],

@@ -135,7 +135,8 @@ def run_tick_enrich_stream(stream: DataFrame, catalog: DataFrame, store: TableSt
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         ticks = snapshots.parse_tick_snapshots(batch).dropDuplicates()
-        merge_insert_new(store, table, prices.enrich_ticks(ticks, catalog), keys)
+        merge_insert_new(store, table, prices.enrich_ticks(ticks, catalog), keys,
+                         return_inserted=False)
 
     return _run(stream.writeStream.foreachBatch(merge), checkpoint)
 
@@ -158,7 +159,7 @@ def run_hourly_bronze_stream(stream: DataFrame, store: TableStore, checkpoint: s
         first = bars.groupBy("time").agg(F.min("path").alias("path"))
         chosen = (bars.join(first, ["time", "path"], "left_semi")
                   .select(*snapshots.BAR_COLUMNS).dropDuplicates())
-        merge_insert_batch(store, table, chosen, "time")
+        merge_insert_batch(store, table, chosen, "time", return_inserted=False)
 
     return _run(stream.writeStream.foreachBatch(merge), checkpoint)
 
