@@ -372,3 +372,25 @@ def item_time_grid(items: DataFrame, bars: DataFrame) -> DataFrame:
 def densify_prices(bars: DataFrame, grid: DataFrame) -> DataFrame:
     """Grid rows with their bar where one exists, null measures otherwise."""
     return grid.join(bars.select("id", "time", *MEASURES), ["id", "time"], "left")
+
+
+def recipe_profit_partial(bars: DataFrame, lines: DataFrame, keep: float = TAX_KEEP) -> DataFrame:
+    """Recipes of the newest hour that cannot be fully priced.
+
+    Prices as :func:`recipe_profit`; reports each recipe whose output is
+    priced but some input never traded, with the number of lines, the
+    number priced, and the costs and profits over the priced lines only.
+    Such recipes look cheaper than they are when their lines are summed
+    blindly, so they are listed rather than silently costed.
+    """
+    prices = latest_prices(bars, recipe_item_universe(lines)) \
+        .withColumn("time", latest_time(bars))
+    costs = recipe_costs(lines, prices)
+    partial = costs.where((F.col("n_output") > 0) & (F.col("n_priced") < F.col("n_lines")))
+    return partial.select(
+        "time", "output", "skill", "id_output", "n_lines", "n_priced",
+        F.col("cost_high").cast("double").alias("total_input_cost_high"),
+        F.col("cost_low").cast("double").alias("total_input_cost_low"),
+        after_tax("output_avg_low", "cost_high", keep).alias("profit_low_est"),
+        after_tax("output_avg_high", "cost_low", keep).alias("profit_high_est"),
+    )

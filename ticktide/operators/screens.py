@@ -128,3 +128,24 @@ def item_price_history(ticks: DataFrame, items: DataFrame, since: int,
               .select(*TICK_COLUMNS).distinct())
     return (chosen.withColumn("local_time", local_time("time", tz))
             .orderBy("time", "highorlow", "price"))
+
+
+def flip_margin_screen(bars: DataFrame, catalog: DataFrame, keep: float = 0.98) -> DataFrame:
+    """Items worth buying at the low price and selling at the high price.
+
+    On the newest hour of ``bars``: ``margin = round(keep * high - low, 2)``
+    per unit after tax; the tradable quantity is the thinner side's volume,
+    capped by the item's trade limit when it has one; ``potential`` is the
+    margin on that quantity. Items with a positive margin, largest potential
+    first.
+    """
+    now = latest_snapshot(bars).join(catalog.select("id", "name", "limit"), "id")
+    volume = F.least("avg1HourHighVolume", "avg1HourLowVolume")
+    quantity = F.coalesce(F.least(F.col("limit"), volume), volume)
+    margin = F.round(F.lit(str(keep)).cast("decimal(10,6)") * F.col("avg1HourHigh").cast("decimal(38,10)")
+                     - F.col("avg1HourLow").cast("decimal(38,10)"), 2)
+    out = now.select(
+        "id", "name", "time", "avg1HourHigh", "avg1HourLow", "limit",
+        volume.alias("volume"), margin.cast("double").alias("margin"),
+        F.round(margin * quantity.cast("decimal(38,10)"), 2).cast("double").alias("potential"))
+    return out.where(F.col("margin") > 0).orderBy(F.desc_nulls_last("potential"), "id")

@@ -348,3 +348,15 @@ def shop_arbitrage_fx(spark: SparkSession, folder: str) -> DataFrame:
     m = MarketTables(spark, folder)
     currency = stats.most_active(m.bars, 1)
     return arbitrage.shop_arbitrage_fx(m.resolved_shops, m.bars, currency)
+
+
+def recipe_profit_partial(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest-hour recipes with unpriced inputs, costed over priced lines."""
+    m = MarketTables(spark, folder)
+    return recipes.recipe_profit_partial(m.priced_bars, m.recipe_lines)
+
+
+def flip_margin_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest-hour after-tax high/low flip margins, by potential on tradable volume."""
+    m = MarketTables(spark, folder)
+    return screens.flip_margin_screen(m.priced_bars, m.catalog)
