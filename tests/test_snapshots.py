@@ -1,4 +1,4 @@
-"""Parsing landed snapshots: the original unit cases plus dirty inputs."""
+"""Parsing landed snapshots: known polls, hourly files and dirty inputs."""
 
 from __future__ import annotations
 
