@@ -32,7 +32,8 @@ def test_tick_stream_restart_equals_batch(spark, scratch):
     land(landing, "1m_prices_1000.json", poll(1000, {1: (10, 990, 9, 50), 2: (20, 995, 19, 996)}))
     land(landing, "1m_prices_latest.json", poll(0, {1: (10, 990, 9, 980)}))
     streams.run_tick_stream(streams.landed_file_stream(spark, landing), catalog, out, ckpt)
-    # Second wave: a repeated tick, a newer one, and a truncated poll.
+    # Second wave, made up for the test: a repeated tick, a newer one, and a
+    # deliberately truncated poll.
     land(landing, "1m_prices_1060.json", poll(1060, {1: (10, 990, 8, 1050), 2: (20, 995, 19, 996)}))
     land(landing, "1m_prices_1070.json", '{"data": {"1": {"high": 5')
     streams.run_tick_stream(streams.landed_file_stream(spark, landing), catalog, out, ckpt)
