@@ -220,14 +220,15 @@ def items_missing_now(spark: SparkSession, folder: str) -> DataFrame:
     """Last-known bars of recipe items absent from the newest hour."""
     m = MarketTables(spark, folder)
     bars = m.priced_bars
-    found = prices.items_missing_now(bars, recipes.recipe_item_universe(m.recipe_lines))
+    found = prices.items_missing_now(bars, dimensions.recipe_item_ids(m.sheets, m.catalog))
     return found.select(*snapshots.BAR_COLUMNS)
 
 
 def impute_latest_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Newest-hour prices with last-known bars for absent recipe items."""
     m = MarketTables(spark, folder)
-    return prices.impute_latest_prices(m.priced_bars, recipes.recipe_item_universe(m.recipe_lines))
+    return prices.impute_latest_prices(m.priced_bars,
+                                       dimensions.recipe_item_ids(m.sheets, m.catalog))
 
 
 def recipe_input_cost(spark: SparkSession, folder: str) -> DataFrame:
@@ -245,14 +246,14 @@ def recipe_profit(spark: SparkSession, folder: str) -> DataFrame:
 def fill_price_gaps_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Dense recipe-item history, gaps filled with each item's newest bar."""
     m = MarketTables(spark, folder)
-    return recipes.fill_price_gaps(m.priced_bars, recipes.recipe_item_universe(m.recipe_lines),
+    return recipes.fill_price_gaps(m.priced_bars, dimensions.recipe_item_ids(m.sheets, m.catalog),
                                    mode="latest")
 
 
 def fill_price_gaps_previous(spark: SparkSession, folder: str) -> DataFrame:
     """Dense recipe-item history, gaps filled forward from earlier bars."""
     m = MarketTables(spark, folder)
-    return recipes.fill_price_gaps(m.priced_bars, recipes.recipe_item_universe(m.recipe_lines),
+    return recipes.fill_price_gaps(m.priced_bars, dimensions.recipe_item_ids(m.sheets, m.catalog),
                                    mode="previous")
 
 

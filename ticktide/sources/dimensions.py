@@ -193,3 +193,15 @@ def union_listings(*frames: DataFrame) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def recipe_item_ids(sheets: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Ids of items named as an output or input on a readable recipe line.
+
+    Each name is resolved on its own, so an input still counts when its
+    recipe's output is missing from the catalog (unlike resolved lines,
+    which need both names).
+    """
+    lines = recipe_lines_with_rejects(sheets).where(~F.col("rejected"))
+    names = lines.select(F.explode(F.array("output", "input")).alias("name")).distinct()
+    return catalog_names(catalog).join(names, "name", "left_semi").select("id").distinct()

@@ -19,6 +19,9 @@ resolved AS (
   FROM recipe_lines l JOIN catalog o ON o.name = l.output JOIN catalog i ON i.name = l.input),
 universe AS (
   SELECT id_output AS id FROM resolved UNION SELECT id_input FROM resolved),
+named_items AS (
+  SELECT id FROM catalog
+  WHERE name IN (SELECT output FROM recipe_lines) OR name IN (SELECT input FROM recipe_lines)),
 bars AS (
   SELECT DISTINCT b.* FROM bars_raw b
   WHERE avg1HourHighVolume > 10 AND avg1HourLowVolume > 10

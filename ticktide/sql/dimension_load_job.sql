@@ -18,5 +18,8 @@ resolved AS (
   SELECT l.output, l.input_qty, l.input, l.skill, o.id AS id_output, i.id AS id_input
   FROM recipe_lines l JOIN catalog o ON o.name = l.output JOIN catalog i ON i.name = l.input),
 universe AS (
-  SELECT id_output AS id FROM resolved UNION SELECT id_input FROM resolved)
+  SELECT id_output AS id FROM resolved UNION SELECT id_input FROM resolved),
+named_items AS (
+  SELECT id FROM catalog
+  WHERE name IN (SELECT output FROM recipe_lines) OR name IN (SELECT input FROM recipe_lines))
 SELECT output, input_qty, input, skill, id_output, id_input FROM resolved
