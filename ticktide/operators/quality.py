@@ -14,10 +14,12 @@ def duplicate_audit(ticks: DataFrame) -> DataFrame:
     """Row count, distinct rows, repeats, and keys carrying several prices.
 
     Two aggregation levels: whole rows (with their multiplicity), then the
-    ``(id, time, highorlow)`` key. Both are partial aggregates, so repeated
-    rows collapse before the shuffle.
+    ``(id, time, highorlow)`` key. The ticks are hash-partitioned once on that
+    key, which also satisfies the row-level grouping, so the table crosses
+    the network a single time; a heavily traded item is spread by ``time``.
     """
-    rows = ticks.groupBy(*TICK_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    keyed = ticks.repartition("id", "time", "highorlow")
+    rows = keyed.groupBy(*TICK_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     keys = rows.groupBy("id", "time", "highorlow").agg(
         F.count(F.lit(1)).alias("prices"), F.sum("copies").alias("copies"))
     totals = keys.agg(
