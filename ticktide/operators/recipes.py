@@ -42,6 +42,9 @@ from ticktide.sources.dimensions import (
     resolve_recipe_lines,
 )
 
+_BAR_STRUCT = ("struct<time: bigint, avg1HourHigh: int, avg1HourHighVolume: int, "
+               "avg1HourLow: int, avg1HourLowVolume: int>")
+
 PROFIT_COLUMNS = [
     "time", "output", "skill", "output_avg_high", "output_high_volume",
     "output_avg_low", "output_low_volume", "id_output", "total_input_cost_high",
@@ -241,17 +244,25 @@ def fill_price_gaps(bars: DataFrame, items: DataFrame, mode: str = "previous") -
             F.col("_seen").isNull().alias("filled"))
     if mode != "previous":
         raise ValueError(f"unknown fill mode {mode!r}")
+    # Grid rows and observed bars share one window per item: observed rows
+    # sort before the grid row of their hour, and each grid row carries the
+    # last bar seen so far. One shuffle (by item) instead of a join followed
+    # by a window.
     first = own.groupBy("id").agg(F.min("time").alias("_first"))
     grid = (first.select("id", "_first", F.explode(hours).alias("time"))
-            .where(F.col("time") >= F.col("_first")).drop("_first"))
-    observed = own.select("id", "time", F.struct(*MEASURES).alias("_bar"))
-    dense = grid.join(observed, ["id", "time"], "left")
-    w = (Window.partitionBy("id").orderBy("time")
+            .where(F.col("time") >= F.col("_first"))
+            .select("id", "time", F.lit(None).cast(_BAR_STRUCT).alias("_bar"),
+                    F.lit(True).alias("_grid")))
+    observed = own.select("id", "time", F.struct("time", *MEASURES).alias("_bar"),
+                          F.lit(False).alias("_grid"))
+    w = (Window.partitionBy("id").orderBy("time", "_grid")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    carried = dense.withColumn("_fill", F.last("_bar", ignorenulls=True).over(w))
+    carried = (grid.unionByName(observed)
+               .withColumn("_fill", F.last("_bar", ignorenulls=True).over(w))
+               .where("_grid"))
     return carried.select(
         "id", "time", *[F.col(f"_fill.{m}").alias(m) for m in MEASURES],
-        F.col("_bar").isNull().alias("filled"))
+        (F.col("_fill.time") != F.col("time")).alias("filled"))
 
 
 def recipe_profit_history(bars: DataFrame, lines: DataFrame, mode: str = "previous",
