@@ -95,3 +95,28 @@ def test_tick_job_replay_changes_nothing(spark, odd):
     second = rows(jobs.run_tick_ingest(store, m.tick_snapshots, m.catalog, 1738713600))
     assert first == second and first
     assert rows(prices.dedupe_rows(store.read("ticks_raw"))) == rows(store.read("ticks_raw"))
+
+
+def test_late_older_hour_still_updates_last_price(spark, scratch):
+    import json
+    from ticktide.sources.tables import TableStore as Store
+    catalog = spark.createDataFrame([(1, "Cog", 50, 100, "true"), (2, "Bolt", 5, 10, "false")],
+                                    "id int, name string, highalch int, limit int, members string")
+    lines = spark.createDataFrame([], "output string, input_qty double, input string, "
+                                      "skill string, id_output int, id_input int")
+    store = Store(spark, f"{scratch}/tables")
+    store.create("bars", schemas.BARS)
+
+    def poll(hour, items):
+        # An hourly snapshot made up for the test.
+        data = {str(i): {"avgHighPrice": p, "highPriceVolume": 50, "avgLowPrice": p - 1,
+                         "lowPriceVolume": 50} for i, p in items.items()}
+        return (f"l/1h_prices_{hour + 4000}.json", json.dumps({"data": data, "timestamp": hour}))
+
+    landed = spark.createDataFrame([poll(3600, {1: 10, 2: 20}), poll(10800, {1: 12})],
+                                   "path string, body string")
+    jobs.run_hourly_ingest(store, landed, catalog, lines)
+    late = spark.createDataFrame([poll(7200, {2: 25})], "path string, body string")
+    got = {r.id: (r.avg1HourHigh, r.time) for r in
+           jobs.run_hourly_ingest(store, late, catalog, lines).collect()}
+    assert got == {1: (12, 10800), 2: (25, 7200)}

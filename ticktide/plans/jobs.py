@@ -283,7 +283,9 @@ def run_hourly_ingest(store: TableStore, landed: DataFrame, catalog: DataFrame,
        catalog attributes, into ``bars_enriched``: each layer takes the hours
        of the layer below that it lacks, so only new hours flow downstream and
        an interrupted run is completed by the next one.
-    4. Upsert the last-price table with enriched bars from its newest hour on.
+    4. Upsert the last-price table with the enriched hours it has not yet
+       folded in (``bars_last_hours`` records them), so a late, older hour
+       still updates items whose last bar predates it.
     5. Insert-only merge of the newest hour's recipe profit into gold, priced
        from the last-price table (one row per item).
 
@@ -292,6 +294,7 @@ def run_hourly_ingest(store: TableStore, landed: DataFrame, catalog: DataFrame,
     for name, schema in (("bars", schemas.BARS), ("bars_cleansed", schemas.BARS),
                          ("bars_enriched", schemas.BARS_ENRICHED),
                          ("bars_last_enriched", schemas.BARS_ENRICHED),
+                         ("bars_last_hours", schemas.HOURS),
                          ("recipe_profit", schemas.RECIPE_PROFIT)):
         store.create(name, schema)
     store.append(snapshots.unreadable(landed), "hour_snapshots_quarantine")
@@ -304,9 +307,9 @@ def run_hourly_ingest(store: TableStore, landed: DataFrame, catalog: DataFrame,
     new_cleansed = rows_of_missing_hours(store.read("bars_cleansed"), store.read("bars_enriched"))
     merge_insert_batch(store, "bars_enriched", prices.enrich_hourly(new_cleansed, catalog), "time",
                        return_inserted=False)
-    last = store.read("bars_last_enriched")
-    since = F.coalesce(last.select(F.max("time")).scalar(), F.lit(-1).cast("bigint"))
-    refresh_last_price(store, store.read("bars_enriched").where(F.col("time") >= since))
+    pending = rows_of_missing_hours(store.read("bars_enriched"), store.read("bars_last_hours"))
+    refresh_last_price(store, pending)
+    store.append(pending.select("time").distinct(), "bars_last_hours")
     current = store.read("bars_last_enriched").select(*snapshots.BAR_COLUMNS)
     merge_insert_new(store, "recipe_profit", recipes.recipe_profit(current, lines), PROFIT_KEY,
                      return_inserted=False)

@@ -53,4 +53,5 @@ RECIPE_PROFIT = _s(("time", L, False), ("output", S, False), ("skill", S, False)
                    ("id_output", I, False), ("total_input_cost_high", D, True),
                    ("total_input_cost_low", D, True), ("profit_low_est", D, True),
                    ("profit_high_est", D, True))
+HOURS = _s(("time", L, False))
 SNAPSHOT_FILES = _s(("path", S, False), ("body", S, True))
