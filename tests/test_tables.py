@@ -120,3 +120,17 @@ def test_late_older_hour_still_updates_last_price(spark, scratch):
     got = {r.id: (r.avg1HourHigh, r.time) for r in
            jobs.run_hourly_ingest(store, late, catalog, lines).collect()}
     assert got == {1: (12, 10800), 2: (25, 7200)}
+
+
+def test_tick_job_completes_an_interrupted_run(spark, scratch):
+    store = TableStore(spark, f"{scratch}/tables")
+    for name, schema in (("ticks_raw", schemas.TICKS_RAW), ("ticks_cleansed", schemas.TICKS_CLEANSED),
+                         ("ticks_enriched", schemas.TICKS_ENRICHED)):
+        store.create(name, schema)
+    # A tick that reached the cleansed table before a run stopped.
+    store.append(spark.createDataFrame([(1, 10, 1000, "high")], TICK), "ticks_cleansed")
+    catalog = spark.createDataFrame([(1, "Cog", 50, 100, "true")],
+                                    "id int, name string, highalch int, limit int, members string")
+    polls = spark.createDataFrame([], "path string, body string")
+    got = rows(jobs.run_tick_ingest(store, polls, catalog, as_of=1200, maintain=False))
+    assert got == [(1, 10, 1000, "high", "Cog", 50, 100, "true")]

@@ -27,6 +27,7 @@ from ticktide.sources.tables import (
     flag_contract,
     merge_insert_batch,
     merge_insert_new,
+    rows_with_new_keys,
     update_matched,
 )
 
@@ -166,9 +167,10 @@ def run_tick_ingest(store: TableStore, polls: DataFrame, catalog: DataFrame, as_
 
     Unreadable polls are quarantined. Parsed ticks are appended to
     ``ticks_raw``; distinct raw ticks traded after ``as_of - lookback`` are
-    merged insert-only into ``ticks_cleansed`` and, with catalog attributes,
-    into ``ticks_enriched`` (keyed by item, time and side; stored rows never
-    change). With ``maintain`` the raw table is then compacted and expired.
+    merged insert-only into ``ticks_cleansed`` (keyed by item, time and side;
+    stored rows never change), and every cleansed tick whose key is not yet
+    in ``ticks_enriched`` is added there with catalog attributes, so a run
+    interrupted between the two steps is completed by the next one. With ``maintain`` the raw table is then compacted and expired.
     Returns the enriched table.
     """
     store.create("ticks_raw", schemas.TICKS_RAW)
@@ -177,8 +179,11 @@ def run_tick_ingest(store: TableStore, polls: DataFrame, catalog: DataFrame, as_
     store.append(snapshots.unreadable(polls), "tick_snapshots_quarantine")
     store.append(snapshots.parse_tick_snapshots(polls), "ticks_raw")
     recent = prices.filter_recent(store.read("ticks_raw"), as_of, lookback, inclusive=False)
-    fresh = merge_insert_new(store, "ticks_cleansed", recent.dropDuplicates(), TICK_KEY)
-    merge_insert_new(store, "ticks_enriched", prices.enrich_ticks(fresh, catalog), TICK_KEY)
+    merge_insert_new(store, "ticks_cleansed", recent.dropDuplicates(), TICK_KEY,
+                     return_inserted=False)
+    pending = rows_with_new_keys(store.read("ticks_enriched"), store.read("ticks_cleansed"),
+                                 TICK_KEY)
+    store.append(prices.enrich_ticks(pending, catalog), "ticks_enriched")
     if maintain:
         run_tick_compaction(store)
         run_tick_retention(store, as_of, ttl)
