@@ -61,6 +61,12 @@ def _row_counts(store: TableStore, job: str, before: DataFrame, after: DataFrame
     return counts
 
 
+def quarantine(store: TableStore, landed: DataFrame, name: str) -> None:
+    """Record landed files that cannot be parsed, once per path."""
+    store.create(name, schemas.SNAPSHOT_FILES)
+    merge_insert_new(store, name, snapshots.unreadable(landed), ["path"], return_inserted=False)
+
+
 # ---- dimensions -------------------------------------------------------------
 def run_dimension_load(store: TableStore, catalog_raw: DataFrame, sheets: DataFrame,
                        shops_raw: DataFrame) -> DataFrame:
@@ -176,7 +182,7 @@ def run_tick_ingest(store: TableStore, polls: DataFrame, catalog: DataFrame, as_
     store.create("ticks_raw", schemas.TICKS_RAW)
     store.create("ticks_cleansed", schemas.TICKS_CLEANSED)
     store.create("ticks_enriched", schemas.TICKS_ENRICHED)
-    store.append(snapshots.unreadable(polls), "tick_snapshots_quarantine")
+    quarantine(store, polls, "tick_snapshots_quarantine")
     store.append(snapshots.parse_tick_snapshots(polls), "ticks_raw")
     recent = prices.filter_recent(store.read("ticks_raw"), as_of, lookback, inclusive=False)
     merge_insert_new(store, "ticks_cleansed", recent.dropDuplicates(), TICK_KEY,
@@ -302,7 +308,7 @@ def run_hourly_ingest(store: TableStore, landed: DataFrame, catalog: DataFrame,
                          ("bars_last_hours", schemas.HOURS),
                          ("recipe_profit", schemas.RECIPE_PROFIT)):
         store.create(name, schema)
-    store.append(snapshots.unreadable(landed), "hour_snapshots_quarantine")
+    quarantine(store, landed, "hour_snapshots_quarantine")
     parsed = snapshots.parse_hourly_bars(landed).dropDuplicates()
     merge_insert_batch(store, "bars", parsed, "time", return_inserted=False)
     new_bronze = rows_of_missing_hours(store.read("bars"), store.read("bars_cleansed"))

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticktide import schemas
 from ticktide.operators import prices
-from ticktide.plans.jobs import refresh_last_price
+from ticktide.plans.jobs import quarantine, refresh_last_price
 from ticktide.sources import snapshots
 from ticktide.sources.tables import TableStore, merge_insert_batch, merge_insert_new
 
@@ -154,7 +154,7 @@ def run_hourly_bronze_stream(stream: DataFrame, store: TableStore, checkpoint: s
     store.create(table, schemas.BARS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.append(snapshots.unreadable(batch), "hour_snapshots_quarantine")
+        quarantine(store, batch, "hour_snapshots_quarantine")
         bars = snapshots.parse_hourly_bars(batch, keep_path=True)
         first = bars.groupBy("time").agg(F.min("path").alias("path"))
         chosen = (bars.join(first, ["time", "path"], "left_semi")
