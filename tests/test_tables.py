@@ -134,3 +134,27 @@ def test_tick_job_completes_an_interrupted_run(spark, scratch):
     polls = spark.createDataFrame([], "path string, body string")
     got = rows(jobs.run_tick_ingest(store, polls, catalog, as_of=1200, maintain=False))
     assert got == [(1, 10, 1000, "high", "Cog", 50, 100, "true")]
+
+
+def test_hourly_job_does_not_duplicate_an_hour_written_before_a_stop(spark, scratch):
+    import json
+    store = TableStore(spark, f"{scratch}/tables")
+    catalog = spark.createDataFrame([(1, "Cog", 50, 100, "true")],
+                                    "id int, name string, highalch int, limit int, members string")
+    lines = spark.createDataFrame([], "output string, input_qty double, input string, "
+                                      "skill string, id_output int, id_input int")
+    store.create("bars", schemas.BARS)
+    store.create("bars_cleansed", schemas.BARS)
+    jobs.hour_manifest(store, "bars_cleansed")
+    # A run stopped after writing hour 3600 to the cleansed layer but before
+    # recording the hour; the snapshot below is made up for the test.
+    bar = (1, 10, 50, 9, 50, 3600)
+    store.append(spark.createDataFrame([bar], BAR), "bars")
+    store.append(spark.createDataFrame([bar], BAR), "bars_cleansed")
+    body = json.dumps({"data": {"1": {"avgHighPrice": 10, "highPriceVolume": 50,
+                                      "avgLowPrice": 9, "lowPriceVolume": 50}},
+                       "timestamp": 3600})
+    landed = spark.createDataFrame([("l/1h_prices_4000.json", body)], "path string, body string")
+    jobs.run_hourly_ingest(store, landed, catalog, lines)
+    assert rows(store.read("bars_cleansed")) == [bar]
+    assert store.read("bars_enriched").count() == 1

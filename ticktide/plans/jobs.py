@@ -27,6 +27,7 @@ from ticktide.sources.tables import (
     flag_contract,
     merge_insert_batch,
     merge_insert_new,
+    rows_of_new_batches,
     rows_with_new_keys,
     update_matched,
 )
@@ -273,15 +274,44 @@ def refresh_last_price(store: TableStore, new_rows: DataFrame,
     store.replace(prices.latest_per_item(combined).dropDuplicates(), name)
 
 
-def rows_of_missing_hours(source: DataFrame, target: DataFrame) -> DataFrame:
-    """Rows of ``source`` whose hour ``target`` does not hold.
+def hour_manifest(store: TableStore, table: str) -> str:
+    """Name of the table listing the hours ``table`` holds.
 
-    Each layer is written one whole hour at a time and an hour is never
-    completed later, so comparing hours (a small set) is exact and avoids a
-    key-level anti-join over the whole history.
+    Layers are written one whole hour at a time, so a small table of hours
+    tells which hours a layer still lacks without scanning it. A missing
+    manifest is built once from the layer itself.
     """
-    return (source.join(target.select("time").distinct(), "time", "left_anti")
-            .select(*source.columns))
+    name = f"{table}_hours"
+    if not store.exists(name):
+        store.create(name, schemas.HOURS)
+        store.append(store.read(table).select("time").distinct(), name)
+    return name
+
+
+def pending_hours(hours_below: DataFrame, done: DataFrame) -> list[int]:
+    """Hours present below and not yet processed, as a sorted list.
+
+    The list has one value per hour of history at most, so it is collected
+    and used as a literal ``time IN (...)`` filter, which Parquet row-group
+    statistics prune on; the large tables are then read only where needed.
+    """
+    todo = (hours_below.select("time").distinct()
+            .join(done.select("time").distinct(), "time", "left_anti"))
+    return sorted(r.time for r in todo.collect())
+
+
+def insert_hours(store: TableStore, table: str, rows: DataFrame, hours: list[int]) -> None:
+    """Append ``rows`` of ``hours`` that ``table`` does not hold, then record
+    the hours. The hour-level anti-join reads the target only at those
+    hours, and makes a replay after an interruption insert nothing twice."""
+    if not hours:
+        return
+    in_hours = F.col("time").isin(hours)
+    stored = store.read(table).where(in_hours)
+    store.append(rows_of_new_batches(stored, rows.where(in_hours), "time"), table)
+    spark = store.spark
+    store.append(spark.createDataFrame([(h,) for h in hours], schemas.HOURS),
+                 hour_manifest(store, table))
 
 
 def run_hourly_ingest(store: TableStore, landed: DataFrame, catalog: DataFrame,
@@ -291,36 +321,42 @@ def run_hourly_ingest(store: TableStore, landed: DataFrame, catalog: DataFrame,
     1. Parse with the fixed schema; unreadable files go to quarantine.
     2. Insert bars of hours bronze does not hold at all.
     3. Insert-only merge of liquid bars into ``bars_cleansed`` and, with
-       catalog attributes, into ``bars_enriched``: each layer takes the hours
-       of the layer below that it lacks, so only new hours flow downstream and
-       an interrupted run is completed by the next one.
+       catalog attributes, into ``bars_enriched``.
     4. Upsert the last-price table with the enriched hours it has not yet
-       folded in (``bars_last_hours`` records them), so a late, older hour
-       still updates items whose last bar predates it.
+       folded in, so a late, older hour still updates items whose last bar
+       predates it.
     5. Insert-only merge of the newest hour's recipe profit into gold, priced
        from the last-price table (one row per item).
 
-    Returns the last-price table. Replaying changes no table.
+    Each layer keeps a manifest of its hours (``<layer>_hours``); a step
+    reads the hours the layer below has and this one lacks, and only those
+    hours of the large tables. An interrupted run is completed by the next
+    one, and a replay changes no table. Returns the last-price table.
     """
     for name, schema in (("bars", schemas.BARS), ("bars_cleansed", schemas.BARS),
                          ("bars_enriched", schemas.BARS_ENRICHED),
                          ("bars_last_enriched", schemas.BARS_ENRICHED),
-                         ("bars_last_hours", schemas.HOURS),
                          ("recipe_profit", schemas.RECIPE_PROFIT)):
         store.create(name, schema)
     quarantine(store, landed, "hour_snapshots_quarantine")
     parsed = snapshots.parse_hourly_bars(landed).dropDuplicates()
-    merge_insert_batch(store, "bars", parsed, "time", return_inserted=False)
-    new_bronze = rows_of_missing_hours(store.read("bars"), store.read("bars_cleansed"))
-    merge_insert_batch(store, "bars_cleansed",
-                       prices.filter_liquid(new_bronze).dropDuplicates(), "time",
-                       return_inserted=False)
-    new_cleansed = rows_of_missing_hours(store.read("bars_cleansed"), store.read("bars_enriched"))
-    merge_insert_batch(store, "bars_enriched", prices.enrich_hourly(new_cleansed, catalog), "time",
-                       return_inserted=False)
-    pending = rows_of_missing_hours(store.read("bars_enriched"), store.read("bars_last_hours"))
-    refresh_last_price(store, pending)
-    store.append(pending.select("time").distinct(), "bars_last_hours")
+    bronze_hours = store.read(hour_manifest(store, "bars"))
+    insert_hours(store, "bars", parsed, pending_hours(parsed, bronze_hours))
+
+    layers = (("bars", "bars_cleansed", lambda df: prices.filter_liquid(df).dropDuplicates()),
+              ("bars_cleansed", "bars_enriched", lambda df: prices.enrich_hourly(df, catalog)))
+    for below, table, step in layers:
+        hours = pending_hours(store.read(hour_manifest(store, below)),
+                              store.read(hour_manifest(store, table)))
+        insert_hours(store, table, step(store.read(below).where(F.col("time").isin(hours))),
+                     hours)
+
+    hours = pending_hours(store.read(hour_manifest(store, "bars_enriched")),
+                          store.read(hour_manifest(store, "bars_last_enriched")))
+    if hours:
+        refresh_last_price(store, store.read("bars_enriched").where(F.col("time").isin(hours)))
+        store.append(store.spark.createDataFrame([(h,) for h in hours], schemas.HOURS),
+                     hour_manifest(store, "bars_last_enriched"))
     current = store.read("bars_last_enriched").select(*snapshots.BAR_COLUMNS)
     merge_insert_new(store, "recipe_profit", recipes.recipe_profit(current, lines), PROFIT_KEY,
                      return_inserted=False)
