@@ -158,3 +158,21 @@ def test_hourly_job_does_not_duplicate_an_hour_written_before_a_stop(spark, scra
     jobs.run_hourly_ingest(store, landed, catalog, lines)
     assert rows(store.read("bars_cleansed")) == [bar]
     assert store.read("bars_enriched").count() == 1
+
+
+def test_tick_job_completes_a_logged_run_that_stopped(spark, scratch):
+    store = TableStore(spark, f"{scratch}/tables")
+    catalog = spark.createDataFrame([(1, "Cog", 50, 100, "true")],
+                                    "id int, name string, highalch int, limit int, members string")
+    polls = spark.createDataFrame([], "path string, body string")
+    jobs.run_tick_ingest(store, polls, catalog, as_of=1000, maintain=False)
+    # A later run at as_of 2000 logged its start and cleansed a tick, then stopped.
+    store.append(spark.createDataFrame([(2000, 1100, False)], schemas.TICK_INGEST_RUNS),
+                 "tick_ingest_runs")
+    store.append(spark.createDataFrame([(1, 10, 1500, "high")], TICK), "ticks_cleansed")
+    got = rows(jobs.run_tick_ingest(store, polls, catalog, as_of=9000, maintain=False))
+    assert got == [(1, 10, 1500, "high", "Cog", 50, 100, "true")]
+    runs = store.read("tick_ingest_runs")
+    assert runs.where("done").select("as_of").distinct().count() == 3
+    again = rows(jobs.run_tick_ingest(store, polls, catalog, as_of=9000, maintain=False))
+    assert again == got

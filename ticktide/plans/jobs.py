@@ -183,20 +183,51 @@ def run_tick_ingest(store: TableStore, polls: DataFrame, catalog: DataFrame, as_
     store.create("ticks_raw", schemas.TICKS_RAW)
     store.create("ticks_cleansed", schemas.TICKS_CLEANSED)
     store.create("ticks_enriched", schemas.TICKS_ENRICHED)
+    since = as_of - lookback
+    unfinished = _unfinished_tick_runs(store)
+    store.append(_tick_runs(store, [(as_of, since)], False), "tick_ingest_runs")
     quarantine(store, polls, "tick_snapshots_quarantine")
     store.append(snapshots.parse_tick_snapshots(polls), "ticks_raw")
     recent = prices.filter_recent(store.read("ticks_raw"), as_of, lookback, inclusive=False)
+    # Keys include the trade time, so only stored rows after ``since`` can match.
     merge_insert_new(store, "ticks_cleansed", recent.dropDuplicates(), TICK_KEY,
-                     return_inserted=False)
-    pending = rows_with_new_keys(store.read("ticks_enriched"), store.read("ticks_cleansed"),
-                                 TICK_KEY)
+                     return_inserted=False, within=F.col("time") > since)
+    # Cleansed rows not yet enriched were written by this run or by one that
+    # stopped early; none is older than the earliest such run's ``since``.
+    bound = None if unfinished is None else min([since] + [r[1] for r in unfinished])
+    cleansed, enriched = store.read("ticks_cleansed"), store.read("ticks_enriched")
+    if bound is not None:
+        cleansed = cleansed.where(F.col("time") > bound)
+        enriched = enriched.where(F.col("time") > bound)
+    pending = rows_with_new_keys(enriched, cleansed, TICK_KEY)
     store.append(prices.enrich_ticks(pending, catalog), "ticks_enriched")
+    store.append(_tick_runs(store, sorted({(as_of, since), *(unfinished or [])}), True),
+                 "tick_ingest_runs")
     if maintain:
         run_tick_compaction(store)
         run_tick_retention(store, as_of, ttl)
     return store.read("ticks_enriched")
 
 
+def _tick_runs(store: TableStore, runs: list[tuple[int, int]], done: bool) -> DataFrame:
+    return store.spark.createDataFrame([(a, b, done) for a, b in runs], schemas.TICK_INGEST_RUNS)
+
+
+def _unfinished_tick_runs(store: TableStore) -> list[tuple[int, int]] | None:
+    """``(as_of, since)`` of logged runs that started and never finished, or
+    ``None`` for a store without a run log (its history is unknown, so the
+    next run compares whole tables once). Only runs that stopped early are
+    listed, so the list stays short."""
+    if not store.exists("tick_ingest_runs"):
+        store.create("tick_ingest_runs", schemas.TICK_INGEST_RUNS)
+        return None
+    runs = store.read("tick_ingest_runs")
+    unfinished = (runs.where(~F.col("done"))
+                  .join(runs.where("done").select("as_of"), "as_of", "left_anti")
+                  .select("as_of", "since").distinct())
+    return [(r["as_of"], r["since"]) for r in unfinished.collect()]
+
+
 def run_tick_compaction(store: TableStore) -> DataFrame:
     """Rewrite ``ticks_raw`` without repeated rows; audit the counts."""
     before = store.read("ticks_raw")

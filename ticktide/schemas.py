@@ -31,6 +31,9 @@ TICKS_CLEANSED = _s(("id", I, False), ("price", I, False), ("time", L, False),
 TICKS_ENRICHED = _s(("id", I, False), ("price", I, False), ("time", L, False),
                     ("highorlow", S, True), ("name", S, True), ("highalch", I, True),
                     ("limit", I, True), ("members", S, True))
+# One row when a tick ingest run starts (done false) and one per run it
+# completes (done true); ``since`` is the earliest trade time the run cleanses.
+TICK_INGEST_RUNS = _s(("as_of", L, False), ("since", L, False), ("done", B, False))
 BARS = _s(("id", I, False), ("avg1HourHigh", I, True), ("avg1HourHighVolume", I, False),
           ("avg1HourLow", I, True), ("avg1HourLowVolume", I, False), ("time", L, False))
 BARS_ENRICHED = StructType(BARS.fields + [

@@ -135,15 +135,33 @@ def _insert(store: TableStore, name: str, new_rows: DataFrame,
 
 
 def merge_insert_new(store: TableStore, name: str, source: DataFrame,
-                     keys: list[str], return_inserted: bool = True) -> DataFrame | None:
+                     keys: list[str], return_inserted: bool = True,
+                     within=None) -> DataFrame | None:
     """Insert-only merge: append source rows with unseen keys.
 
-    Replaying the same source inserts nothing.
+    ``within`` is an optional predicate on the target that holds for every
+    stored row able to share a key with a source row (for time-keyed rows, a
+    literal time range covering the source). It is pushed into the target's
+    Parquet scan, so the merge reads the slice of the table the source can
+    collide with rather than all of it. Replaying the same source inserts
+    nothing.
     """
     target = store.read(name)
+    if within is not None:
+        target = target.where(within)
     return _insert(store, name, rows_with_new_keys(target, source, keys), return_inserted)
 
 
+def value_range(df: DataFrame, column: str):
+    """Column predicate ``lo <= column <= hi`` over the range ``df`` spans,
+    with literal bounds so it reaches a Parquet scan; ``None`` when ``df`` has
+    no non-null value. One aggregate row reaches the driver."""
+    row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    if row is None or row["lo"] is None:
+        return None
+    return F.col(column).between(F.lit(row["lo"]), F.lit(row["hi"]))
+
+
 def rows_of_new_batches(target: DataFrame, source: DataFrame, batch_col: str) -> DataFrame:
     """Source rows whose batch value (an hour) the target does not hold at all.
 

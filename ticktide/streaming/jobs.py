@@ -25,7 +25,7 @@ from ticktide import schemas
 from ticktide.operators import prices
 from ticktide.plans.jobs import quarantine, refresh_last_price
 from ticktide.sources import snapshots
-from ticktide.sources.tables import TableStore, merge_insert_batch, merge_insert_new
+from ticktide.sources.tables import TableStore, merge_insert_batch, merge_insert_new, value_range
 
 TICK_KEY = ["id", "time", "highorlow"]
 # Extra event-time slack beyond the poll lateness rule, for polls that land
@@ -134,9 +134,12 @@ def run_tick_enrich_stream(stream: DataFrame, catalog: DataFrame, store: TableSt
     keys = ["id", "price", "time", "highorlow"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        ticks = snapshots.parse_tick_snapshots(batch).dropDuplicates()
-        merge_insert_new(store, table, prices.enrich_ticks(ticks, catalog), keys,
-                         return_inserted=False)
+        ticks = snapshots.parse_tick_snapshots(batch).dropDuplicates().persist()
+        span = value_range(ticks, "time")
+        if span is not None:
+            merge_insert_new(store, table, prices.enrich_ticks(ticks, catalog), keys,
+                             return_inserted=False, within=span)
+        ticks.unpersist()
 
     return _run(stream.writeStream.foreachBatch(merge), checkpoint)
 
