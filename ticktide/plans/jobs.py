@@ -30,6 +30,7 @@ from ticktide.sources.tables import (
     rows_of_new_batches,
     rows_with_new_keys,
     update_matched,
+    value_range,
 )
 
 log = logging.getLogger(__name__)
@@ -289,7 +290,8 @@ def merge_insert_new_ticks(spark: SparkSession, folder: str, stored_before: int
     source = (m.ticks.where(F.col("time") >= source_from)
               .unionByName(snapshots.parse_tick_snapshots(m.tick_snapshots))
               .dropDuplicates())
-    merge_insert_new(store, "ticks_cleansed", source, TICK_KEY, return_inserted=False)
+    merge_insert_new(store, "ticks_cleansed", source, TICK_KEY, return_inserted=False,
+                     within=value_range(source, "time"))
     return store.read("ticks_cleansed")
 
 
