@@ -317,7 +317,8 @@ def hour_manifest(store: TableStore, table: str) -> str:
     name = f"{table}_hours"
     if not store.exists(name):
         store.create(name, schemas.HOURS)
-        store.append(store.read(table).select("time").distinct(), name)
+        if store.holds_files(table):
+            store.append(store.read(table).select("time").distinct(), name)
     return name
 
 

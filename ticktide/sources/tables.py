@@ -66,6 +66,12 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.state(name) is not None
 
+    def holds_files(self, name: str) -> bool:
+        """Whether the table has seed data or written files (no job runs)."""
+        st = self.state(name)
+        return st is not None and (bool(st.seeds)
+                                   or self.fs.exists(self._version_dir(name, st.version)))
+
     # ---- reads --------------------------------------------------------
     def read(self, name: str) -> DataFrame:
         st = self.state(name)
