@@ -230,9 +230,16 @@ def _unfinished_tick_runs(store: TableStore) -> list[tuple[int, int]] | None:
 
 
 def run_tick_compaction(store: TableStore) -> DataFrame:
-    """Rewrite ``ticks_raw`` without repeated rows; audit the counts."""
+    """Rewrite ``ticks_raw`` without repeated rows; audit the counts.
+
+    Rows are range-partitioned on trade time before the distinct (the one
+    shuffle; repeats of a tick come from separate polls, so a map-side
+    distinct would remove little), so each written file covers its own time
+    range and the trailing-window reads of later runs skip whole files by
+    their Parquet statistics.
+    """
     before = store.read("ticks_raw")
-    store.replace(before.dropDuplicates(), "ticks_raw")
+    store.replace(before.repartitionByRange("time").dropDuplicates(), "ticks_raw")
     return _row_counts(store, "tick_raw_compaction", before, store.read("ticks_raw"))
 
 
