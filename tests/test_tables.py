@@ -11,6 +11,7 @@ from ticktide.sources.tables import (
     merge_insert_batch,
     merge_insert_new,
     update_matched,
+    value_range,
 )
 
 TICK = "id int, price int, time bigint, highorlow string"
@@ -176,3 +177,12 @@ def test_tick_job_completes_a_logged_run_that_stopped(spark, scratch):
     assert runs.where("done").select("as_of").distinct().count() == 3
     again = rows(jobs.run_tick_ingest(store, polls, catalog, as_of=9000, maintain=False))
     assert again == got
+
+
+def test_value_range_bounds_the_target_scan(spark):
+    df = spark.createDataFrame([(1, 10, 500, "high"), (1, 10, None, "low"), (2, 7, 300, "low")],
+                               "id int, price int, time long, highorlow string")
+    span = value_range(df, "time")
+    assert sorted(r.time for r in df.where(span).collect()) == [300, 500]
+    assert value_range(df.where("time is null"), "time") is None
+    assert value_range(df.limit(0), "time") is None
