@@ -178,9 +178,15 @@ def rows_of_new_batches(target: DataFrame, source: DataFrame, batch_col: str) ->
 
 
 def merge_insert_batch(store: TableStore, name: str, source: DataFrame,
-                       batch_col: str = "time", return_inserted: bool = True) -> DataFrame | None:
-    """Insert a snapshot only if no stored row has its batch value."""
+                       batch_col: str = "time", return_inserted: bool = True,
+                       within=None) -> DataFrame | None:
+    """Insert a snapshot only if no stored row has its batch value.
+
+    ``within`` narrows the target scan as in :func:`merge_insert_new`.
+    """
     target = store.read(name)
+    if within is not None:
+        target = target.where(within)
     return _insert(store, name, rows_of_new_batches(target, source, batch_col),
                    return_inserted)
 

@@ -162,7 +162,11 @@ def run_hourly_bronze_stream(stream: DataFrame, store: TableStore, checkpoint: s
         first = bars.groupBy("time").agg(F.min("path").alias("path"))
         chosen = (bars.join(first, ["time", "path"], "left_semi")
                   .select(*snapshots.BAR_COLUMNS).dropDuplicates())
-        merge_insert_batch(store, table, chosen, "time", return_inserted=False)
+        # Only stored hours inside the batch's range can collide with it.
+        span = value_range(first, "time")
+        if span is not None:
+            merge_insert_batch(store, table, chosen, "time", return_inserted=False,
+                               within=span)
 
     return _run(stream.writeStream.foreachBatch(merge), checkpoint)
 
