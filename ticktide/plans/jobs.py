@@ -421,8 +421,9 @@ def merge_insert_batch_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze bars plus landed hours that bronze does not hold at all."""
     m = MarketTables(spark, folder)
     store = _bar_store(spark, folder, "bar-batch-merge")
-    merge_insert_batch(store, "bars", snapshots.parse_hourly_bars(m.hour_snapshots)
-                       .dropDuplicates(), "time", return_inserted=False)
+    landed = snapshots.parse_hourly_bars(m.hour_snapshots).dropDuplicates()
+    merge_insert_batch(store, "bars", landed, "time", return_inserted=False,
+                       within=value_range(landed, "time"))
     return store.read("bars")
 
 
