@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from ticktide import schemas
 from ticktide.plans import reports
+from ticktide.sources.tables import TableStore, rows_with_new_keys, value_range
 
 REPORTS = ["recipe_profit", "recipe_profit_history", "volatility_screen", "redemption_screen",
            "tick_price_stats", "duplicate_audit", "shop_arbitrage_fx", "fill_price_gaps_previous",
@@ -30,3 +32,14 @@ def test_time_filter_reaches_the_scan(spark, small):
 def test_scan_reads_only_needed_columns(spark, small):
     plan = plan_text(reports.rows_per_time(spark, small))
     assert "ReadSchema: struct<time:bigint>" in plan
+
+
+def test_time_bounded_merge_prunes_the_target_scan(spark, scratch):
+    store = TableStore(spark, f"{scratch}/tables")
+    store.create("ticks_cleansed", schemas.TICKS_CLEANSED)
+    store.append(spark.createDataFrame([(1, 10, 100, "high"), (2, 5, 900, "low")],
+                                       schemas.TICKS_CLEANSED), "ticks_cleansed")
+    new = spark.createDataFrame([(1, 11, 800, "high"), (3, 4, 850, "low")], schemas.TICKS_CLEANSED)
+    target = store.read("ticks_cleansed").where(value_range(new, "time"))
+    plan = plan_text(rows_with_new_keys(target, new, ["id", "time", "highorlow"]))
+    assert "GreaterThanOrEqual(time,800)" in plan and "LessThanOrEqual(time,850)" in plan
