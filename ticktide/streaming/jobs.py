@@ -135,11 +135,13 @@ def run_tick_enrich_stream(stream: DataFrame, catalog: DataFrame, store: TableSt
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         ticks = snapshots.parse_tick_snapshots(batch).dropDuplicates().persist()
-        span = value_range(ticks, "time")
-        if span is not None:
-            merge_insert_new(store, table, prices.enrich_ticks(ticks, catalog), keys,
-                             return_inserted=False, within=span)
-        ticks.unpersist()
+        try:
+            span = value_range(ticks, "time")
+            if span is not None:
+                merge_insert_new(store, table, prices.enrich_ticks(ticks, catalog), keys,
+                                 return_inserted=False, within=span)
+        finally:
+            ticks.unpersist()
 
     return _run(stream.writeStream.foreachBatch(merge), checkpoint)
 
