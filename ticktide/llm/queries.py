@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ticktide.llm.common import utf8
 from ticktide.llm.decontaminate import find_benchmark_words
+from ticktide.llm.jaccard_join import similar_documents
 from ticktide.llm.language_id import fit_languages, identify_languages
 from ticktide.llm.license_scan import scan_licenses
 from ticktide.llm.mixing import mix_sources
@@ -92,3 +93,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the mix of all sources takes."""
     return mix_sources(table(spark, folder, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that links of similar word shingles join."""
+    return similar_documents(table(spark, folder, "documents"))
