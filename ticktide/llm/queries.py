@@ -12,6 +12,7 @@ from ticktide.llm.language_id import fit_languages, identify_languages
 from ticktide.llm.license_scan import scan_licenses
 from ticktide.llm.mixing import mix_sources
 from ticktide.llm.quality import StyleModel, fit_quality, score_quality
+from ticktide.llm.suffix_dedup import remove_repeats
 from ticktide.llm.toxicity import fit_toxicity, score_toxicity
 from ticktide.llm.url_filter import filter_urls
 
@@ -98,3 +99,10 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that links of similar word shingles join."""
     return similar_documents(table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without passages that occur elsewhere too."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans",
+                                       F.sha2("kept", 256).alias("kept_sha256"))
