@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ticktide.llm.common import utf8
 from ticktide.llm.decontaminate import find_benchmark_words
+from ticktide.llm.fingerprints import fingerprint_versions
 from ticktide.llm.jaccard_join import similar_documents
 from ticktide.llm.language_id import fit_languages, identify_languages
 from ticktide.llm.license_scan import scan_licenses
@@ -106,3 +107,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans",
                                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def version_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version of it."""
+    return fingerprint_versions(table(spark, folder, "documents"))

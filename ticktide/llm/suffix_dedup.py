@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticktide.llm.common import map_rows, stored, utf8
@@ -348,3 +348,13 @@ def remove_repeats(docs: DataFrame, most_contexts: int = 20_000) -> DataFrame:
     return (docs.withColumn("__key", key).join(spans.toDF("__key", "__spans"), "__key", "left")
             .withColumn("__cut", cut(utf8("text"), "__spans"))
             .withColumns({c: F.col(f"__cut.{c}") for c in names}).drop("__key", "__spans", "__cut"))
+
+
+def whole_characters(kept: Column) -> Column:
+    """Remaining bytes as text; characters that were cut in two are left out."""
+
+    @F.pandas_udf("string")
+    def decoded(kept: pd.Series) -> pd.Series:
+        return kept.map(lambda b: b.decode("utf-8", "ignore"), na_action="ignore")
+
+    return decoded(kept)
