@@ -9,9 +9,9 @@ documents tells which shingles are common; it steers the cost, not the result.
 
 *Relations between sets.* In a group of very similar sets, comparing all pairs would
 repeat the same answer. So every set is first compared with one leader that it shares most
-indexed shingles with. Sets that turn out linked share a component, and an index list is
-skipped where it holds just one. Only sets of different components are then still
-compared, if they share as many indexed shingles as similar sets of their sizes must.
+indexed shingles with, and takes over its label if they link; an index list is skipped
+where it holds one label. Only sets of different labels are then still compared, if they
+share as many indexed shingles as similar sets of their sizes must.
 """
 
 from __future__ import annotations
@@ -73,8 +73,11 @@ def _needed(a: Column, b: Column) -> Column:
     return overlap - F.ceil(F.greatest(a, b) * THRESHOLD / 100) + 1
 
 
-def _similar_size(a: Column, b: Column) -> Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * THRESHOLD
+def _may_link() -> Column:
+    """Whether sizes and shared shingles of two index entries let their sets link at all."""
+    a, b = F.col("size"), F.col("size_b")
+    return ((F.least(a, b) * 100 >= F.greatest(a, b) * THRESHOLD)
+            & (F.least("held", "held_b") >= _needed(a, b)))
 
 
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -97,7 +100,7 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                      "a long, b long, linked boolean").filter("linked").select("a", "b"))
 
 
-def similar_documents(docs: DataFrame, sampled: int = 8000) -> DataFrame:
+def similar_documents(docs: DataFrame, sampled: int = 8000, leader_turns: int = 2) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row of ``docs`` (``doc_id, text``).
 
     ``component_id`` is the smallest ``doc_id`` that links lead to. Null and empty texts
@@ -131,41 +134,52 @@ def similar_documents(docs: DataFrame, sampled: int = 8000) -> DataFrame:
     rare = (rare.withColumn("n", F.count("*").over(W.partitionBy("shingle"))).filter("n > 1")
             .drop("n"))
     often = classes.select("doc_id", "size", F.explode("often").alias("shingle"))
-    index = stored(rare.union(often), "shingle-index")
+    # `held` bounds how many indexed shingles a set can share with any other.
+    index = stored(rare.union(often).withColumn("held", F.count("*").over(W.partitionBy("doc_id"))),
+                   "shingle-index")
     texts = stored(docs.join(index.select("doc_id").distinct(), "doc_id")
                    .select("doc_id", utf8("text").alias("text")), "candidate-texts")
 
+    # Sets with the same label are known to be connected.
+    entries = index.withColumn("label", F.col("doc_id"))
     links = None
-    labels = index.select("doc_id", F.col("doc_id").alias("label")).distinct()
-    for turn in range(8):
-        entries = index.join(labels, "doc_id")
+    for turn in range(leader_turns):
+        # Who shares most of its index stands in the middle of its group and leads best;
+        # later turns add chance, so that others lead too.
+        chance = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(1000)) / 1000 * (turn / leader_turns)
+        lead = F.col("held") / F.col("size") * (1 - chance)
         leaders = (entries.groupBy("shingle").agg(
-            F.min(F.struct(F.xxhash64("label", F.lit(turn)).alias("rank"), F.col("doc_id").alias("b"),
-                           F.col("size").alias("size_b"), F.col("label").alias("label_b"))
-                  ).alias("leader"), F.min("label").alias("least"), F.max("label").alias("most"))
+            F.max(F.struct(lead.alias("lead"), F.col("doc_id").alias("b"),
+                           F.col("size").alias("size_b"), F.col("held").alias("held_b"),
+                           F.col("label").alias("label_b"))).alias("leader"),
+            F.min("label").alias("least"), F.max("label").alias("most"))
             .filter("least != most").select("shingle", "leader.*"))
-        led = (entries.join(leaders, "shingle")
-               .filter((F.col("label") != F.col("label_b"))
-                       & _similar_size(F.col("size"), F.col("size_b")))
-               .groupBy(F.col("doc_id").alias("a"), "b", "size", "size_b").agg(F.count("*").alias("n"))
+        led = (entries.join(leaders, "shingle").filter((F.col("label") != F.col("label_b")) & _may_link())
+               .groupBy(F.col("doc_id").alias("a"), "b", "size", "size_b", "label", "label_b")
+               .agg(F.count("*").alias("n"))
                .filter(F.col("n") >= _needed(F.col("size"), F.col("size_b")))
-               .groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")))
+               .groupBy("a").agg(F.max_by(F.struct("b", "label", "label_b"),
+                                          F.struct("n", "b")).alias("x")).select("a", "x.*"))
+        led = stored(led, "led")
         new = stored(_linked(led, texts), "similar-links")
-        if new.isEmpty():
-            break
         links = new if links is None else links.union(new)
-        labels = _labels(index, links)
-
-    # What leaders haven't joined: all pairs of different components that may still link.
-    left = index.join(labels, "doc_id")
-    right = left.toDF(*[f"{c}_b" for c in left.columns])
-    rest = (left.join(right, (F.col("shingle") == F.col("shingle_b"))
-                      & (F.col("label") < F.col("label_b"))
-                      & _similar_size(F.col("size"), F.col("size_b")))
+        # Labels only move to lower ones, so they can't swap; then once more along the way.
+        moves = (led.join(new, ["a", "b"])
+                 .groupBy(F.greatest("label", "label_b").alias("label"))
+                 .agg(F.min(F.least("label", "label_b")).alias("to")))
+        further = moves.toDF("to", "next")
+        moves = moves.join(further, "to", "left").select("label", F.coalesce("next", "to").alias("to"))
+        entries = (entries.join(moves, "label", "left")
+                   .withColumn("label", F.coalesce("to", "label")).drop("to"))
+
+    # What leaders haven't joined: all pairs of different labels that may still link.
+    entries = stored(entries, "labelled-index") if leader_turns else entries
+    others = entries.toDF(*[c if c == "shingle" else f"{c}_b" for c in entries.columns])
+    rest = (entries.join(others, "shingle").filter((F.col("label") < F.col("label_b")) & _may_link())
             .groupBy(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b"), "size", "size_b")
             .agg(F.count("*").alias("n"))
             .filter(F.col("n") >= _needed(F.col("size"), F.col("size_b"))))
-    new = _linked(rest, texts)
+    new = stored(_linked(rest, texts), "similar-links")
     links = new if links is None else links.union(new)
 
     # Rows of equal sets, and rows with one id, belong together as well.
@@ -177,8 +191,3 @@ def similar_documents(docs: DataFrame, sampled: int = 8000) -> DataFrame:
             .select("doc_id", "n_shingles",
                     F.coalesce("component", "doc_id").alias("component_id")))
 
-
-def _labels(index: DataFrame, links: DataFrame) -> DataFrame:
-    found = connected_components(links).withColumnRenamed("node", "doc_id")
-    return stored(index.select("doc_id").distinct().join(found, "doc_id", "left").select(
-        "doc_id", F.coalesce("component", "doc_id").alias("label")), "similar-labels")
