@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 #: Cells of a small sketch at each try (at most 63), and which digest bits choose them.
 TRIES = ((12, 8), (27, 9), (57, 10), (57, 3))
-_PER_SKETCH = 6
-_BREAK = r"[.,;:!?|\n]+ *|(?<=n) +"
+_PER_SKETCH = 3
+_BREAK = r"[.!?|\n]+ *"
 _ITEM = "struct<sign:int,digest:bigint>"
 
 
