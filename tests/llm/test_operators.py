@@ -1,0 +1,203 @@
+"""Text operators against brute force or exact expectations, on rows made up for the tests."""
+
+from __future__ import annotations
+
+import hashlib
+import random
+import re
+
+import pytest
+
+from ticktide.llm.decontaminate import find_benchmark_words, remove_benchmark_text
+from ticktide.llm.fingerprints import fingerprint_versions
+from ticktide.llm.jaccard_join import similar_documents
+from ticktide.llm.language_id import fit_languages, identify_languages
+from ticktide.llm.license_scan import scan_licenses
+from ticktide.llm.mixing import mix_sources
+from ticktide.llm.quality import fit_quality, score_quality
+from ticktide.llm.suffix_dedup import LENGTH, remove_repeats
+from ticktide.llm.toxicity import fit_toxicity, score_toxicity
+from ticktide.llm.url_filter import filter_urls
+
+DOCS = "doc_id long, text string"
+
+
+def prose(seed: int, words: int) -> str:
+    rng = random.Random(seed)
+    return " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(words))
+
+
+def odd_docs(spark):
+    """Null, empty, repeated and very long texts, ids that are null, and a clashing column."""
+    rows = [(1, None), (2, ""), (3, "one"), (3, "one"), (None, "two words"), (4, prose(9, 40_000)),
+            (5, "Ünïcode text €."), (6, "for " * 500)]
+    return spark.createDataFrame([(*r, 0.5) for r in rows], DOCS + ", score double")
+
+
+def brute_repeats(texts):
+    data = [(t or "").encode() for t in texts]
+    seen: dict[bytes, int] = {}
+    for b in data:
+        for i in range(len(b) - LENGTH + 1):
+            seen[b[i:i + LENGTH]] = seen.get(b[i:i + LENGTH], 0) + 1
+    out = []
+    for b in data:
+        gone = [False] * len(b)
+        for i in range(len(b) - LENGTH + 1):
+            if seen[b[i:i + LENGTH]] > 1:
+                gone[i:i + LENGTH] = [True] * LENGTH
+        out.append(bytes(x for x, g in zip(b, gone, strict=True) if not g))
+    return out
+
+
+@pytest.mark.parametrize("most_contexts", [20_000, 1])
+def test_repeats_go_byte_for_byte(spark, most_contexts):
+    shared, other = prose(1, 120), prose(2, 90)
+    texts = [prose(3, 50) + shared + prose(4, 50), shared[50:] + prose(5, 20), other + "é" + other,
+             prose(6, 10) + shared[:450] + "!" + shared[451:], "ab " * 400, shared[:LENGTH - 1], None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    got = {r.doc_id: bytes(r.kept) for r in remove_repeats(docs, most_contexts).collect()}
+    assert [got[i] for i in range(len(texts))] == brute_repeats(texts)
+
+
+def test_similar_documents_match_all_pairs(spark):
+    rng, texts = random.Random(7), []
+    for group in range(6):
+        words = prose(group, 60).split()
+        for _ in range(8):
+            copy = list(words)
+            for _ in range(rng.randrange(4)):
+                copy[rng.randrange(60)] = "edit%d" % rng.randrange(9)
+            texts.append(" ".join(copy))
+    texts += ["a b", "A  b", "", None, "solo"]
+    sets = []
+    for t in texts:
+        w = (t or "").lower().split()
+        sets.append({tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
+    root = list(range(len(texts)))
+    for _ in texts:
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets):
+                if a and b and 100 * len(a & b) >= 80 * len(a | b):
+                    root[i] = root[j] = min(root[i], root[j])
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(docs).collect()}
+    assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
+
+
+def test_benchmark_words_match_windows(spark):
+    rng, items = random.Random(3), [prose(20, 25), prose(21, 10), "short item", "", None]
+    parts = [items[0][30:110], items[1], "Short, ITEM!", prose(22, 12), "item"]
+    texts = [" ".join(rng.sample(parts, 3)) for _ in range(12)] + [None, ""]
+    want = {}
+    for i, text in enumerate(texts):
+        w = "".join(c if c.isalnum() else " " for c in (text or "").lower()).split()
+        hit, found = set(), set()
+        for k, item in enumerate(items):
+            x = (item or "").split()
+            for s in range(max(1, len(x) - 9) if x else 0):
+                window = x[s:s + 10]
+                for at in range(len(w) - len(window) + 1):
+                    if w[at:at + len(window)] == window:
+                        hit.update(range(at, at + len(window)))
+                        found.add(str(k))
+        want[i] = (len(w), len(hit), sorted(found))
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    for most in (2_000_000, 12):  # one automaton, and several
+        got = {r.doc_id: (r.n_words, sum(s.last - s.first + 1 for s in r.spans), list(r.items))
+               for r in find_benchmark_words(docs, benchmark, max_words=most).collect()}
+        assert got == want
+    kept = {r.doc_id: r.text for r in remove_benchmark_text(docs, benchmark, max_coverage=1).collect()}
+    assert all("short" not in (t or "").lower() for t in kept.values())
+
+
+def test_fingerprints_find_shared_paragraphs(spark):
+    texts = {i: ". ".join(prose(100 * i + k, 4) for k in range(12)) for i in range(5)} | {7: "", 8: None}
+    texts[9] = texts[0]
+    got = {r.doc_id: r for r in fingerprint_versions(
+        spark.createDataFrame(list(texts.items()), DOCS)).collect()}
+    order = sorted(texts, reverse=True)
+    for i, doc in enumerate(order):
+        text, after = texts[doc] or "", texts[order[(i + 1) % len(order)]] or ""
+        half = len(text) // 2
+        edited = text[:len(text) - half] + after[:half]
+        sets = [{p for p in re.split(r"[.] *", t) if p} for t in (text, edited, after)]
+        near = [len(sets[0] & s) / len(sets[0] | s) if sets[0] | s else 1.0 for s in sets[1:]]
+        assert got[doc].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+        assert [got[doc].near_edited, got[doc].near_next] == pytest.approx(near)
+    assert got[0].fingerprint == got[9].fingerprint != got[1].fingerprint
+
+
+def test_mix_meets_targets(spark):
+    rows = [(i, "x " * (i % 40 + 1), "abc"[i % 3]) for i in range(1200)] + [(2000, None, None)]
+    docs = spark.createDataFrame(rows, DOCS + ", source string")
+    got = mix_sources(docs).collect()
+    total = sum(r.size for r in got)
+    targets = {r.source: r.target for r in got}
+    assert sum(targets.values()) == pytest.approx(1.5 * total)
+    for source, target in targets.items():
+        assert sum(r.taken for r in got if r.source == source) == pytest.approx(target, rel=0.01)
+    assert all(0 <= r.taken <= 2 * r.size for r in got)
+    assert sorted(got, key=str) == sorted(mix_sources(docs).collect(), key=str)
+
+
+def test_url_rules(spark):
+    rules = spark.createDataFrame([("com", "/", "allow"), ("a.com", "/en/", "block"),
+                                   ("www.a.com", "/en/", "allow")],
+                                  "host string, path string, verdict string")
+    urls = {"http://x.A.com/en/1?q": ("a.com/en/", "block"), "https://www.a.com/en/": ("www.a.com/en/", "allow"),
+            "http://b.com/en": ("com/", "allow"), "http://a.com": (None, "allow"),
+            "http://ba.com/en/": ("com/", "allow"), "a.com/en/": (None, "allow"), None: (None, "allow")}
+    rows = [(u,) for u in urls] + [(f"http://h{i}.org/{i}",) for i in range(300)]
+    got = {r.url: (r.rule, r.verdict) for r in filter_urls(
+        spark.createDataFrame(rows, "url string"), rules).collect()}
+    assert {u: got[u] for u in urls} == urls
+    assert all(v == (None, "allow") for u, v in got.items() if u not in urls)
+
+
+def test_license_rules(spark):
+    texts = ["Licensed under the GNU General Public License, version 3.", "the MIT license. MIT License",
+             "nothing here", None]
+    got = {r.doc_id: (r.n_base, r.first_word, r.last_word, r.labels, r.score)
+           for r in scan_licenses(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()}
+    assert got == {0: (1, 3, 3, "gpl,gpl-3", 1.0), 1: (2, 1, 3, "mit", 0.25), 2: (0, None, None, "", 0.0),
+                   3: (0, None, None, "", 0.0)}
+
+
+def test_languages_of_pages(spark):
+    texts = [(i, prose(i, 80) if i % 2 else prose(i, 80).translate(str.maketrans("abcdefgh", "stuvwxyz")),
+              "aa" if i % 2 else "bb") for i in range(20)]
+    model = fit_languages(spark.createDataFrame(texts, DOCS + ", lang string"))
+    pages = [(i, f"http://h.org/{i}", f'<html lang="bb"><script>x</script><p>{prose(50 + i, 60)}</p>')
+             for i in range(4)] + [(9, None, None)]
+    got = {r.page_id: r.lang for r in identify_languages(
+        spark.createDataFrame(pages, "page_id long, url string, html string"), model).collect()}
+    assert set(got) == {0, 1, 2, 3, 9} and [got[i] for i in range(4)] == ["aa"] * 4
+
+
+def test_classifiers_separate_held_out_texts(spark):
+    # Made-up insults mark the toxic texts, shouting the poor ones.
+    rows = [(i, prose(i, 60) + (" zzfool zzclod" if i % 4 == 0 else ""), i % 4 == 0) for i in range(400)]
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows], DOCS)
+    model = fit_toxicity(docs.filter("doc_id < 300"), docs.filter("doc_id < 300 AND doc_id % 4 = 0"), 0.25)
+    got = score_toxicity(docs.filter("doc_id >= 300"), model).collect()
+    assert all((r.score >= 0.3) == (r.doc_id % 4 == 0) for r in got)
+    docs = spark.createDataFrame([(i, t.upper() if bad else t) for i, t, bad in rows], DOCS)
+    quality = fit_quality(docs.filter("doc_id < 300"), docs.filter("doc_id < 300 AND doc_id % 4 != 0"), 0.75)
+    got = score_quality(docs.filter("doc_id >= 300"), quality).collect()
+    assert all((r.score >= 0.5) == (r.doc_id % 4 != 0) for r in got)
+
+
+def test_odd_and_empty_tables(spark):
+    odd = odd_docs(spark)
+    sourced = odd.selectExpr("doc_id", "text", "score", "cast(null as string) AS source")
+    benchmark = spark.createDataFrame([(None, None)], "item_id long, text string")
+    none = odd.filter("doc_id < 0")
+    for docs in (odd, odd.limit(0)):
+        model, style = fit_toxicity(docs, none, 0.1), fit_quality(docs, none, 0.9)
+        results = [remove_repeats(docs), similar_documents(docs), find_benchmark_words(docs, benchmark),
+                   fingerprint_versions(docs), scan_licenses(docs), score_toxicity(docs, model),
+                   score_quality(docs, style)]
+        assert [r.count() for r in results] == [docs.count()] * len(results)
+    assert mix_sources(sourced).count() == 8 and mix_sources(sourced.limit(0)).count() == 0

@@ -201,6 +201,9 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 1
     def cut(text: pd.Series, spans: pd.Series) -> pd.Series:
         out = []
         for one, runs in zip(text, spans, strict=True):
+            if one is None:
+                out.append(None)
+                continue
             at, kept = 0, []
             ends = [m.span() for m in _WORD.finditer(one)]
             for run in runs:
