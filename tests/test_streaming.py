@@ -27,18 +27,19 @@ def land(folder, name, body):
 
 
 def test_tick_stream_restart_equals_batch(spark, scratch):
-    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    landing, ckpt = f"{scratch}/landing", f"{scratch}/ckpt"
+    store = TableStore(spark, f"{scratch}/tables")
     catalog = spark.createDataFrame([(1, "Cog", 50, 100, "true")], CATALOG)
     land(landing, "1m_prices_1000.json", poll(1000, {1: (10, 990, 9, 50), 2: (20, 995, 19, 996)}))
     land(landing, "1m_prices_latest.json", poll(0, {1: (10, 990, 9, 980)}))
-    streams.run_tick_stream(streams.landed_file_stream(spark, landing), catalog, out, ckpt)
+    streams.run_tick_stream(streams.landed_file_stream(spark, landing), catalog, store, ckpt)
     # Second wave, made up for the test: a repeated tick, a newer one, and a
     # deliberately truncated poll.
     land(landing, "1m_prices_1060.json", poll(1060, {1: (10, 990, 8, 1050), 2: (20, 995, 19, 996)}))
     land(landing, "1m_prices_1070.json", '{"data": {"1": {"high": 5')
-    streams.run_tick_stream(streams.landed_file_stream(spark, landing), catalog, out, ckpt)
+    streams.run_tick_stream(streams.landed_file_stream(spark, landing), catalog, store, ckpt)
     got = sorted((r.id, r.price, r.time, r.highorlow, r.name) for r in
-                 spark.read.schema(schemas.TICKS_ENRICHED).parquet(out).collect())
+                 store.read("ticks_enriched").collect())
     assert got == [(1, 8, 1050, "low", "Cog"), (1, 10, 990, "high", "Cog"),
                    (2, 19, 996, "low", None), (2, 20, 995, "high", None)]
     batch = snapshots.parse_tick_snapshots(snapshots.read_landed_files(spark, landing), True)
@@ -108,3 +109,25 @@ def test_hourly_bronze_stream_inserts_only_new_hours(spark, scratch):
     got = sorted(tuple(r) for r in store.read("bars").collect())
     assert got == [(1, 3, 20, 2, 20, 7200), (5, 1, 20, 1, 20, 3600)]
     assert prices.latest_snapshot(store.read("bars")).count() == 1
+
+
+def test_late_poll_and_future_trade_survive_a_restart(spark, scratch):
+    landing, store = f"{scratch}/landing", TableStore(spark, f"{scratch}/tables")
+    run = lambda: streams.run_tick_dedupe_stream(
+        streams.landed_file_stream(spark, landing), store, f"{scratch}/ckpt")
+    land(landing, "1m_prices_90000.json", poll(90000, {1: (10, 89990, 9, 9_000_000)}))
+    run()
+    land(landing, "1m_prices_50000.json", poll(50000, {1: (11, 49990, 9, 49980)}))
+    run()
+    assert sorted(r.time for r in store.read("ticks").collect()) == [49980, 49990, 89990, 9_000_000]
+
+
+def test_streams_read_every_file_of_a_table(spark, small, scratch):
+    from ticktide.plans import streams as runs
+    for name in ("tick_snapshots", "item_catalog"):
+        (spark.read.parquet(f"{small}/{name}.parquet").repartition(3)
+         .write.parquet(f"{scratch}/{name}.parquet"))
+    for run in (runs.stream_ingest_ticks, runs.tick_stream_job, runs.stream_enrich_ticks):
+        expected = run(spark, small).count()
+        assert expected > 0
+        assert run(spark, scratch).count() == expected

@@ -186,3 +186,21 @@ def test_value_range_bounds_the_target_scan(spark):
     assert sorted(r.time for r in df.where(span).collect()) == [300, 500]
     assert value_range(df.where("time is null"), "time") is None
     assert value_range(df.limit(0), "time") is None
+
+
+def test_a_replace_stopped_at_any_step_leaves_a_whole_version(spark, scratch, monkeypatch):
+    store = TableStore(spark, f"{scratch}/tables")
+    one, two = (spark.createDataFrame([(n,)], "n int") for n in (1, 2))
+    store.replace(one, "t")
+    for step in ("write_text", "rename"):
+        def stopped(*args, **kwargs):
+            raise KeyboardInterrupt
+        with monkeypatch.context() as m:
+            m.setattr(type(store.fs), step, stopped)
+            try:
+                store.replace(two, "t")
+            except KeyboardInterrupt:
+                pass
+        assert [r.n for r in store.read("t").collect()] in ([1], [2])
+    store.replace(two, "t")
+    assert [r.n for r in store.read("t").collect()] == [2]

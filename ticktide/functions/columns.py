@@ -77,4 +77,5 @@ def epoch_to_ntz(epoch: Column | str) -> Column:
 def local_time(epoch: Column | str, tz: str = DEFAULT_TZ) -> Column:
     """Unix seconds as wall-clock text ``yyyy-MM-dd HH:mm:ss`` in ``tz``."""
     local = F.convert_timezone(F.lit("UTC"), F.lit(tz), epoch_to_ntz(epoch))
-    return F.date_format(local, "yyyy-MM-dd HH:mm:ss")
+    # A zone-less time as text; formatting it would pass through the session's zone.
+    return local.cast("timestamp_ntz").cast("string")

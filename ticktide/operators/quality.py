@@ -74,14 +74,16 @@ def share_above_price(ticks: DataFrame, threshold: int = 35000) -> DataFrame:
 def unmapped_item_report(ticks: DataFrame, bars: DataFrame, catalog: DataFrame) -> DataFrame:
     """Traded ids missing from the catalog, with tick and bar counts.
 
-    Each table is reduced to one row per id before the two are combined,
-    so the anti join and the outer join only see per-item summaries.
+    Mapped ids, nearly all rows, are dropped before anything is shuffled for
+    duplicates; each table is then reduced to one row per id.
     """
+    ticks, bars = (df.join(catalog.select("id"), "id", "left_anti").select(*df.columns)
+                   for df in (ticks, bars))
     t = (ticks.select(*TICK_COLUMNS).distinct().groupBy("id")
          .agg(F.count(F.lit(1)).alias("n_ticks"), F.max("time").alias("t_max")))
     b = (bars.distinct().groupBy("id")
          .agg(F.count(F.lit(1)).alias("n_bars"), F.max("time").alias("b_max")))
-    both = t.join(b, "id", "full").join(catalog.select("id"), "id", "left_anti")
+    both = t.join(b, "id", "full")
     return both.select(
         "id",
         F.coalesce("n_ticks", F.lit(0)).cast("bigint").alias("n_ticks"),

@@ -169,8 +169,8 @@ def recipe_profit(bars: DataFrame, lines: DataFrame, keep: float = TAX_KEEP,
                   allow_partial: bool = False) -> DataFrame:
     """Recipe profit for the newest hour, imputing last-known prices.
 
-    ``bars`` are the priced bars (distinct, liquid, catalogued); ``T`` is
-    their newest time. Each recipe item is priced at its bar at ``T``, or
+    ``bars`` are the priced bars (liquid, catalogued; repeated rows change
+    nothing); ``T`` is their newest time. Each recipe item is priced at its bar at ``T``, or
     else at its last-known bar (volumes included) restamped to ``T``, as in
     :func:`ticktide.operators.prices.impute_latest_prices`. Items never
     priced make their recipes drop out unless ``allow_partial``.

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticktide.operators.prices import priced_bars
+from ticktide.operators.prices import filter_liquid, mapped, priced_bars
 from ticktide.operators.recipes import recipe_lines
 from ticktide.sources.dimensions import load_item_catalog, load_shop_listing, resolve_shop_items
 from ticktide.sources.snapshots import BAR_COLUMNS, TICK_COLUMNS
@@ -72,6 +72,11 @@ class MarketTables:
         """Distinct liquid bars of catalogued items."""
         return priced_bars(self.bars, self.catalog)
 
+    @property
+    def liquid_bars(self) -> DataFrame:
+        """As ``priced_bars``, but with repeated rows, for uses that they don't change."""
+        return mapped(filter_liquid(self.bars), self.catalog)
+
     @property
     def recipe_lines(self) -> DataFrame:
         return recipe_lines(self.sheets, self.catalog)

@@ -63,10 +63,10 @@ def _row_counts(store: TableStore, job: str, before: DataFrame, after: DataFrame
     return counts
 
 
-def quarantine(store: TableStore, landed: DataFrame, name: str) -> None:
+def quarantine(store: TableStore, landed: DataFrame, name: str, hourly: bool = False) -> None:
     """Record landed files that cannot be parsed, once per path."""
     store.create(name, schemas.SNAPSHOT_FILES)
-    merge_insert_new(store, name, snapshots.unreadable(landed), ["path"], return_inserted=False)
+    merge_insert_new(store, name, snapshots.unreadable(landed, hourly), ["path"], return_inserted=False)
 
 
 # ---- dimensions -------------------------------------------------------------
@@ -379,7 +379,7 @@ def run_hourly_ingest(store: TableStore, landed: DataFrame, catalog: DataFrame,
                          ("bars_last_enriched", schemas.BARS_ENRICHED),
                          ("recipe_profit", schemas.RECIPE_PROFIT)):
         store.create(name, schema)
-    quarantine(store, landed, "hour_snapshots_quarantine")
+    quarantine(store, landed, "hour_snapshots_quarantine", hourly=True)
     parsed = snapshots.parse_hourly_bars(landed).dropDuplicates()
     bronze_hours = store.read(hour_manifest(store, "bars"))
     insert_hours(store, "bars", parsed, pending_hours(parsed, bronze_hours))
@@ -460,7 +460,7 @@ def recipe_profit_gold(spark: SparkSession, folder: str) -> DataFrame:
     m = MarketTables(spark, folder)
     store = new_store(spark, "gold")
     store.create("recipe_profit", schemas.RECIPE_PROFIT)
-    merge_insert_new(store, "recipe_profit", recipes.recipe_profit(m.priced_bars, m.recipe_lines),
+    merge_insert_new(store, "recipe_profit", recipes.recipe_profit(m.liquid_bars, m.recipe_lines),
                      PROFIT_KEY, return_inserted=False)
     return store.read("recipe_profit")
 

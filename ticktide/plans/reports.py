@@ -96,7 +96,8 @@ def enrich_hourly(spark: SparkSession, folder: str) -> DataFrame:
 def latest_per_item(spark: SparkSession, folder: str) -> DataFrame:
     """Each item's newest enriched bar, all ties kept."""
     m = MarketTables(spark, folder)
-    return prices.latest_per_item(prices.enriched_bars(m.bars, m.catalog))
+    return prices.latest_per_item(
+        prices.enriched_bars(m.bars, m.catalog, distinct=False)).dropDuplicates()
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,7 +241,7 @@ def recipe_input_cost(spark: SparkSession, folder: str) -> DataFrame:
 def recipe_profit(spark: SparkSession, folder: str) -> DataFrame:
     """Worst- and best-case recipe profit for the newest hour."""
     m = MarketTables(spark, folder)
-    return recipes.recipe_profit(m.priced_bars, m.recipe_lines)
+    return recipes.recipe_profit(m.liquid_bars, m.recipe_lines)
 
 
 def fill_price_gaps_latest(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,11 +16,15 @@ from ticktide import schemas
 from ticktide.operators import prices
 from ticktide.plans.inputs import MarketTables
 from ticktide.plans.jobs import new_store
-from ticktide.session import checkpoint_root, fresh_work_dir
+from ticktide.session import FileSystem, checkpoint_root, fresh_work_dir
 from ticktide.streaming import jobs as streams
 
 
 def _snapshot_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A table's landed files, whether it is one Parquet file or a folder of them."""
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    if FileSystem(spark, path).is_folder(path):
+        return streams.landed_table_stream(spark, path)
     return streams.landed_table_stream(spark, folder, f"{table}.parquet")
 
 
@@ -39,19 +43,19 @@ def stream_ingest_ticks(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_dedupe_ticks(spark: SparkSession, folder: str, lateness: int = 900) -> DataFrame:
     """Fresh ticks of landed polls, deduplicated by item, time and side."""
-    work = _work(spark, "stream-dedupe-ticks")
-    streams.run_tick_dedupe_stream(_snapshot_stream(spark, folder, "tick_snapshots"),
-                                   f"{work}/ticks", f"{work}/_checkpoint", lateness)
-    return spark.read.schema(schemas.TICKS_RAW).parquet(f"{work}/ticks")
+    store = new_store(spark, "stream-dedupe-ticks")
+    streams.run_tick_dedupe_stream(_snapshot_stream(spark, folder, "tick_snapshots"), store,
+                                   f"{store.root}/_checkpoint", lateness)
+    return store.read("ticks")
 
 
 def tick_stream_job(spark: SparkSession, folder: str, lateness: int = 900) -> DataFrame:
     """Landed polls streamed into deduplicated, enriched fresh ticks."""
-    work = _work(spark, "tick-stream")
+    store = new_store(spark, "tick-stream")
     catalog = MarketTables(spark, folder).catalog
-    streams.run_tick_stream(_snapshot_stream(spark, folder, "tick_snapshots"), catalog,
-                            f"{work}/ticks_enriched", f"{work}/_checkpoint", lateness)
-    return spark.read.schema(schemas.TICKS_ENRICHED).parquet(f"{work}/ticks_enriched")
+    streams.run_tick_stream(_snapshot_stream(spark, folder, "tick_snapshots"), catalog, store,
+                            f"{store.root}/_checkpoint", lateness)
+    return store.read("ticks_enriched")
 
 
 def stream_enrich_ticks(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +85,8 @@ def last_price_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     store = new_store(spark, "last-price-stream")
     store.create("bars_last_enriched", schemas.BARS_ENRICHED)
     catalog = m.catalog
-    store.replace(prices.latest_per_item(prices.enriched_bars(m.bars, catalog)),
+    store.replace(prices.latest_per_item(
+        prices.enriched_bars(m.bars, catalog, distinct=False)).dropDuplicates(),
                   "bars_last_enriched")
     streams.run_last_price_stream(_snapshot_stream(spark, folder, "hour_snapshots"), catalog,
                                   store, f"{store.root}/_checkpoint")

@@ -60,6 +60,16 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._path(path)))
 
+    def is_folder(self, path: str) -> bool:
+        p = self._path(path)
+        return bool(self._fs.exists(p) and self._fs.getFileStatus(p).isDirectory())
+
+    def names(self, path: str) -> list[str]:
+        """Names of what a folder holds; none if it does not exist."""
+        if not self.is_folder(path):
+            return []
+        return [s.getPath().getName() for s in self._fs.listStatus(self._path(path))]
+
     def mkdirs(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
@@ -67,17 +77,18 @@ class FileSystem:
         return bool(self._fs.rename(self._path(src), self._path(dst)))
 
     def write_text(self, path: str, text: str) -> None:
-        """Write a small text file atomically: temp file, then rename."""
+        """Write a new small text file: whole under another name, then renamed.
+
+        An existing file is never replaced.
+        """
         tmp = f"{path}.{uuid.uuid4().hex[:8]}.tmp"
         out = self._fs.create(self._path(tmp), True)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
-        target = self._path(path)
-        if self._fs.exists(target):
-            self._fs.delete(target, False)
-        self._fs.rename(self._path(tmp), target)
+        if not self.rename(tmp, path):
+            raise FileExistsError(path)
 
     def read_text(self, path: str) -> str | None:
         p = self._path(path)

@@ -9,10 +9,12 @@ A snapshot is one JSON document per poll, keyed by item id::
 
 Snapshots arrive as rows of ``(path, body)``: either a table of landed files
 or a directory read with :func:`read_landed_files`. Bodies are parsed on the
-executors with one fixed schema, ``data`` as a map of maps, so the plan does
-not grow with the number of items and no inference pass is needed. A map of
-maps also keeps the difference between an absent key and an explicit JSON
-null, which the hourly parser needs.
+executors with one fixed schema, ``data`` as a map of entries, so the plan does
+not grow with the number of items and no inference pass is needed. Each entry is
+then parsed as a map of its own, and each field converted on its own: a value that
+isn't a whole number becomes null without touching the rest of its file. A map also
+keeps the difference between an absent key and an explicit JSON null, which the
+hourly parser needs.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ticktide.functions import file_epoch
 
-SNAPSHOT_SCHEMA = "struct<data: map<string, map<string, bigint>>, timestamp: bigint>"
+SNAPSHOT_SCHEMA = "array<struct<data: map<string, string>, timestamp: string>>"
 
 TICK_COLUMNS = ["id", "price", "time", "highorlow"]
 BAR_COLUMNS = ["id", "avg1HourHigh", "avg1HourHighVolume", "avg1HourLow",
@@ -47,10 +49,12 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
 def with_parsed(raw: DataFrame) -> DataFrame:
     """Add ``snap``: the body parsed with the fixed snapshot schema.
 
-    Unreadable bodies, and bodies whose ``data`` is not an object of
-    objects, give a null ``snap.data``.
+    Bodies that are not one JSON object, and bodies whose ``data`` is not an
+    object, give a null ``snap.data``.
     """
-    return raw.withColumn("snap", F.from_json("body", SNAPSHOT_SCHEMA))
+    # As the only element of an array, a second object in the body is an error.
+    snap = F.get(F.from_json(F.concat(F.lit("["), "body", F.lit("]")), SNAPSHOT_SCHEMA), F.lit(0))
+    return raw.withColumn("snap", snap)
 
 
 def readable_with_data(raw: DataFrame) -> DataFrame:
@@ -58,26 +62,38 @@ def readable_with_data(raw: DataFrame) -> DataFrame:
     return with_parsed(raw).where(F.col("snap.data").isNotNull())
 
 
-def unreadable(raw: DataFrame) -> DataFrame:
-    """Rows that cannot be parsed or carry no ``data``: the quarantine."""
-    return (with_parsed(raw).where(F.col("snap.data").isNull())
+def _hour() -> Column:
+    return F.col("snap.timestamp").try_cast("bigint")
+
+
+def unreadable(raw: DataFrame, hourly: bool = False) -> DataFrame:
+    """Rows that cannot be parsed or carry no ``data``: the quarantine.
+
+    With ``hourly`` a file without a whole-number ``timestamp`` belongs there too.
+    """
+    bad = F.col("snap.data").isNull()
+    return (with_parsed(raw).where(bad | _hour().isNull() if hourly else bad)
             .select("path", "body"))
 
 
 def _entries(raw: DataFrame, *extra: str) -> DataFrame:
-    """One row per ``(file, data entry)``: path, key and the entry's map."""
-    parsed = readable_with_data(raw)
-    return parsed.select("path", *extra,
-                         F.explode("snap.data").alias("key", "entry"))
+    """One row per ``(file, data entry)``: path, key and the entry's map.
+
+    Entries that are not objects give no row.
+    """
+    entries = readable_with_data(raw).select("path", *extra,
+                                             F.explode("snap.data").alias("key", "text"))
+    return (entries.withColumn("entry", F.from_json("text", "map<string, string>"))
+            .where(F.col("entry").isNotNull()).drop("text"))
 
 
 def _field(entry: Column, name: str) -> Column:
-    return entry[name]
+    return entry[name].try_cast("bigint")
 
 
 def _zero_if_absent(entry: Column, name: str) -> Column:
     """Absent key gives 0, explicit JSON null stays null."""
-    return F.when(F.map_contains_key(entry, name), entry[name]).otherwise(F.lit(0))
+    return F.when(F.map_contains_key(entry, name), _field(entry, name)).otherwise(F.lit(0))
 
 
 def explode_tick_snapshots(raw: DataFrame) -> DataFrame:
@@ -85,7 +101,7 @@ def explode_tick_snapshots(raw: DataFrame) -> DataFrame:
     e = F.col("entry")
     return _entries(raw).select(
         "path",
-        F.col("key").cast("int").alias("id"),
+        F.col("key").try_cast("int").alias("id"),
         _field(e, "high").alias("high"),
         _field(e, "highTime").alias("highTime"),
         _field(e, "low").alias("low"),
@@ -109,19 +125,19 @@ def tick_rows(raw: DataFrame, *extra: str) -> DataFrame:
     A single generator produces both sides, so the source is scanned once.
     """
     e = F.col("entry")
-    sides = _sides(e["high"], e["highTime"], e["low"], e["lowTime"])
+    sides = _sides(*[_field(e, name) for name in ("high", "highTime", "low", "lowTime")])
     return (_entries(raw, *extra)
-            .select("path", *extra, F.col("key").cast("int").alias("id"),
+            .select("path", *extra, F.col("key").try_cast("int").alias("id"),
                     F.inline(sides)))
 
 
 def parse_tick_snapshots(raw: DataFrame, keep_path: bool = False) -> DataFrame:
     """Tick rows ``id, price, time, highorlow``; a side without both a price
-    and a time gives no row, so a one-sided entry gives one tick."""
-    rows = tick_rows(raw).where(F.col("price").isNotNull() & F.col("time").isNotNull())
+    and a time gives no row, so a one-sided entry gives one tick. Entries whose
+    key is no item id and prices that do not fit the table's type give none."""
     cols = (["path"] if keep_path else []) + [
-        "id", F.col("price").cast("int").alias("price"), "time", "highorlow"]
-    return rows.select(*cols)
+        "id", F.col("price").try_cast("int").alias("price"), "time", "highorlow"]
+    return tick_rows(raw).select(*cols).dropna(subset=["id", "price", "time"])
 
 
 def parse_ticks_zero_default(raw: DataFrame) -> DataFrame:
@@ -131,8 +147,8 @@ def parse_ticks_zero_default(raw: DataFrame) -> DataFrame:
     sides = _sides(_zero_if_absent(e, "high"), _zero_if_absent(e, "highTime"),
                    _zero_if_absent(e, "low"), _zero_if_absent(e, "lowTime"))
     return (_entries(raw)
-            .select(F.col("key").cast("int").alias("id"), F.inline(sides))
-            .select("id", F.col("price").cast("int").alias("price"), "time",
+            .select(F.col("key").try_cast("int").alias("id"), F.inline(sides))
+            .select("id", F.col("price").try_cast("int").alias("price"), "time",
                     "highorlow"))
 
 
@@ -143,31 +159,29 @@ def parse_hourly_bars(raw: DataFrame, keep_path: bool = False,
     An absent measure gives 0 and an explicit JSON null stays null. With
     ``wide=True`` ids and measures stay 64-bit so a contract check can see
     values that do not fit the table's 32-bit columns; otherwise such values
-    become null.
+    become null. Files without an hour give no rows.
     """
     e = F.col("entry")
     kind = "bigint" if wide else "int"
     cols = (["path"] if keep_path else []) + [F.col("key").try_cast(kind).alias("id")]
     for field, column in BAR_FIELDS.items():
         cols.append(_zero_if_absent(e, field).try_cast(kind).alias(column))
-    cols.append(F.col("snap.timestamp").alias("time"))
-    return _entries(raw, "snap").select(*cols)
+    cols.append(F.col("time"))
+    timed = with_parsed(raw).where(_hour().isNotNull()).select("path", "body", _hour().alias("time"))
+    return _entries(timed, "time").select(*cols)
 
 
 def validate_snapshots(raw: DataFrame) -> DataFrame:
     """Per landed file: name epoch, readable JSON object, ``data`` present,
     number of items."""
-    obj = F.from_json("body", "map<string, string>")
-    data_text = obj["data"]
-    data = F.from_json(data_text, "map<string, string>")
-    readable = obj.isNotNull()
-    has_data = readable & F.map_contains_key(obj, "data") & data.isNotNull()
-    return raw.select(
+    whole = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<map<string, string>>")
+    has_data = F.col("snap.data").isNotNull()
+    return with_parsed(raw).select(
         "path",
         file_epoch("path").alias("epoch"),
-        readable.alias("readable"),
-        F.coalesce(has_data, F.lit(False)).alias("has_data"),
-        F.when(has_data, F.size(data)).cast("int").alias("n_items"),
+        F.get(whole, F.lit(0)).isNotNull().alias("readable"),
+        has_data.alias("has_data"),
+        F.when(has_data, F.size("snap.data")).cast("int").alias("n_items"),
     )
 
 

@@ -2,10 +2,11 @@
 
 Plain Parquet cannot overwrite a table that the same plan reads, and has no
 ``MERGE``. A table here is a folder of numbered versions plus a small
-``_current`` pointer file (JSON: version, schema, and any read-only seed
-locations). Appends add files to the current version; a replace writes a
-complete new version first and only then moves the pointer, so a failed or
-interrupted job leaves the previous version readable. Seed locations let a
+numbered pointer files (JSON: version, schema, and any read-only seed
+locations), of which the newest counts. Appends add files to the current
+version; a replace writes a complete new version first and only then adds a
+pointer to it. Pointers are never replaced or removed, so a job stopped at any
+step leaves either the old or the new version readable. Seed locations let a
 table start from existing Parquet data without copying it.
 
 Merges are DataFrame functions that compute the rows to add (anti/semi
@@ -44,16 +45,22 @@ class TableStore:
     def _dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _pointer(self, name: str) -> str:
-        return f"{self._dir(name)}/_current"
+    def _pointer(self, name: str, number: int) -> str:
+        return f"{self._dir(name)}/_pointers/{number:09d}.json"
+
+    def _pointer_numbers(self, name: str) -> list[int]:
+        """Numbers of all complete pointers; unfinished ones have another name."""
+        return sorted(int(n[:-5]) for n in self.fs.names(f"{self._dir(name)}/_pointers")
+                      if n.endswith(".json") and n[:-5].isdigit())
 
     def _version_dir(self, name: str, version: int) -> str:
         return f"{self._dir(name)}/v{version:06d}"
 
     def state(self, name: str) -> TableState | None:
-        text = self.fs.read_text(self._pointer(name))
-        if text is None:
+        numbers = self._pointer_numbers(name)
+        if not numbers:
             return None
+        text = self.fs.read_text(self._pointer(name, numbers[-1]))
         raw = json.loads(text)
         return TableState(raw["version"], StructType.fromJson(raw["schema"]),
                           list(raw.get("seeds", [])))
@@ -61,7 +68,13 @@ class TableStore:
     def _commit(self, name: str, state: TableState) -> None:
         payload = {"version": state.version, "schema": state.schema.jsonValue(),
                    "seeds": state.seeds}
-        self.fs.write_text(self._pointer(name), json.dumps(payload))
+        number = max(self._pointer_numbers(name), default=0) + 1
+        self.fs.write_text(self._pointer(name, number), json.dumps(payload))
+
+    def _unused_version(self, name: str) -> int:
+        st = self.state(name)
+        written = [int(n[1:]) for n in self.fs.names(self._dir(name)) if n[1:].isdigit()]
+        return max([0 if st is None else st.version, *written]) + 1
 
     def exists(self, name: str) -> bool:
         return self.state(name) is not None
@@ -91,9 +104,12 @@ class TableStore:
 
     # ---- writes -------------------------------------------------------
     def create(self, name: str, schema: StructType, seeds: list[str] | None = None) -> None:
-        """Create the table if absent, optionally starting from seed data."""
+        """Create the table if absent, optionally starting from seed data.
+
+        Data that a stopped job left without a pointer never becomes the new table's.
+        """
         if not self.exists(name):
-            self._commit(name, TableState(1, schema, list(seeds or [])))
+            self._commit(name, TableState(self._unused_version(name), schema, list(seeds or [])))
 
     def append(self, df: DataFrame, name: str) -> None:
         """Blind append; duplicates are allowed."""
@@ -110,10 +126,10 @@ class TableStore:
         The new version is complete on storage before the pointer moves.
         """
         st = self.state(name)
-        version = 1 if st is None else st.version + 1
+        version = self._unused_version(name)
         schema = df.schema if st is None else st.schema
         df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        df.write.mode("overwrite").parquet(self._version_dir(name, version))
+        df.write.parquet(self._version_dir(name, version))
         self._commit(name, TableState(version, schema, []))
 
 

@@ -17,6 +17,8 @@ same builders run with a processing-time trigger.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,9 +30,6 @@ from ticktide.sources import snapshots
 from ticktide.sources.tables import TableStore, merge_insert_batch, merge_insert_new, value_range
 
 TICK_KEY = ["id", "time", "highorlow"]
-# Extra event-time slack beyond the poll lateness rule, for polls that land
-# out of order; it bounds how long deduplication state is kept.
-WATERMARK_SLACK_SECONDS = 3600
 
 
 def landed_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
@@ -79,22 +78,18 @@ def ingest_ticks(stream: DataFrame) -> DataFrame:
     return snapshots.parse_tick_snapshots(stream)
 
 
-def dedupe_ticks(stream: DataFrame, lateness: int = 900,
-                 slack: int = WATERMARK_SLACK_SECONDS) -> DataFrame:
+def fresh_ticks(polls: DataFrame, lateness: int = 900) -> DataFrame:
     """Ticks of polls named with an epoch, at most ``lateness`` seconds older
     than their poll, one per ``(id, time, highorlow)``.
 
-    The lateness rule is applied against the poll's own epoch, not the wall
-    clock. Deduplication state is bounded by an event-time watermark of
-    ``lateness + slack`` seconds.
+    Lateness is measured against the poll's own epoch, so a poll may land at any
+    time. Of several prices for one key the lowest is kept.
     """
-    ticks = snapshots.parse_tick_snapshots(stream, keep_path=True)
+    ticks = snapshots.parse_tick_snapshots(polls, keep_path=True)
     epoch = snapshots.file_epoch("path")
     fresh = ticks.where(epoch.isNotNull() & (F.col("time") > epoch - lateness))
-    timed = fresh.withColumn("event_time", F.timestamp_seconds("time"))
-    deduped = (timed.withWatermark("event_time", f"{lateness + slack} seconds")
-               .dropDuplicates(TICK_KEY + ["event_time"]))
-    return deduped.select("id", "price", "time", "highorlow")
+    return (fresh.groupBy(*TICK_KEY).agg(F.min("price").alias("price"))
+            .select("id", "price", "time", "highorlow"))
 
 
 def run_tick_ingest_stream(stream: DataFrame, raw_path: str, checkpoint: str) -> StreamingQuery:
@@ -103,23 +98,48 @@ def run_tick_ingest_stream(stream: DataFrame, raw_path: str, checkpoint: str) ->
                 .option("path", raw_path), checkpoint)
 
 
-def run_tick_dedupe_stream(stream: DataFrame, out_path: str, checkpoint: str,
-                           lateness: int = 900) -> StreamingQuery:
-    """Append deduplicated fresh ticks to ``out_path``."""
-    return _run(dedupe_ticks(stream, lateness).writeStream.format("parquet")
-                .outputMode("append").option("path", out_path), checkpoint)
+def _merge_ticks(stream: DataFrame, store: TableStore, checkpoint: str, table: str,
+                 keys: list[str], ticks_of: Callable[[DataFrame], DataFrame],
+                 finish: Callable[[DataFrame], DataFrame] = lambda ticks: ticks) -> StreamingQuery:
+    """Merge each batch's ticks insert-only into ``table``.
+
+    The table itself is the memory of what was seen, read only over the batch's range
+    of trade times. So no streaming state is kept, a late poll or a trade time in the
+    future loses nothing, and a replayed batch adds nothing.
+    """
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        ticks = ticks_of(batch).persist()
+        try:
+            span = value_range(ticks, "time")
+            if span is not None:
+                merge_insert_new(store, table, finish(ticks), keys, return_inserted=False,
+                                 within=span)
+        finally:
+            ticks.unpersist()
+
+    return _run(stream.writeStream.foreachBatch(merge), checkpoint)
+
+
+def run_tick_dedupe_stream(stream: DataFrame, store: TableStore, checkpoint: str,
+                           lateness: int = 900, table: str = "ticks") -> StreamingQuery:
+    """Add fresh ticks whose key ``table`` does not hold yet."""
+    store.create(table, schemas.TICKS_RAW)
+    return _merge_ticks(stream, store, checkpoint, table, TICK_KEY,
+                        lambda polls: fresh_ticks(polls, lateness))
 
 
-def run_tick_stream(stream: DataFrame, catalog: DataFrame, out_path: str, checkpoint: str,
-                    lateness: int = 900) -> StreamingQuery:
+def run_tick_stream(stream: DataFrame, catalog: DataFrame, store: TableStore, checkpoint: str,
+                    lateness: int = 900, table: str = "ticks_enriched") -> StreamingQuery:
     """Landed polls -> fresh, deduplicated ticks -> catalog attributes -> table.
 
     The catalog is a static table joined to each micro-batch (left, so
     unmapped items keep null attributes).
     """
-    enriched = prices.enrich_ticks(dedupe_ticks(stream, lateness), catalog)
-    return _run(enriched.writeStream.format("parquet").outputMode("append")
-                .option("path", out_path), checkpoint)
+    store.create(table, schemas.TICKS_ENRICHED)
+    return _merge_ticks(stream, store, checkpoint, table, TICK_KEY,
+                        lambda polls: fresh_ticks(polls, lateness),
+                        lambda ticks: prices.enrich_ticks(ticks, catalog))
 
 
 def run_tick_enrich_stream(stream: DataFrame, catalog: DataFrame, store: TableStore,
@@ -131,19 +151,9 @@ def run_tick_enrich_stream(stream: DataFrame, catalog: DataFrame, store: TableSt
     and no unbounded streaming state is kept.
     """
     store.create(table, schemas.TICKS_ENRICHED)
-    keys = ["id", "price", "time", "highorlow"]
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        ticks = snapshots.parse_tick_snapshots(batch).dropDuplicates().persist()
-        try:
-            span = value_range(ticks, "time")
-            if span is not None:
-                merge_insert_new(store, table, prices.enrich_ticks(ticks, catalog), keys,
-                                 return_inserted=False, within=span)
-        finally:
-            ticks.unpersist()
-
-    return _run(stream.writeStream.foreachBatch(merge), checkpoint)
+    return _merge_ticks(stream, store, checkpoint, table, ["id", "price", "time", "highorlow"],
+                        lambda polls: snapshots.parse_tick_snapshots(polls).dropDuplicates(),
+                        lambda ticks: prices.enrich_ticks(ticks, catalog))
 
 
 # ---- hourly bars ------------------------------------------------------------------
@@ -159,7 +169,7 @@ def run_hourly_bronze_stream(stream: DataFrame, store: TableStore, checkpoint: s
     store.create(table, schemas.BARS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        quarantine(store, batch, "hour_snapshots_quarantine")
+        quarantine(store, batch, "hour_snapshots_quarantine", hourly=True)
         bars = snapshots.parse_hourly_bars(batch, keep_path=True)
         first = bars.groupBy("time").agg(F.min("path").alias("path"))
         chosen = (bars.join(first, ["time", "path"], "left_semi")
