@@ -1,11 +1,11 @@
 """Fingerprints of document versions by invertible Bloom lookup sketches, in SQL functions.
 
 A text is cut into short paragraphs wherever its own signs say so, so an edit only changes
-the paragraphs it touches. Their digests go into cells that hold a count, the digests
-XORed and their checks XORed. The sketches of two versions are subtracted cell by cell:
-shared paragraphs vanish. Cells with one paragraph left give it away; taking it out of its
-other cells frees more of them, until the digests of all differing paragraphs are known.
-Where this gets stuck, a larger sketch is tried.
+the paragraphs it touches. Their digests are XORed into the cells of a sketch. The
+sketches of two versions are subtracted cell by cell, again by XOR: shared paragraphs
+vanish. A digest checks itself, so a cell with a single one left gives it away; taking it
+out of its other cells frees more of them, until the digests of all differing paragraphs
+are known. Where this gets stuck, a larger sketch is tried.
 
 A text's sketch consists of small ones, each for a few paragraphs by digest, so the work
 grows with the length of the text and not with its square.
@@ -23,13 +23,22 @@ from pyspark.sql import functions as F
 TRIES = ((12, 8), (27, 9), (57, 10), (57, 3))
 _PER_SKETCH = 3
 _BREAK = r"[.!?|\n]+ *"
-_ITEM = "struct<sign:int,digest:bigint>"
+_CHECK = (1 << 24) - 1
+
+
+def _check(high: Column) -> Column:
+    """The bits that end a digest, from those before them."""
+    return F.xxhash64(high).bitwiseAND(F.lit(_CHECK))
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Distinct 64-bit digests of a text's paragraphs; none for an empty text."""
+    """Distinct digests of a text's paragraphs; none for an empty text.
+
+    A digest has 40 bits of the paragraph's hash and 24 bits that check these.
+    """
     parts = F.filter(F.split(text, _BREAK), lambda p: p != "")
-    return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
+    return F.array_distinct(F.transform(F.transform(parts, lambda p: F.xxhash64(p)), lambda h: (
+        h.bitwiseAND(F.lit(~_CHECK)).bitwiseOR(_check(F.shiftrightunsigned(h, 24))))))
 
 
 def fingerprint(digests: Column) -> Column:
@@ -57,41 +66,45 @@ def _cells_of(digest: Column, size: int, shift: int) -> Column:
         F.call_function("shiftleft", one, places[2]))
 
 
-def _changed(cell: Column, item: Column) -> Column:
-    return F.struct((cell["n"] + item["sign"]).alias("n"),
-                    cell["digest"].bitwiseXOR(item["digest"]).alias("digest"),
-                    cell["check"].bitwiseXOR(item["check"]).alias("check"))
+def _is_digest(cell: Column) -> Column:
+    """Whether one digest is all that a cell holds."""
+    return (cell != 0) & (cell.bitwiseAND(F.lit(_CHECK)) == _check(F.shiftrightunsigned(cell, 24)))
 
 
-def peeled(items: Column, size: int, shift: int) -> Column:
-    """How many of the signed digests differ between the versions; null if that gets stuck."""
-    empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("digest"),
-                     F.lit(0).cast("long").alias("check"))
+def _held_by(places: Column, i: Column | int) -> Column:
+    return F.getbit(places, F.lit(i) if isinstance(i, int) else i) == 1
 
-    def full(sign: Column, digest: Column) -> Column:
-        return F.struct(sign.alias("sign"), digest.alias("digest"), F.xxhash64(digest).alias("check"),
-                        _cells_of(digest, size, shift).alias("cells"))
 
+def peeled(cells: Column, most: Column, size: int, shift: int) -> Column:
+    """How many digests, ``most`` at most, the cells hold; null if peeling gets stuck."""
     def step(s: Column, _: Column) -> Column:
-        pure = F.get(F.filter(s["cells"], lambda c: (F.abs(c["n"]) == 1)
-                              & (c["check"] == F.xxhash64(c["digest"]))), F.lit(0))
+        pure = F.get(F.filter(s["cells"], _is_digest), F.lit(0))
 
         def without(p: Column) -> Column:
-            rest = F.transform(s["cells"], lambda c, i: F.when(
-                F.getbit(p["cells"], i) == 1, _changed(c, p)).otherwise(c))
+            rest = _let(_cells_of(p, size, shift), lambda places: F.transform(
+                s["cells"], lambda c, i: F.when(_held_by(places, i), c.bitwiseXOR(p)).otherwise(c)))
             return F.struct(rest.alias("cells"), (s["found"] + 1).alias("found"))
 
-        return _let(pure, lambda p: F.when(p.isNull(), s).otherwise(
-            _let(full(-p["n"], p["digest"]), without)))
+        return _let(pure, lambda p: F.when(p.isNull(), s).otherwise(without(p)))
+
+    def empty(cells: Column) -> Column:
+        return F.forall(cells, lambda c: c == 0)
+
+    start = F.struct(cells.alias("cells"), F.lit(0).alias("found"))
+    return F.when(empty(cells), 0).otherwise(F.aggregate(
+        F.sequence(F.lit(1), most), start, step, lambda s: F.when(empty(s["cells"]), s["found"])))
+
 
-    def peel(items: Column) -> Column:
-        cells = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.aggregate(
-            F.filter(items, lambda x: F.getbit(x["cells"], i) == 1), empty, _changed))
-        return F.aggregate(items, F.struct(cells.alias("cells"), F.lit(0).alias("found")), step,
-                           lambda s: F.when(F.forall(s["cells"], lambda c: (c["n"] == 0)
-                                                     & (c["digest"] == 0)), s["found"]))
+def peeled_again(digests: Column, size: int, shift: int) -> Column:
+    """The same from a new sketch of both versions' ``digests``."""
+    def cells(items: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.aggregate(
+            F.filter(items, lambda x: _held_by(x["places"], i)), F.lit(0).cast("long"),
+            lambda a, x: a.bitwiseXOR(x["digest"])))
 
-    return _let(F.transform(items, lambda x: full(x["sign"], x["digest"])), peel)
+    items = F.transform(digests, lambda d: F.struct(
+        d.alias("digest"), _cells_of(d, size, shift).alias("places")))
+    return _let(_let(items, cells), lambda c: peeled(c, F.size(digests), size, shift))
 
 
 def with_next_text(docs: DataFrame, rows_in_range: int = 2000) -> DataFrame:
@@ -141,22 +154,26 @@ def fingerprint_versions(docs: DataFrame) -> DataFrame:
                     *[F.size(c).alias(f"n_{c}") for c in ("text", "edited", "next")])
 
     # One row for the document itself, and one for each digest of either version.
-    def signed(column: str, other: str, sign: int) -> Column:
+    def dealt(column: str, other: str) -> Column:
         sketches = F.floor((F.size("text") + F.size(other)) / _PER_SKETCH) + 1
         return F.transform(column, lambda d: F.struct(
-            F.lit(other).alias("other"), F.pmod(d, sketches).alias("sketch"),
-            F.struct(F.lit(sign).alias("sign"), d.alias("digest")).cast(_ITEM).alias("item")))
+            F.lit(other).alias("other"), F.pmod(d, sketches).alias("sketch"), d.alias("digest")))
 
-    digests = F.concat(*[signed(c, other, sign) for other in ("edited", "next")
-                         for c, sign in (("text", 1), (other, -1))])
+    digests = F.concat(*[dealt(c, other) for other in ("edited", "next") for c in ("text", other)])
     rows = (texts.select("part", "row", head.alias("head"), digests.alias("digests"))
             .select("part", "row", "head", F.posexplode_outer("digests").alias("at", "x"))
             .select("part", "row", F.when(F.coalesce("at", F.lit(0)) == 0, F.col("head")).alias("head"),
-                    "x.*"))
+                    "x.*")
+            .withColumn("places", _cells_of(F.col("digest"), *TRIES[0])))
+    # XOR subtracts one version's cells from the other's.
+    cells = [F.coalesce(F.bit_xor(F.when(_held_by(F.col("places"), i), F.col("digest"))), F.lit(0))
+             for i in range(TRIES[0][0])]
     small = (rows.groupBy("part", "row", "other", "sketch")
-             .agg(F.first("head", ignorenulls=True).alias("head"), F.collect_list("item").alias("items"))
-             .withColumn("differ", F.coalesce(*[peeled(F.col("items"), *t) for t in TRIES],
-                                              F.size("items"))))
+             .agg(F.first("head", ignorenulls=True).alias("head"), F.array(*cells).alias("cells"),
+                  F.collect_list("digest").alias("digests"))
+             .withColumn("differ", F.coalesce(
+                 peeled(F.col("cells"), F.size("digests"), *TRIES[0]),
+                 *[peeled_again(F.col("digests"), *t) for t in TRIES[1:]], F.size("digests"))))
     both = small.groupBy("part", "row").agg(
         F.first("head", ignorenulls=True).alias("head"),
         *[F.coalesce(F.sum(F.when(F.col("other") == o, F.col("differ"))), F.lit(0)).alias(o)
