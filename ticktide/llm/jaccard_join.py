@@ -163,10 +163,12 @@ def similar_documents(docs: DataFrame, sampled: int = 8000, leader_turns: int =
         led = stored(led, "led")
         new = stored(_linked(led, texts), "similar-links")
         links = new if links is None else links.union(new)
-        # Labels only move to lower ones, so they can't swap; then once more along the way.
-        moves = (led.join(new, ["a", "b"])
-                 .groupBy(F.greatest("label", "label_b").alias("label"))
-                 .agg(F.min(F.least("label", "label_b")).alias("to")))
+        # All labels that link with one leader's take the lowest among them. Labels only
+        # move to lower ones, so they can't swap; then once more along the way.
+        met = led.join(new, ["a", "b"]).select("label", "label_b").distinct()
+        lowest = met.groupBy("label_b").agg(F.min(F.least("label", "label_b")).alias("to"))
+        moves = (met.join(lowest, "label_b").select("label", "to").union(lowest)
+                 .groupBy("label").agg(F.min("to").alias("to")))
         further = moves.toDF("to", "next")
         moves = moves.join(further, "to", "left").select("label", F.coalesce("next", "to").alias("to"))
         entries = (entries.join(moves, "label", "left")
