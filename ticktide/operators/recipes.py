@@ -271,9 +271,13 @@ def recipe_profit_history(bars: DataFrame, lines: DataFrame, mode: str = "previo
 
     One row per ``(time, id_output, skill)``. With ``mode="previous"`` no
     hour uses a later price, and the newest hour equals
-    :func:`recipe_profit`. ``since`` keeps hours ``>= since``.
+    :func:`recipe_profit`. ``since`` keeps hours ``>= since``; of the time
+    before, only each item's last bar is then needed.
     """
-    filled = fill_price_gaps(bars, recipe_item_universe(lines), mode)
+    if since is not None and mode == "previous":
+        last = latest_per_item(bars.where(F.col("time") < since))
+        bars = bars.where(F.col("time") >= since).unionByName(last)
+    filled =fill_price_gaps(bars, recipe_item_universe(lines), mode)
     if since is not None:
         filled = filled.where(F.col("time") >= since)
     return profit_from_prices(lines, filled, keep)

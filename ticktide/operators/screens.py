@@ -119,15 +119,15 @@ def watchlist_report(ticks: DataFrame, bars: DataFrame, catalog: DataFrame,
 
 
 def item_price_history(ticks: DataFrame, items: DataFrame, since: int,
-                       tz: str = DEFAULT_TZ) -> DataFrame:
-    """Chosen items' distinct ticks after ``since``, oldest first, with local
-    time. Ordered on the epoch, so a repeated daylight-saving hour sorts
-    correctly."""
+                       tz: str = DEFAULT_TZ, newest_first: bool = False) -> DataFrame:
+    """Chosen items' distinct ticks after ``since``, oldest (or newest) first,
+    with local time. Ordered on the epoch, so a repeated daylight-saving hour
+    sorts correctly."""
     chosen = (ticks.where(F.col("time") > since)
               .join(items.select("id").distinct(), "id", "left_semi")
               .select(*TICK_COLUMNS).distinct())
     return (chosen.withColumn("local_time", local_time("time", tz))
-            .orderBy("time", "highorlow", "price"))
+            .orderBy(F.desc("time") if newest_first else F.asc("time"), "highorlow", "price"))
 
 
 def flip_margin_screen(bars: DataFrame, catalog: DataFrame, keep: float = 0.98) -> DataFrame:

@@ -205,8 +205,7 @@ def run_tick_ingest(store: TableStore, polls: DataFrame, catalog: DataFrame, as_
     store.append(_tick_runs(store, sorted({(as_of, since), *(unfinished or [])}), True),
                  "tick_ingest_runs")
     if maintain:
-        run_tick_compaction(store)
-        run_tick_retention(store, as_of, ttl)
+        run_tick_compaction(store, after=as_of - ttl)
     return store.read("ticks_enriched")
 
 
@@ -229,9 +228,12 @@ def _unfinished_tick_runs(store: TableStore) -> list[tuple[int, int]] | None:
     return [(r["as_of"], r["since"]) for r in unfinished.collect()]
 
 
-def run_tick_compaction(store: TableStore) -> DataFrame:
+def run_tick_compaction(store: TableStore, after: int | None = None) -> DataFrame:
     """Rewrite ``ticks_raw`` without repeated rows; audit the counts.
 
+    With ``after``, the same rewrite also drops ticks traded at that time or
+    earlier, before they are shuffled.
+
     Rows are range-partitioned on trade time before the distinct (the one
     shuffle; repeats of a tick come from separate polls, so a map-side
     distinct would remove little), so each written file covers its own time
@@ -239,7 +241,8 @@ def run_tick_compaction(store: TableStore) -> DataFrame:
     their Parquet statistics.
     """
     before = store.read("ticks_raw")
-    store.replace(before.repartitionByRange("time").dropDuplicates(), "ticks_raw")
+    kept = before if after is None else before.where(F.col("time") > after)
+    store.replace(kept.repartitionByRange("time").dropDuplicates(), "ticks_raw")
     return _row_counts(store, "tick_raw_compaction", before, store.read("ticks_raw"))
 
 
