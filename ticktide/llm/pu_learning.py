@@ -32,7 +32,8 @@ def fit_nnpu(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps:
               for x in (positive, unlabelled))
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
-        zp, zu = xp @ weights, xu @ weights
+        now = weights.astype(np.float32)  # as the features, which are then not converted each step
+        zp, zu = xp @ now, xu @ now
         # Gradients of log(1 + exp(-z)) on positives and log(1 + exp(z)) on negatives.
         as_positive = prior * (xp.T @ (sigmoid(zp) - 1)) / len(xp)
         as_negative = (xu.T @ sigmoid(zu)) / len(xu) - prior * (xp.T @ sigmoid(zp)) / len(xp)
