@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ticktide.session import fresh_work_dir
@@ -65,3 +65,12 @@ def sample_rows(df: DataFrame, key: str, most: int) -> DataFrame:
     drawn = (df.select(key).filter(F.col(key).isNotNull()).distinct()
              .orderBy(F.xxhash64(key), key).limit(most))
     return df.join(F.broadcast(drawn), key, "left_semi")
+
+
+def local_rows(df: DataFrame, parts: int = 8) -> Iterator[Row]:
+    """The rows of a small table, a part at a time, in any order.
+
+    The table is dealt into ``parts`` first: each part is a job of its own, and a scan of
+    many files would otherwise start one for every split.
+    """
+    return df.repartition(parts).toLocalIterator(prefetchPartitions=True)

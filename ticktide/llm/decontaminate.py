@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticktide.llm.common import alnum_words, utf8
+from ticktide.llm.common import alnum_words, local_rows, utf8
 
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 HITS = "array<struct<first: long, last: long>>"
@@ -163,13 +163,12 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = 10
     ids (as text) of the benchmark items found, sorted. Null and empty texts have no
     words; items without words are never found; repeated items are found together.
     """
-    items = (benchmark.select(F.col("item_id").cast("string").alias("item_id"), utf8("text"))
-             .orderBy("item_id", "text"))
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), utf8("text"))
     blocks: list[tuple[list[str], ItemAutomaton]] = []
     names: list[str] = []
     texts: list[list[bytes]] = []
     size = 0
-    for item_id, text in items.toLocalIterator():
+    for item_id, text in local_rows(items):
         words = alnum_words(text)
         if texts and size + len(words) > max_words:
             blocks.append((names, ItemAutomaton(window).build(texts)))

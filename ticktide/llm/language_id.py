@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticktide.llm.common import sample_rows, stored, utf8
+from ticktide.llm.common import local_rows, sample_rows, stored, utf8
 from ticktide.llm.url_filter import url_parts
 
 _SLOTS = 1 << 16
@@ -56,7 +56,7 @@ def fit_languages(texts: DataFrame, most: int = 4000) -> LanguageModel:
     """A model from ``doc_id, text, lang`` rows; rows without a text or language don't count."""
     texts = texts.filter("text IS NOT NULL AND lang IS NOT NULL")
     counts: dict[str, np.ndarray] = {}
-    for lang, text in sample_rows(texts, "doc_id", most).select("lang", utf8("text")).toLocalIterator():
+    for lang, text in local_rows(sample_rows(texts, "doc_id", most).select("lang", utf8("text"))):
         found = np.bincount(_sequences(text), minlength=_SLOTS)
         counts[lang] = counts.get(lang, 0) + found
     names = sorted(counts)

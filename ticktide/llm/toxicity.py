@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticktide.llm.common import alnum_words, sample_rows, utf8
+from ticktide.llm.common import alnum_words, local_rows, sample_rows, utf8
 from ticktide.llm.pu_learning import fit_nnpu, sigmoid
 
 
@@ -29,7 +29,7 @@ class WordModel:
 
 
 def _word_sets(docs: DataFrame) -> list[set[bytes]]:
-    return [set(alnum_words(r[0])) for r in docs.select(utf8("text")).distinct().toLocalIterator()]
+    return [set(alnum_words(r[0])) for r in local_rows(docs.select(utf8("text")).distinct())]
 
 
 def fit_toxicity(docs: DataFrame, toxic_ids: DataFrame, prior: float, most_positive: int = 3000,
