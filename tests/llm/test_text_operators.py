@@ -12,7 +12,13 @@ from ticktide.llm.decontaminate import find_benchmark_words, remove_benchmark_te
 from ticktide.llm.fingerprints import fingerprint_versions
 from ticktide.llm.jaccard_join import similar_documents
 from ticktide.llm.language_id import fit_languages, identify_languages
-from ticktide.llm.license_scan import scan_licenses
+from ticktide.llm.license_scan import (
+    BASE_PHRASES,
+    detect,
+    phrase_places,
+    scan_licenses,
+    signature_rules,
+)
 from ticktide.llm.mixing import mix_sources
 from ticktide.llm.quality import fit_quality, score_quality
 from ticktide.llm.suffix_dedup import LENGTH, remove_repeats
@@ -165,6 +171,25 @@ def test_license_rules(spark):
                    3: (0, None, None, "", 0.0)}
 
 
+def test_licenses_in_long_texts_match_brute_force():
+    rng, rules = random.Random(4), signature_rules()
+    parts = ["licensed under the", "gnu general public license", "gpl", "version 3", "apache license",
+             "2 0", "cc by", "cc by sa", "4 0", "mit license", "lesser", "word"]
+    words = " ".join(rng.choices(parts, k=3000)).encode().split()
+    text = b" " + b" ".join(words) + b" "
+    found = sorted(((m.start(), m.end(), r) for r in rules for m in r.pattern.finditer(text)),
+                   key=lambda d: (-d[2].priority, d[0] - d[1], d[0]))
+    kept = []
+    for one in found:
+        if not any(a <= one[0] and one[1] <= b for a, b, _ in kept):
+            kept.append(one)
+    assert detect(words, rules) == kept
+
+    places = [(i, label) for phrase, label in BASE_PHRASES.items() for i in range(len(words))
+              if words[i:i + len(phrase.split())] == phrase.encode().split()]
+    assert phrase_places(words, BASE_PHRASES) == places
+
+
 def test_languages_of_pages(spark):
     texts = [(i, prose(i, 80) if i % 2 else prose(i, 80).translate(str.maketrans("abcdefgh", "stuvwxyz")),
               "aa" if i % 2 else "bb") for i in range(20)]

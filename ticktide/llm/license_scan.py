@@ -9,6 +9,7 @@ License version 3" doesn't report a plain GPL as well.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -112,9 +113,16 @@ def detect(words: list[bytes], rules: Sequence[Rule]) -> list[tuple[int, int, Ru
     found = [(m.start(), m.end(), r) for r in due for m in r.pattern.finditer(text)]
     found.sort(key=lambda d: (-d[2].priority, d[0] - d[1], d[0]))
     kept: list[tuple[int, int, Rule]] = []
+    # Bounds of the kept detections that lie within no other; both lists rise.
+    starts: list[int] = []
+    ends: list[int] = []
     for first, last, rule in found:
-        if not any(a <= first and last <= b for a, b, _ in kept):
-            kept.append((first, last, rule))
+        before = bisect_right(starts, first)
+        if before and ends[before - 1] >= last:
+            continue
+        kept.append((first, last, rule))
+        within = slice(bisect_left(starts, first), bisect_right(ends, last))
+        starts[within], ends[within] = [first], [last]
     return kept
 
 
@@ -126,8 +134,11 @@ def phrase_places(words: list[bytes], phrases: dict[str, str]) -> list[tuple[int
         if have.issuperset(wanted.split()):
             text = text or b" " + b" ".join(words) + b" "
             at = text.find(b" " + wanted + b" ")
+            counted = place = 0
             while at >= 0:
-                out.append((text.count(b" ", 0, at), label))
+                place += text.count(b" ", counted, at)
+                counted = at
+                out.append((place, label))
                 at = text.find(b" " + wanted + b" ", at + 1)
     return out
 
