@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from ticktide.llm.decontaminate import find_benchmark_words, remove_benchmark_text
@@ -20,6 +21,7 @@ from ticktide.llm.license_scan import (
     signature_rules,
 )
 from ticktide.llm.mixing import mix_sources
+from ticktide.llm.pu_learning import fit_nnpu
 from ticktide.llm.quality import fit_quality, score_quality
 from ticktide.llm.suffix_dedup import LENGTH, remove_repeats
 from ticktide.llm.toxicity import fit_toxicity, score_toxicity
@@ -214,6 +216,12 @@ def test_classifiers_separate_held_out_texts(spark):
     assert all((r.score >= 0.5) == (r.doc_id % 4 != 0) for r in got)
 
 
+def test_fit_does_not_depend_on_row_order():
+    rng = np.random.default_rng(5)
+    good, mixed = rng.normal(0.5, 1, (500, 6)), rng.normal(0, 1, (900, 6))
+    assert fit_nnpu(good[::-1], mixed[::-1], 0.4) == pytest.approx(fit_nnpu(good, mixed, 0.4), abs=1e-10)
+
+
 def test_odd_and_empty_tables(spark):
     odd = odd_docs(spark)
     sourced = odd.selectExpr("doc_id", "text", "score", "cast(null as string) AS source")

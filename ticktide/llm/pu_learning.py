@@ -28,15 +28,15 @@ def fit_nnpu(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps:
     weights[-1] = np.log(prior / (1 - prior))
     if not len(positive) or not len(unlabelled):
         return weights
-    xp, xu = (np.hstack([x, np.ones((len(x), 1))]).astype(np.float32)
-              for x in (positive, unlabelled))
+    xp, xu = (np.hstack([x, np.ones((len(x), 1))], dtype=np.float64) for x in (positive, unlabelled))
+    ones = xp.sum(axis=0)
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
-        now = weights.astype(np.float32)  # as the features, which are then not converted each step
-        zp, zu = xp @ now, xu @ now
+        zp, zu = xp @ weights, xu @ weights
         # Gradients of log(1 + exp(-z)) on positives and log(1 + exp(z)) on negatives.
-        as_positive = prior * (xp.T @ (sigmoid(zp) - 1)) / len(xp)
-        as_negative = (xu.T @ sigmoid(zu)) / len(xu) - prior * (xp.T @ sigmoid(zp)) / len(xp)
+        likely = xp.T @ sigmoid(zp)
+        as_positive = prior * (likely - ones) / len(xp)
+        as_negative = (xu.T @ sigmoid(zu)) / len(xu) - prior * likely / len(xp)
         lu, lp = np.logaddexp(0, zu), prior * np.logaddexp(0, zp)
         negative_risk = lu.mean() - lp.mean()
         chance = np.sqrt(lu.var() / len(lu) + lp.var() / len(lp))
