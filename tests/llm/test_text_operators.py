@@ -137,6 +137,15 @@ def test_fingerprints_find_shared_paragraphs(spark):
     assert got[0].fingerprint == got[9].fingerprint != got[1].fingerprint
 
 
+def test_fingerprints_see_kept_half_without_sentence_marks(spark):
+    rng = random.Random(8)
+    texts = [prose(70, 60), "".join(chr(rng.randrange(0x4E00, 0x9FA0)) for _ in range(300)), prose(71, 25),
+             "".join(chr(rng.randrange(0x0E01, 0x0E2F)) for _ in range(300)), "again " * 60, prose(72, 400)]
+    got = fingerprint_versions(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()
+    assert len(got) == len(texts) and all(r.near_edited > 0.1 for r in got)
+    assert all(r.near_next == 0 for r in got)
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "x " * (i % 40 + 1), "abc"[i % 3]) for i in range(1200)] + [(2000, None, None)]
     docs = spark.createDataFrame(rows, DOCS + ", source string")

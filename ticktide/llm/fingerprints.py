@@ -1,7 +1,9 @@
 """Fingerprints of document versions by invertible Bloom lookup sketches, in SQL functions.
 
 A text is cut into short paragraphs wherever its own signs say so, so an edit only changes
-the paragraphs it touches. Their digests are XORed into the cells of a sketch. The
+the paragraphs it touches. Sentence marks end a paragraph; so do certain bytes after its
+first 32, and its 64th byte does in any case. This needs neither marks nor blanks and works
+in every script. Their digests are XORed into the cells of a sketch. The
 sketches of two versions are subtracted cell by cell, again by XOR: shared paragraphs
 vanish. A digest checks itself, so a cell with a single one left gives it away; taking it
 out of its other cells frees more of them, until the digests of all differing paragraphs
@@ -22,7 +24,10 @@ from pyspark.sql import functions as F
 #: Cells of a small sketch at each try (at most 63), and which digest bits choose them.
 TRIES = ((12, 8), (27, 9), (57, 10), (57, 3))
 _PER_SKETCH = 3
-_BREAK = r"[.!?|\n]+ *"
+_MARKS = r".!?|\n"
+#: Letters of any script have such bytes in UTF-8: every sixteenth one.
+_ENDS = "".join(rf"\x{b:02x}" for b in range(5, 256, 16))
+_PARAGRAPH = rf"[^{_MARKS} ][^{_MARKS}]{{0,31}}+[^{_MARKS}{_ENDS}]{{0,31}}+[^{_MARKS}]?"
 _CHECK = (1 << 24) - 1
 
 
@@ -36,7 +41,9 @@ def paragraph_digests(text: Column) -> Column:
 
     A digest has 40 bits of the paragraph's hash and 24 bits that check these.
     """
-    parts = F.filter(F.split(text, _BREAK), lambda p: p != "")
+    # Each byte as one character.
+    as_bytes = F.decode(text.cast("binary"), "ISO-8859-1")
+    parts = F.regexp_extract_all(as_bytes, F.lit(_PARAGRAPH), F.lit(0))
     return F.array_distinct(F.transform(F.transform(parts, lambda p: F.xxhash64(p)), lambda h: (
         h.bitwiseAND(F.lit(~_CHECK)).bitwiseOR(_check(F.shiftrightunsigned(h, 24))))))
 
