@@ -212,6 +212,16 @@ def test_languages_of_pages(spark):
     assert set(got) == {0, 1, 2, 3, 9} and [got[i] for i in range(4)] == ["aa"] * 4
 
 
+def test_rare_languages_are_known(spark):
+    texts = [(i, prose(i, 5), "aa" if i % 2 else "bb") for i in range(3000)]
+    texts += [(None, "xyz zyx yxz", "cc"), (3001, "pqr rqp qpr", "dd"), (3002, None, "ee"), (3003, "x", None)]
+    model = fit_languages(spark.createDataFrame(texts, DOCS + ", lang string"), most=20)
+    assert model.languages == ["aa", "bb", "cc", "dd"]
+    page = [(1, "http://h.org/", '<html lang="cc"><p>xyz zyx yxz xyz zyx</p>')]
+    got = identify_languages(spark.createDataFrame(page, "page_id long, url string, html string"), model).first()
+    assert (got.declared, got.lang) == ("cc", "cc")
+
+
 def test_classifiers_separate_held_out_texts(spark):
     # Made-up insults mark the toxic texts, shouting the poor ones.
     rows = [(i, prose(i, 60) + (" zzfool zzclod" if i % 4 == 0 else ""), i % 4 == 0) for i in range(400)]

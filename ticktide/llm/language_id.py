@@ -5,8 +5,8 @@
 * The page's host. Languages are counted for each host by grouped aggregation; hosts
   with few pages lean on their address suffix (``org``), and this on all pages.
 
-The language models are fitted on a sample of at most ``most`` labelled texts. All
-counts over pages cover all pages.
+Every language that labelled texts have gets a model, fitted on a bounded sample of its own
+texts. All counts over pages cover all pages.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticktide.llm.common import local_rows, sample_rows, stored, utf8
+from ticktide.llm.common import local_rows, stored, utf8
 from ticktide.llm.url_filter import url_parts
 
 _SLOTS = 1 << 16
@@ -53,10 +53,22 @@ def visible_text(html: bytes | None) -> bytes:
 
 
 def fit_languages(texts: DataFrame, most: int = 4000) -> LanguageModel:
-    """A model from ``doc_id, text, lang`` rows; rows without a text or language don't count."""
+    """A model from ``doc_id, text, lang`` rows; rows without a text or language don't count.
+
+    It knows every language of the rows, however rare. Of a language with more than ``most``
+    texts, about so many are drawn by their hash, on every run alike.
+    """
     texts = texts.filter("text IS NOT NULL AND lang IS NOT NULL")
+    # One row for each language.
+    sizes = {r["lang"]: r["count"] for r in texts.groupBy("lang").count().collect()}
+    large = {lang: n for lang, n in sizes.items() if n > most}
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) / (1 << 40)
+    drawn = ~F.col("lang").isin(*large)
+    for lang, n in large.items():
+        drawn |= (F.col("lang") == lang) & (place < most / n)
+    parts = max(8, sum(min(n, most) for n in sizes.values()) // 2000)
     counts: dict[str, np.ndarray] = {}
-    for lang, text in local_rows(sample_rows(texts, "doc_id", most).select("lang", utf8("text"))):
+    for lang, text in local_rows(texts.filter(drawn).select("lang", utf8("text")), parts):
         found = np.bincount(_sequences(text), minlength=_SLOTS)
         counts[lang] = counts.get(lang, 0) + found
     names = sorted(counts)
