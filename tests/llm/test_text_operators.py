@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+from ticktide.llm.common import alnum_words
 from ticktide.llm.decontaminate import find_benchmark_words, remove_benchmark_text
 from ticktide.llm.fingerprints import fingerprint_versions
 from ticktide.llm.jaccard_join import similar_documents
@@ -182,6 +183,15 @@ def test_license_rules(spark):
                    3: (0, None, None, "", 0.0)}
 
 
+@pytest.mark.parametrize(("text", "label"), [
+    ("GPLv2", "gpl-2"), ("GNU GPLv3+", "gpl-3"), ("under LGPLv2.1 or later", "lgpl-2.1"), ("LGPLv3", "lgpl-3"),
+    ("AGPL3", "agpl-3"), ("MPLv2.0", "mpl-2.0"), ("Apache License v2.0", "apache-2.0"), ("GPL v3", "gpl-3"),
+    ("Apache License, Version 2.0", "apache-2.0"), ("gplv25", None)])
+def test_license_versions_joined_to_v_or_name(text, label):
+    found = detect(alnum_words(text.encode()), signature_rules())
+    assert [r.label for _, _, r in found] == ([label] if label else [])
+
+
 def test_licenses_in_long_texts_match_brute_force():
     rng, rules = random.Random(4), signature_rules()
     parts = ["licensed under the", "gnu general public license", "gpl", "version 3", "apache license",

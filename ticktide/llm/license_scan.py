@@ -95,9 +95,12 @@ def signature_rules() -> list[Rule]:
     for label, name, keywords, versions in FAMILIES:
         for version in versions.split():
             number = re.sub(r" 0$", "(?: 0)?", version.replace(".", " "))
-            words = rf"{name} (?:license )?(?:version |v )?{number}"
-            rules += [_rule(f"{label}-{version}", _GRANT + words, keywords, 4),
-                      _rule(f"{label}-{version}", words, keywords, 3)]
+            words = rf"{name}(?: (?:license )?(?:version |v ?)?|v?){number}"
+            # A version joined to the name makes one word with it, such as gplv2 or gpl2.
+            first = version.split(".")[0]
+            joined = "|".join(k + v for k in keywords.split("|") for v in ("", "v" + first, first))
+            rules += [_rule(f"{label}-{version}", _GRANT + words, joined, 4),
+                      _rule(f"{label}-{version}", words, joined, 3)]
     for label, name, keywords in [*[f[:3] for f in FAMILIES], *PLAIN]:
         rules += [_rule(label, _GRANT + name, keywords, 2), _rule(label, name, keywords, 1)]
     return sorted(rules, key=lambda r: -r.priority)
