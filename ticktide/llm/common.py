@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ticktide.session import fresh_work_dir
 
@@ -45,6 +49,34 @@ def map_rows(df: DataFrame, function: Callable[..., tuple], schema: str) -> Data
     return df.mapInPandas(run, schema)
 
 
+def text_slices(batch: pa.RecordBatch, column: str, size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about ``size`` bytes of text each; a longer text comes alone."""
+    sizes = np.asarray(pc.fill_null(pc.binary_length(batch[column]), 0), np.int64)
+    part = np.cumsum(sizes) // size
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]
+    for first, end in zip(cuts[:-1], cuts[1:], strict=True):
+        if end > first:
+            yield batch.slice(first, end - first)
+
+
+def with_arrow_columns(df: DataFrame, text: str, added: StructType,
+                       function: Callable[[pa.RecordBatch], list[pa.Array]]) -> DataFrame:
+    """``df`` with the ``added`` columns, in place of any that have their names.
+
+    ``function`` makes them for a few megabytes of the column ``text`` at a time.
+    """
+    names = {name.lower() for name in added.names}
+    kept = [f for f in df.schema if f.name.lower() not in names]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, text):
+                columns = [part[f.name] for f in kept] + function(part)
+                yield pa.RecordBatch.from_arrays(columns, [f.name for f in kept] + added.names)
+
+    return df.mapInArrow(run, StructType([*kept, *added]))
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read again.
 

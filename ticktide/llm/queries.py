@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from ticktide.llm.common import utf8
 from ticktide.llm.decontaminate import find_benchmark_words
+from ticktide.llm.fill_in_middle import rearrange, restore
+from ticktide.llm.filter_audit import count_failures, report_orders
 from ticktide.llm.fingerprints import fingerprint_versions
 from ticktide.llm.jaccard_join import similar_documents
 from ticktide.llm.language_id import fit_languages, identify_languages
+from ticktide.llm.language_model import fit_pairs, score_texts
 from ticktide.llm.license_scan import scan_licenses
 from ticktide.llm.mixing import mix_sources
 from ticktide.llm.quality import StyleModel, fit_quality, score_quality
 from ticktide.llm.suffix_dedup import remove_repeats
 from ticktide.llm.toxicity import fit_toxicity, score_toxicity
 from ticktide.llm.url_filter import filter_urls
+from ticktide.session import fresh_work_dir
 
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"),
              ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"),
@@ -112,3 +116,38 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def version_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited version of it."""
     return fingerprint_versions(table(spark, folder, "documents"))
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged to train filling in its middle, and restored again."""
+    arranged = rearrange(table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    return restore(arranged).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def document_stream(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
+    """The ``documents`` as a stream of about so many micro-batches of whole files."""
+    path = f"{folder.rstrip('/')}/documents.parquet"
+    docs = spark.read.parquet(path)
+    files = docs.inputFiles()
+    reader = spark.readStream.schema(docs.schema).option("maxFilesPerTrigger", len(files) // batches + 1)
+    if files and files[0].endswith("/documents.parquet"):  # a file, no folder
+        return reader.option("pathGlobFilter", "documents.parquet").parquet(folder)
+    return reader.parquet(path)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes under every order of them."""
+    counters = count_failures(document_stream(spark, folder), table(spark, folder, "labels"),
+                              fresh_work_dir(spark, "filter-audit"))
+    return report_orders(counters)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document, by a model learnt without fold 1 of 5."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    model = fit_pairs(docs.filter(fold(5) != 1))
+    return score_texts(docs, model).select(
+        "doc_id", (fold(5) == 1).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).alias("train_tokens"), "base_score", "score")
