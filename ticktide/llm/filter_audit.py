@@ -64,35 +64,38 @@ def _combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _count(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes of the counters by new documents with one text."""
-    least, cells = state.get if state.exists else (_LAST_ID, "[]")
+    """Changes of the counters by new documents whose texts share a state key."""
+    texts = json.loads(state.get[0]) if state.exists else {}
     changes: Counter = Counter()
-    held = Counter({(part, cell): n for part, cell, n in json.loads(cells)})
     for frame in frames:
-        for doc_id, part, cell, n in zip(*(frame[c].tolist() for c in ("doc_id", "part", "cell", "n")),
-                                         strict=True):
-            if not cell & COPY and doc_id < least:
-                for (old_part, old), count in held.items():
-                    changes[old_part, old] -= count
-                    changes[old_part, old | COPY] += count
-                held, least = Counter(), doc_id
-            if not cell & COPY and doc_id == least:
-                held[part, cell] += n
-            else:
-                cell |= COPY
+        columns = (frame[c].tolist() for c in ("same", "doc_id", "part", "cell", "n"))
+        for same, doc_id, part, cell, n in zip(*columns, strict=True):
+            if not cell & COPY:
+                least, held = texts.get(same, (None, []))
+                if least is None or doc_id < least:
+                    for old_part, old, count in held:
+                        changes[old_part, old] -= count
+                        changes[old_part, old | COPY] += count
+                    texts[same] = doc_id, [(part, cell, n)]
+                elif doc_id == least:
+                    held.append((part, cell, n))
+                else:
+                    cell |= COPY
             changes[part, cell] += n
-    state.update((least, json.dumps([[*at, n] for at, n in held.items()])))
-    rows = [(*at, n) for at, n in changes.items() if n]
-    yield pd.DataFrame(rows, columns=["part", "cell", "n"])
+    state.update((json.dumps(texts),))
+    yield pd.DataFrame([(*at, n) for at, n in changes.items() if n], columns=["part", "cell", "n"])
 
 
-def count_failures(docs: DataFrame, labels: DataFrame, work: str) -> DataFrame:
+def count_failures(docs: DataFrame, labels: DataFrame, work: str, keys: int = 1 << 20) -> DataFrame:
     """``part, cell, n``: how many documents of a streamed table fail which filters.
 
     ``docs`` is a stream of ``doc_id, text, source``; ``labels`` (``doc_id, quality, toxic``) is
     read anew for each micro-batch. Null texts are empty, a null source is the part ``""``. Rows
     with the same id and text aren't copies of each other; a null ``doc_id`` counts as larger
     than all others. ``work`` is a shared folder for the stream's state and counters.
+
+    The texts are spread over ``keys`` state keys by their hashes. One for every hundred
+    documents is right: each call of the state's function then serves many texts.
     """
     spark = docs.sparkSession
     checked = map_rows(docs.select("doc_id", F.coalesce("source", F.lit("")).alias("part"), utf8("text")),
@@ -105,8 +108,8 @@ def count_failures(docs: DataFrame, labels: DataFrame, work: str) -> DataFrame:
         F.coalesce("doc_id", F.lit(_LAST_ID)).alias("doc_id"), "part", F.hex("same").alias("same"),
         (F.col("cell") + F.coalesce("marks", F.lit(0))).alias("cell"))
     changes = (rows.mapInPandas(_combine, "same string, doc_id long, part string, cell long, n long")
-               .groupBy("same").applyInPandasWithState(
-                   _count, "part string, cell long, n long", "least long, cells string", "update",
+               .groupBy(F.pmod(F.xxhash64("same"), F.lit(keys)).alias("key")).applyInPandasWithState(
+                   _count, "part string, cell long, n long", "texts string", "update",
                    GroupStateTimeout.NoTimeout))
 
     def keep(batch: DataFrame, number: int) -> None:

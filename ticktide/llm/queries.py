@@ -140,7 +140,8 @@ def document_stream(spark: SparkSession, folder: str, batches: int = 4) -> DataF
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What each of five text filters removes under every order of them."""
     counters = count_failures(document_stream(spark, folder), table(spark, folder, "labels"),
-                              fresh_work_dir(spark, "filter-audit"))
+                              fresh_work_dir(spark, "filter-audit"),
+                              keys=table(spark, folder, "documents").count() // 100 + 1)
     return report_orders(counters)
 
 
