@@ -108,7 +108,8 @@ def count_failures(docs: DataFrame, labels: DataFrame, work: str, keys: int = 1
         F.coalesce("doc_id", F.lit(_LAST_ID)).alias("doc_id"), "part", F.hex("same").alias("same"),
         (F.col("cell") + F.coalesce("marks", F.lit(0))).alias("cell"))
     changes = (rows.mapInPandas(_combine, "same string, doc_id long, part string, cell long, n long")
-               .groupBy(F.pmod(F.xxhash64("same"), F.lit(keys)).alias("key")).applyInPandasWithState(
+               .withColumn("key", F.pmod(F.xxhash64("same"), F.lit(keys)))
+               .groupBy("key").applyInPandasWithState(
                    _count, "part string, cell long, n long", "texts string", "update",
                    GroupStateTimeout.NoTimeout))
 
