@@ -13,7 +13,7 @@ from pathlib import Path
 
 import duckdb
 
-from ticktide.plans import jobs, reports, streams
+from ticktide.plans import jobs, reports, streams, upkeep
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "ticktide" / "sql"
 TABLES = ["tick_snapshots", "hour_snapshots", "ticks_raw", "bars_raw", "item_catalog",
@@ -29,7 +29,7 @@ def sql_names() -> list[str]:
 def query_function(name: str):
     if name in WRITERS:
         return WRITERS[name]
-    for module in (reports, jobs, streams):
+    for module in (reports, jobs, upkeep, streams):
         fn = getattr(module, name, None)
         if fn is not None:
             return fn

@@ -44,7 +44,24 @@ def test_a_bad_value_only_costs_its_own_entry(spark):
     assert snapshots.unreadable(raw).count() == 0
     assert [r.path for r in snapshots.unreadable(raw, hourly=True).collect()] == [
         "l/1m_prices_20.json"]
-    assert snapshots.parse_hourly_bars(raw).count() == 0
+    assert {r.time for r in snapshots.parse_hourly_bars(raw).collect()} == {None}
+    assert snapshots.landed_bars(raw).count() == 0
+
+
+def test_bar_check_names_the_first_column_that_fails(spark):
+    good = {"avgHighPrice": 5, "highPriceVolume": 20, "avgLowPrice": None, "lowPriceVolume": 20}
+    # Deliberately bad entries, made up for the test.
+    bad = {"x": ("id", {}), "2": ("avg1HourHighVolume", {"highPriceVolume": None, "avgHighPrice": 10 ** 30}),
+           "3": ("avg1HourLowVolume", {"lowPriceVolume": 2 ** 31}), "4": ("avg1HourHigh", {"avgHighPrice": 7.5}),
+           "5": ("avg1HourHigh", {"avgHighPrice": 10 ** 30}), "6": ("avg1HourLow", {"avgLowPrice": "cheap"}),
+           "7": (None, {})}
+    data = {key: good | change for key, (_, change) in bad.items()}
+    raw = landed(spark, [("l/1h_prices_1.json", json.dumps({"data": data, "timestamp": 3600})),
+                         ("l/1h_prices_2.json", json.dumps({"data": {"7": good, "x": good}}))])
+    got = sorted((r.path[-6], str(r.id), r.reason) for r in snapshots.check_hourly_bars(raw).collect())
+    want = [("1", "None" if key == "x" else key, reason) for key, (reason, _) in bad.items()]
+    assert got == sorted([*want, ("2", "7", "time"), ("2", "None", "id")], key=str)
+    assert all(r.avg1HourHigh in (None, 5) for r in snapshots.check_hourly_bars(raw).collect())
 
 
 def test_absent_key_is_zero_but_explicit_null_stays_null(spark):

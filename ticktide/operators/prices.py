@@ -157,11 +157,14 @@ def filter_items(df: DataFrame, include: DataFrame | None = None,
 
 
 def filter_attributes(ticks: DataFrame, catalog: DataFrame, max_price: int = 10000,
-                      min_limit: int = 70, side: str = "high") -> DataFrame:
+                      min_limit: int = 70, side: str = "high", members: bool | None = None) -> DataFrame:
     """Cheap ticks on one side for items with a usable trade limit.
 
-    A null limit, or an unmapped id, fails the test.
+    A null limit, or an unmapped id, fails the test. ``members`` keeps only the items that need
+    a membership, or only those that don't.
     """
+    if members is not None:
+        catalog = catalog.where(F.col("members") == str(members).lower())
     joined = ticks.join(catalog.select("id", "limit"), "id", "left")
     return (joined.where((F.col("price") < max_price) & (F.col("limit") >= min_limit)
                          & (F.col("highorlow") == side))

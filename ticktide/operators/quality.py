@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ticktide.functions import local_time
 from ticktide.functions.columns import DEFAULT_TZ
+from ticktide.operators.recipes import observed_hours
 from ticktide.sources.snapshots import TICK_COLUMNS
 
 
@@ -90,3 +91,26 @@ def unmapped_item_report(ticks: DataFrame, bars: DataFrame, catalog: DataFrame)
         F.coalesce("n_bars", F.lit(0)).cast("bigint").alias("n_bars"),
         F.greatest("t_max", "b_max").alias("last_time"),
     )
+
+
+def price_gap_report(bars: DataFrame, items: DataFrame) -> DataFrame:
+    """Per item of ``items`` with a bar, in how many hours its high price is observed or missing.
+
+    Hours are those in which ``bars`` has any row. Each item's observed hours are numbered and
+    sorted; ``longest_gap`` is the longest run between two neighbours or up to either end. Both
+    lists are bounded by the hours that ``bars`` spans, whatever the traffic.
+    """
+    hours = observed_hours(bars)
+    seen = F.when(F.col("avg1HourHigh").isNotNull(), F.col("time"))
+    observed = (bars.join(items, "id", "left_semi").groupBy("id")
+                .agg(F.sort_array(F.collect_set(seen)).alias("seen"))
+                .withColumn("hours", hours))
+    at = F.transform("seen", lambda t: F.array_position("hours", t).cast("int"))
+    bounds = observed.select(
+        "id", "seen", F.size("hours").alias("n"),
+        F.concat(F.array(F.lit(0)), at, F.array(F.size("hours") + 1)).alias("at"))
+    gaps = F.transform(F.slice("at", F.lit(2), F.size("at") - 1), lambda here, i: here - F.col("at")[i] - 1)
+    return bounds.select(
+        "id", F.size("seen").cast("bigint").alias("n_observed"),
+        (F.col("n") - F.size("seen")).cast("bigint").alias("n_missing"),
+        F.array_max(gaps).cast("bigint").alias("longest_gap"), F.array_max("seen").alias("last_observed"))

@@ -24,7 +24,6 @@ from ticktide.sources import dimensions, snapshots
 from ticktide.sources.tables import (
     TableStore,
     enforce_contract,
-    flag_contract,
     merge_insert_batch,
     merge_insert_new,
     rows_of_new_batches,
@@ -153,19 +152,14 @@ def validate_tick_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 def enforce_bar_contract(spark: SparkSession, folder: str) -> DataFrame:
     """Split parsed hourly bars into rows the bronze table accepts and rows
     it rejects; write both. Returns every row with its verdict."""
-    raw = MarketTables(spark, folder).hour_snapshots
-    bars = snapshots.parse_hourly_bars(raw, keep_path=True, wide=True)
-    accepted, rejected = enforce_contract(bars, schemas.BARS)
+    checked = snapshots.check_hourly_bars(MarketTables(spark, folder).hour_snapshots)
+    accepted = F.col("reason").isNull()
     store = new_store(spark, "bar-contract")
     store.create("bars", schemas.BARS)
-    store.append(accepted, "bars")
-    store.replace(rejected, "bars_rejected")
-    flagged = flag_contract(bars, schemas.BARS)
-    return flagged.select(
-        "path", F.col("id").try_cast("int").alias("id"),
-        F.col("avg1HourHighVolume").try_cast("int").alias("avg1HourHighVolume"),
-        F.col("avg1HourLowVolume").try_cast("int").alias("avg1HourLowVolume"),
-        "time", F.col("reason").isNull().alias("accepted"), "reason")
+    store.append(checked.where(accepted), "bars")
+    store.replace(checked.where(~accepted), "bars_rejected")
+    return checked.select("path", "id", "avg1HourHighVolume", "avg1HourLowVolume", "time",
+                          accepted.alias("accepted"), "reason")
 
 
 # ---- ticks ----------------------------------------------------------------------
@@ -383,7 +377,7 @@ def run_hourly_ingest(store: TableStore, landed: DataFrame, catalog: DataFrame,
                          ("recipe_profit", schemas.RECIPE_PROFIT)):
         store.create(name, schema)
     quarantine(store, landed, "hour_snapshots_quarantine", hourly=True)
-    parsed = snapshots.parse_hourly_bars(landed).dropDuplicates()
+    parsed = snapshots.landed_bars(landed)
     bronze_hours = store.read(hour_manifest(store, "bars"))
     insert_hours(store, "bars", parsed, pending_hours(parsed, bronze_hours))
 
@@ -424,7 +418,7 @@ def merge_insert_batch_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze bars plus landed hours that bronze does not hold at all."""
     m = MarketTables(spark, folder)
     store = _bar_store(spark, folder, "bar-batch-merge")
-    landed = snapshots.parse_hourly_bars(m.hour_snapshots).dropDuplicates()
+    landed = snapshots.landed_bars(m.hour_snapshots)
     merge_insert_batch(store, "bars", landed, "time", return_inserted=False,
                        within=value_range(landed, "time"))
     return store.read("bars")

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticktide.operators import arbitrage, prices, quality, recipes, screens, stats
+from ticktide.operators import arbitrage, crafting, prices, quality, recipes, screens, stats, ticks
 from ticktide.plans.inputs import REPORT_AS_OF, MarketTables
+from ticktide.session import checkpoint_root
 from ticktide.sources import dimensions, snapshots
 
 HOUR = 3600
@@ -71,8 +72,8 @@ def pivot_prices(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
 def item_price_history(spark: SparkSession, folder: str, as_of: int = REPORT_AS_OF,
                        lookback: int = 2 * DAY) -> DataFrame:
     """The most traded item's distinct ticks of the last two days."""
-    ticks = MarketTables(spark, folder).ticks
-    return screens.item_price_history(ticks, stats.most_active(ticks, 1), as_of - lookback)
+    trades = MarketTables(spark, folder).ticks
+    return screens.item_price_history(trades, stats.most_active(trades, 1), as_of - lookback)
 
 
 # ---- hourly bars -----------------------------------------------------------
@@ -228,8 +229,7 @@ def items_missing_now(spark: SparkSession, folder: str) -> DataFrame:
 def impute_latest_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Newest-hour prices with last-known bars for absent recipe items."""
     m = MarketTables(spark, folder)
-    return prices.impute_latest_prices(m.priced_bars,
-                                       dimensions.recipe_item_ids(m.sheets, m.catalog))
+    return prices.impute_latest_prices(m.priced_bars, recipes.recipe_item_universe(m.recipe_lines))
 
 
 def recipe_input_cost(spark: SparkSession, folder: str) -> DataFrame:
@@ -362,3 +362,31 @@ def flip_margin_screen(spark: SparkSession, folder: str) -> DataFrame:
     """Newest-hour after-tax high/low flip margins, by potential on tradable volume."""
     m = MarketTables(spark, folder)
     return screens.flip_margin_screen(m.priced_bars, m.catalog)
+
+
+# ---- making items ------------------------------------------------------------
+def make_or_buy_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """The least each recipe item costs, bought or made through chains of recipes."""
+    m = MarketTables(spark, folder)
+    checkpoint_root(spark)
+    return crafting.make_or_buy_cost(m.bars, m.sheets, m.catalog)
+
+
+def skill_training_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Every recipe's worst-case profit per point of xp, each skill's best first."""
+    m = MarketTables(spark, folder)
+    return crafting.skill_training_cost(m.bars, m.sheets, m.catalog)
+
+
+def price_gap_report(spark: SparkSession, folder: str, as_of: int = REPORT_AS_OF,
+                     lookback: int = 14 * DAY) -> DataFrame:
+    """Observed and missing hours of each traded recipe item over the last two weeks."""
+    m = MarketTables(spark, folder)
+    bars = m.liquid_bars.where(F.col("time") >= as_of - lookback)
+    return quality.price_gap_report(bars, recipes.recipe_item_universe(m.recipe_lines))
+
+
+def free_account_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest trades and spread of every item that needs no membership, newest first."""
+    m = MarketTables(spark, folder)
+    return ticks.free_account_quotes(m.ticks, m.catalog)

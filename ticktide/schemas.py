@@ -58,3 +58,6 @@ RECIPE_PROFIT = _s(("time", L, False), ("output", S, False), ("skill", S, False)
                    ("profit_high_est", D, True))
 HOURS = _s(("time", L, False))
 SNAPSHOT_FILES = _s(("path", S, False), ("body", S, True))
+CANDLES = _s(("id", I, False), ("highorlow", S, False), ("hour", L, False), ("n_ticks", L, False),
+             ("open_price", I, False), ("max_price", I, False), ("min_price", I, False),
+             ("close_price", I, False))

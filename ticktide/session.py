@@ -76,6 +76,10 @@ class FileSystem:
     def rename(self, src: str, dst: str) -> bool:
         return bool(self._fs.rename(self._path(src), self._path(dst)))
 
+    def remove(self, path: str) -> None:
+        """Remove a file or folder. Callers only name what they made in the same run."""
+        self._fs.delete(self._path(path), True)
+
     def write_text(self, path: str, text: str) -> None:
         """Write a new small text file: whole under another name, then renamed.
 

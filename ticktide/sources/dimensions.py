@@ -8,7 +8,7 @@ failing or silently dropping them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticktide.functions import parse_grouped_int
@@ -170,21 +170,50 @@ def filter_shop_allowlist(shops: DataFrame, ids: DataFrame | None = None,
 # shifted: "Level" holds the output item's name, "Input Cost" the
 # materials and "# Needed" the xp reward.
 SHEET_COLUMNS = {"Level": "level", "Input Cost": "input_cost", "# Needed": "num_needed"}
+LISTING_COLUMNS = {"name": "name", "stock": "stock", "sell_price": "sell_price", "buy_price": "buy_price"}
 
 
-def read_recipe_sheet(spark, path: str, skill: str,
+def read_recipe_sheet(spark: SparkSession, path: str, skill: str,
                       columns: dict[str, str] | None = None) -> DataFrame:
-    """Read a scraped recipe sheet (multi-line JSON records) into the
-    ``skill, level, input_cost, num_needed`` shape, tagging its skill.
-
-    Headers are mapped by ``columns`` (default :data:`SHEET_COLUMNS`); the
-    read schema is fixed to those headers as text, so nothing is inferred.
-    """
+    """Read one scraped recipe sheet (multi-line JSON records) as rows of its ``skill``."""
     columns = columns or SHEET_COLUMNS
     schema = ", ".join(f"`{h}` string" for h in columns)
     raw = spark.read.schema(schema).option("multiLine", "true").json(path)
-    return raw.select(F.lit(skill).alias("skill"),
-                      *[F.col(f"`{h}`").alias(c) for h, c in columns.items()])
+    return raw.select(F.lit(skill).alias("skill"), *[F.col(f"`{h}`").alias(c) for h, c in columns.items()])
+
+
+def read_source_files(spark: SparkSession, folder: str, source: str, columns: dict[str, str]) -> DataFrame:
+    """Scraped JSON records of all sources in ``folder``, together, with their ``source`` column.
+
+    Each source has its file in a folder named ``<source>=<value>``. One scan reads them all by a
+    fixed schema, so a record that can't be read is a row of nulls and stops neither its file nor
+    the others. ``columns`` maps the files' headers to column names.
+    """
+    schema = ", ".join(f"`{h}` string" for h in [*columns, source])
+    return spark.read.schema(schema).json(folder).select(
+        F.coalesce(source, F.lit("")).alias(source), *[F.col(f"`{h}`").alias(c) for h, c in columns.items()])
+
+
+def recipe_file_outcomes(sheets: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per skill: sheet rows, and material lines that were loaded, rejected and resolved."""
+    names = catalog_names(catalog).select("name").distinct()
+    lines = (recipe_lines_with_rejects(sheets)
+             .join(names.select(F.col("name").alias("output"), F.lit(True).alias("output_found")), "output", "left")
+             .join(names.select(F.col("name").alias("input"), F.lit(True).alias("input_found")), "input", "left"))
+    counts = lines.groupBy("skill").agg(
+        F.count_if(~F.col("rejected")).alias("n_loaded"), F.count_if("rejected").alias("n_rejected"),
+        F.count_if(~F.col("rejected") & F.col("output_found") & F.col("input_found")).alias("n_resolved"))
+    return (sheets.groupBy("skill").agg(F.count(F.lit(1)).alias("n_read")).join(counts, "skill", "left")
+            .select(F.lit("recipe").alias("kind"), F.col("skill").alias("source"), "n_read",
+                    *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_loaded", "n_rejected", "n_resolved")]))
+
+
+def shop_file_outcomes(shops: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per store: listings that were read, all of which load, and those that name an item."""
+    names = catalog_names(catalog).select("name", F.lit(True).alias("found")).distinct()
+    return (shops.join(names, "name", "left").groupBy(F.lit("shop").alias("kind"), F.col("store").alias("source"))
+            .agg(F.count(F.lit(1)).alias("n_read"), F.count(F.lit(1)).alias("n_loaded"),
+                 F.lit(0).cast("bigint").alias("n_rejected"), F.count("found").alias("n_resolved")))
 
 
 def union_listings(*frames: DataFrame) -> DataFrame:

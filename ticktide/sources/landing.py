@@ -42,3 +42,8 @@ def archive_files(spark: SparkSession, manifest: DataFrame, archive_dir: str) ->
         if fs.rename(row.path, f"{archive_dir.rstrip('/')}/{name}"):
             moved += 1
     return moved
+
+
+def archive_landed(spark: SparkSession, landing_dir: str, archive_dir: str, as_of: int, min_age: int) -> int:
+    """Move the files of a landing folder that are old enough; returns how many moved."""
+    return archive_files(spark, landing_manifest(spark, landing_dir, as_of, min_age), archive_dir)

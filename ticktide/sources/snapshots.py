@@ -159,16 +159,37 @@ def parse_hourly_bars(raw: DataFrame, keep_path: bool = False,
     An absent measure gives 0 and an explicit JSON null stays null. With
     ``wide=True`` ids and measures stay 64-bit so a contract check can see
     values that do not fit the table's 32-bit columns; otherwise such values
-    become null. Files without an hour give no rows.
+    become null. Bars of a file without an hour have a null time.
     """
     e = F.col("entry")
     kind = "bigint" if wide else "int"
     cols = (["path"] if keep_path else []) + [F.col("key").try_cast(kind).alias("id")]
     for field, column in BAR_FIELDS.items():
         cols.append(_zero_if_absent(e, field).try_cast(kind).alias(column))
-    cols.append(F.col("time"))
-    timed = with_parsed(raw).where(_hour().isNotNull()).select("path", "body", _hour().alias("time"))
-    return _entries(timed, "time").select(*cols)
+    return _entries(raw, "snap").select(*cols, _hour().alias("time"))
+
+
+def landed_bars(raw: DataFrame) -> DataFrame:
+    """Distinct bars of all landed files that name their hour."""
+    return parse_hourly_bars(raw).where(F.col("time").isNotNull()).dropDuplicates()
+
+
+def check_hourly_bars(raw: DataFrame) -> DataFrame:
+    """Every landed bar with ``reason``: the first column that keeps it out of the bar table.
+
+    ``id``, both volumes and ``time`` must be there, and every value must fit its type, prices
+    included; a value that doesn't is shown as null. Ids and times come first, then prices.
+    """
+    e = F.col("entry")
+    texts = {"id": F.col("key"), "time": F.col("snap.timestamp")} | {
+        column: F.when(F.map_contains_key(e, field), e[field]).otherwise(F.lit("0"))
+        for field, column in BAR_FIELDS.items()}
+    values = {name: text.try_cast("bigint" if name == "time" else "int") for name, text in texts.items()}
+    volumes = ["avg1HourHighVolume", "avg1HourLowVolume"]
+    reason = F.coalesce(*[F.when(values[c].isNull(), F.lit(c)) for c in ("id", *volumes, "time")],
+                        *[F.when(texts[c].isNotNull() & values[c].isNull(), F.lit(c))
+                          for c in ("avg1HourHigh", "avg1HourLow")])
+    return _entries(raw, "snap").select("path", *[values[c].alias(c) for c in BAR_COLUMNS], reason.alias("reason"))
 
 
 def validate_snapshots(raw: DataFrame) -> DataFrame:

@@ -14,11 +14,11 @@ wide AS (
 flagged AS (
   SELECT *, CASE
     WHEN id IS NULL OR TRY_CAST(id AS INTEGER) IS NULL THEN 'id'
-    WHEN hi IS NOT NULL AND TRY_CAST(hi AS INTEGER) IS NULL THEN 'avg1HourHigh'
     WHEN hv IS NULL OR TRY_CAST(hv AS INTEGER) IS NULL THEN 'avg1HourHighVolume'
-    WHEN lo IS NOT NULL AND TRY_CAST(lo AS INTEGER) IS NULL THEN 'avg1HourLow'
     WHEN lv IS NULL OR TRY_CAST(lv AS INTEGER) IS NULL THEN 'avg1HourLowVolume'
-    WHEN time IS NULL THEN 'time' END AS reason
+    WHEN time IS NULL THEN 'time'
+    WHEN hi IS NOT NULL AND TRY_CAST(hi AS INTEGER) IS NULL THEN 'avg1HourHigh'
+    WHEN lo IS NOT NULL AND TRY_CAST(lo AS INTEGER) IS NULL THEN 'avg1HourLow' END AS reason
   FROM wide)
 SELECT path, TRY_CAST(id AS INTEGER) AS id, TRY_CAST(hv AS INTEGER) AS avg1HourHighVolume,
        TRY_CAST(lv AS INTEGER) AS avg1HourLowVolume, time, reason IS NULL AS accepted, reason

@@ -170,7 +170,7 @@ def run_hourly_bronze_stream(stream: DataFrame, store: TableStore, checkpoint: s
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         quarantine(store, batch, "hour_snapshots_quarantine", hourly=True)
-        bars = snapshots.parse_hourly_bars(batch, keep_path=True)
+        bars = snapshots.parse_hourly_bars(batch, keep_path=True).where(F.col("time").isNotNull())
         first = bars.groupBy("time").agg(F.min("path").alias("path"))
         chosen = (bars.join(first, ["time", "path"], "left_semi")
                   .select(*snapshots.BAR_COLUMNS).dropDuplicates())
@@ -194,7 +194,7 @@ def run_last_price_stream(stream: DataFrame, catalog: DataFrame, store: TableSto
     store.create(table, schemas.BARS_ENRICHED)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        bars = snapshots.parse_hourly_bars(batch).dropDuplicates()
+        bars = snapshots.landed_bars(batch)
         enriched = prices.enrich_hourly(prices.filter_liquid(bars), catalog)
         refresh_last_price(store, enriched, table)
 
