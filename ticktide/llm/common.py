@@ -36,6 +36,18 @@ def utf8(column: str) -> Column:
     return F.col(column).cast("binary")
 
 
+def bound_batches(df: DataFrame) -> DataFrame:
+    """``df``, after limiting what Spark hands to Python at once to a few megabytes.
+
+    By default that is 64 MB, of which an executor holds several copies for every task. A limit
+    that the session has already is left alone.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    limit = str(4 << 20)
+    df.sparkSession.conf.set(key, df.sparkSession.conf.get(key, limit))
+    return df
+
+
 def map_rows(df: DataFrame, function: Callable[..., tuple], schema: str) -> DataFrame:
     """One output row ``function(*values)`` for each row of ``df``, in Arrow batches."""
     names = [part.split()[0] for part in schema.split(", ")]
@@ -46,7 +58,7 @@ def map_rows(df: DataFrame, function: Callable[..., tuple], schema: str) -> Data
             yield pd.DataFrame([function(*row) for row in zip(*values, strict=True)],
                                columns=names, dtype=object)
 
-    return df.mapInPandas(run, schema)
+    return bound_batches(df).mapInPandas(run, schema)
 
 
 def text_slices(batch: pa.RecordBatch, column: str, size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
@@ -74,7 +86,7 @@ def with_arrow_columns(df: DataFrame, text: str, added: StructType,
                 columns = [part[f.name] for f in kept] + function(part)
                 yield pa.RecordBatch.from_arrays(columns, [f.name for f in kept] + added.names)
 
-    return df.mapInArrow(run, StructType([*kept, *added]))
+    return bound_batches(df).mapInArrow(run, StructType([*kept, *added]))
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:

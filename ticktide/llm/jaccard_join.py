@@ -31,17 +31,7 @@ _FACTORS = [np.uint64(f) for f in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D
                                    0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
 
 
-class _WordHashes(dict):
-    """Hashes of words seen lately."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = value = xxh3_64_intdigest(word)
-        return value
-
-
-def shingle_set(text: bytes | None, hashes: dict[bytes, int]) -> np.ndarray:
+def shingle_set(text: bytes | None) -> np.ndarray:
     """Sorted distinct 64-bit hashes of a text's runs of five words.
 
     A shorter text has one shingle, all its words; a text without words has none.
@@ -49,7 +39,7 @@ def shingle_set(text: bytes | None, hashes: dict[bytes, int]) -> np.ndarray:
     words = blank_words(text)
     if len(words) < SHINGLE:
         return np.array([xxh3_64_intdigest(b" ".join(words), 1)] if words else [], np.uint64)
-    each = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    each = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
     n = len(words) - SHINGLE + 1
     mixed = sum(each[i:i + n] * factor for i, factor in enumerate(_FACTORS))
     return np.unique(mixed ^ (mixed >> np.uint64(32)))
@@ -57,9 +47,8 @@ def shingle_set(text: bytes | None, hashes: dict[bytes, int]) -> np.ndarray:
 
 def _common_shingles(docs: DataFrame, documents: int) -> tuple[np.ndarray, np.ndarray]:
     """Shingles that several of the sampled documents have, sorted, and how many do."""
-    hashes = _WordHashes()
     sample = map_rows(sample_rows(docs, "doc_id", documents).select(utf8("text")).distinct(),
-                      lambda text: (shingle_set(text, hashes).view(np.int64),), "s array<long>")
+                      lambda text: (shingle_set(text).view(np.int64),), "s array<long>")
     found = (sample.select(F.explode("s").alias("s")).groupBy("s").count().filter("count > 1")
              .toPandas())
     common = found["s"].to_numpy(np.int64).view(np.uint64)
@@ -67,30 +56,54 @@ def _common_shingles(docs: DataFrame, documents: int) -> tuple[np.ndarray, np.nd
     return common[order], found["count"].to_numpy(np.int64)[order]
 
 
+def _overlap(a: Column, b: Column) -> Column:
+    """Fewest shingles that sets of sizes ``a`` and ``b`` share if they link."""
+    return F.ceil((a + b) * THRESHOLD / (100 + THRESHOLD))
+
+
 def _needed(a: Column, b: Column) -> Column:
-    """Fewest indexed shingles that sets of sizes ``a`` and ``b`` share if they link."""
-    overlap = F.ceil((a + b) * THRESHOLD / (100 + THRESHOLD))
-    return overlap - F.ceil(F.greatest(a, b) * THRESHOLD / 100) + 1
+    """Fewest indexed shingles among them."""
+    return _overlap(a, b) - F.ceil(F.greatest(a, b) * THRESHOLD / 100) + 1
 
 
 def _may_link() -> Column:
-    """Whether sizes and shared shingles of two index entries let their sets link at all."""
+    """Whether sizes and positions of two index entries let their sets link at all.
+
+    Two sets share at most what lies before a common shingle in both, and what follows it in both.
+    So blocks that stand early in one set and late in the other are skipped.
+    """
     a, b = F.col("size"), F.col("size_b")
-    return ((F.least(a, b) * 100 >= F.greatest(a, b) * THRESHOLD)
+    most = F.least("last", "last_b") + F.least(a - F.col("first"), b - F.col("first_b"))
+    return ((F.least(a, b) * 100 >= F.greatest(a, b) * THRESHOLD) & (most >= _overlap(a, b))
             & (F.least("held", "held_b") >= _needed(a, b)))
 
 
+def _blocks(index: DataFrame) -> DataFrame:
+    """One entry for each set and block of shingles that the same sets hold.
+
+    A passage that many documents share gives dozens of equal index lists, of which one is
+    enough. Blocks are known by a hash of their sets; if two had the same, sets would only be
+    compared in vain. ``weight`` is how many of a block's shingles the set has, and ``first`` and
+    ``last`` are their positions.
+    """
+    lists = (index.groupBy("shingle").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("x"),
+        F.sum(F.xxhash64("doc_id", F.lit(1)).cast("decimal(38,0)")).alias("y"))
+        .filter("n > 1").select("shingle", F.xxhash64("n", "x", "y").alias("block")))
+    return (index.join(lists, "shingle").groupBy("block", "doc_id", "size")
+            .agg(F.count("*").alias("weight"), F.min("at").alias("first"), F.max("at").alias("last")))
+
+
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the ``a, b`` pairs whose whole sets reach the threshold."""
     both = (pairs.select("a", "b").join(texts.toDF("a", "text_a"), "a")
             .join(texts.toDF("b", "text_b"), "b"))
-    hashes = _WordHashes()
     last: dict[str, tuple] = {}
 
     def compare(a: int, b: int, text_a: bytes, text_b: bytes) -> tuple:
-        one = shingle_set(text_a, hashes)
+        one = shingle_set(text_a)
         if last.get("b", (None,))[0] != text_b:  # a leader's rows follow one another
-            last["b"] = text_b, shingle_set(text_b, hashes)
+            last["b"] = text_b, shingle_set(text_b)
         other = last["b"][1]
         shared = len(one) + len(other) - len(np.union1d(one, other))
         union = len(one) + len(other) - shared
@@ -109,10 +122,9 @@ def similar_documents(docs: DataFrame, sampled: int = 8000, leader_turns: int =
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     common, counts = _common_shingles(docs, sampled)
-    hashes = _WordHashes()
 
     def describe(doc_id: int, text: bytes | None) -> tuple:
-        found = shingle_set(text, hashes)
+        found = shingle_set(text)
         n = len(found)
         at = np.minimum(np.searchsorted(common, found), max(len(common) - 1, 0))
         often = np.where(common[at] == found, counts[at], 0) if len(common) else np.zeros(n, int)
@@ -130,13 +142,15 @@ def similar_documents(docs: DataFrame, sampled: int = 8000, leader_turns: int =
     known = sets.filter("same IS NOT NULL AND doc_id IS NOT NULL")
     classes = known.groupBy("same").agg(F.min(F.struct(
         "doc_id", F.col("n_shingles").alias("size"), "rare", "often")).alias("x")).select("x.*")
-    rare = classes.select("doc_id", "size", F.explode("rare").alias("shingle"))
+    rare = classes.select("doc_id", "size", F.posexplode("rare").alias("at", "shingle"))
     rare = (rare.withColumn("n", F.count("*").over(W.partitionBy("shingle"))).filter("n > 1")
             .drop("n"))
-    often = classes.select("doc_id", "size", F.explode("often").alias("shingle"))
+    often = (classes.select("doc_id", "size", F.size("rare").alias("before"),
+                            F.posexplode("often").alias("at", "shingle"))
+             .select("doc_id", "size", (F.col("at") + F.col("before")).alias("at"), "shingle"))
     # `held` bounds how many indexed shingles a set can share with any other.
-    index = stored(rare.union(often).withColumn("held", F.count("*").over(W.partitionBy("doc_id"))),
-                   "shingle-index")
+    index = stored(_blocks(stored(rare.union(often), "shingle-index"))
+                   .withColumn("held", F.sum("weight").over(W.partitionBy("doc_id"))), "shingle-blocks")
     texts = stored(docs.join(index.select("doc_id").distinct(), "doc_id")
                    .select("doc_id", utf8("text").alias("text")), "candidate-texts")
 
@@ -148,15 +162,16 @@ def similar_documents(docs: DataFrame, sampled: int = 8000, leader_turns: int =
         # later turns add chance, so that others lead too.
         chance = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(1000)) / 1000 * (turn / leader_turns)
         lead = F.col("held") / F.col("size") * (1 - chance)
-        leaders = (entries.groupBy("shingle").agg(
+        leaders = (entries.groupBy("block").agg(
             F.max(F.struct(lead.alias("lead"), F.col("doc_id").alias("b"),
                            F.col("size").alias("size_b"), F.col("held").alias("held_b"),
+                           *[F.col(c).alias(f"{c}_b") for c in ("weight", "first", "last")],
                            F.col("label").alias("label_b"))).alias("leader"),
             F.min("label").alias("least"), F.max("label").alias("most"))
-            .filter("least != most").select("shingle", "leader.*"))
-        led = (entries.join(leaders, "shingle").filter((F.col("label") != F.col("label_b")) & _may_link())
+            .filter("least != most").select("block", "leader.*"))
+        led = (entries.join(leaders, "block").filter((F.col("label") != F.col("label_b")) & _may_link())
                .groupBy(F.col("doc_id").alias("a"), "b", "size", "size_b", "label", "label_b")
-               .agg(F.count("*").alias("n"))
+               .agg(F.sum(F.least("weight", "weight_b")).alias("n"))
                .filter(F.col("n") >= _needed(F.col("size"), F.col("size_b")))
                .groupBy("a").agg(F.max_by(F.struct("b", "label", "label_b"),
                                           F.struct("n", "b")).alias("x")).select("a", "x.*"))
@@ -174,10 +189,10 @@ def similar_documents(docs: DataFrame, sampled: int = 8000, leader_turns: int =
 
     # What leaders haven't joined: all pairs of different labels that may still link.
     entries = stored(entries, "labelled-index") if leader_turns else entries
-    others = entries.toDF(*[c if c == "shingle" else f"{c}_b" for c in entries.columns])
-    rest = (entries.join(others, "shingle").filter((F.col("label") < F.col("label_b")) & _may_link())
+    others = entries.toDF(*[c if c == "block" else f"{c}_b" for c in entries.columns])
+    rest = (entries.join(others, "block").filter((F.col("label") < F.col("label_b")) & _may_link())
             .groupBy(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b"), "size", "size_b")
-            .agg(F.count("*").alias("n"))
+            .agg(F.sum(F.least("weight", "weight_b")).alias("n"))
             .filter(F.col("n") >= _needed(F.col("size"), F.col("size_b"))))
     new = stored(_linked(rest, texts), "similar-links")
     links = new if links is None else links.union(new)

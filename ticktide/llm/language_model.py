@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
-from ticktide.llm.common import blank_words, with_arrow_columns
+from ticktide.llm.common import blank_words, bound_batches, with_arrow_columns
 from ticktide.session import fresh_work_dir
 
 START, END = xxh3_64_intdigest(b" start"), xxh3_64_intdigest(b" end")  # no word holds a blank
@@ -266,7 +266,7 @@ def fit_pairs(docs: DataFrame, range_bytes: int = RANGE) -> PairModel:
     ranges = size // range_bytes + 1
     folder = _mounted(fresh_work_dir(docs.sparkSession, "word-pairs"))
     os.makedirs(folder)
-    pairs = texts.mapInArrow(_count_pairs(ranges), "part int, first binary, second binary, n binary")
+    pairs = bound_batches(texts).mapInArrow(_count_pairs(ranges), "part int, first binary, second binary, n binary")
     words = pairs.groupBy("part").applyInArrow(_merge_pairs(folder, ranges),
                                                "part int, field int, word binary, n binary")
     found = words.groupBy("part").applyInArrow(_merge_words(folder), ", ".join(f"{c} long" for c in _TOTALS))
