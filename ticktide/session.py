@@ -112,7 +112,7 @@ class FileSystem:
             stream.close()
 
 
-# Settings for a large cluster, applied when the session is built (operators
+# Settings for a large cluster, applied when the session is built (market operators
 # never change session settings themselves). AQE sizes shuffles at run time,
 # splits skewed sort-merge join partitions, and turns a join into a broadcast
 # only when the measured size of one side is under its threshold.
