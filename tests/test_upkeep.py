@@ -180,3 +180,42 @@ def test_attribute_filter_by_membership(spark):
     got = {m: [r.id for r in prices.filter_attributes(data, catalog, members=m).orderBy("id").collect()]
            for m in (None, True, False)}
     assert got == {None: [1, 2], True: [2], False: [1]}
+
+
+def test_late_catalog_items_are_completed_once(spark, scratch):
+    old = spark.createDataFrame([(1, "Axe", 5, 70, "true")], CATALOG)
+    new = spark.createDataFrame([(1, "Axe", 99, 70, "true"), (2, "Bow", None, 8, "false"),
+                                 (4, "Cap", 1, 1, "true")], CATALOG)
+    all_ticks = spark.createDataFrame([(1, 5, 10, "high"), (2, 6, DAY, "low"), (2, 6, DAY, "low"),
+                                       (2, 7, DAY, "low"), (3, 8, 2 * DAY, "high")], TICK)
+    bars = [(1, 9, 20, 8, 20, 3600), (2, 9, 20, 8, 20, 3600), (2, 9, 20, 8, 20, 3600), (2, 7, 20, 8, 20, 7200),
+            (2, 9, 3, 8, 20, 10800), (3, 9, 20, 8, 20, 3600), (4, 9, 20, 8, 20, 3600)]
+    store = TableStore(spark, f"{scratch}/store")
+    table = DayTable(spark, f"{scratch}/ticks", schemas.TICKS_ENRICHED)
+    upkeep.build_enriched(store, table, all_ticks, spark.createDataFrame(bars, BAR), old)
+    before = files(table)
+    # As if an earlier run had stopped after the last prices.
+    known = store.read("bars_cleansed").where("id = 4")
+    upkeep.refresh_last_price(store, prices.enrich_hourly(known, new))
+
+    report = upkeep.run_catalog_repair(store, table, new)
+    assert rows(report) == [(2, "Bow", 2, 2, 7200), (4, "Cap", 0, 1, 3600)]
+    got = {(r.id, r.price): (r.name, r.highalch, r.limit, r.members) for r in table.read().collect()}
+    assert got == {(1, 5): ("Axe", 5, 70, "true"), (2, 6): ("Bow", None, 8, "false"),
+                   (2, 7): ("Bow", None, 8, "false"), (3, 8): (None,) * 4}
+    assert len(files(table) & before) == 2  # days without ticks of learned items
+    assert rows(store.read("bars_enriched").select("id", "time", "highalch")) == [
+        (1, 3600, 5), (2, 3600, None), (2, 7200, None), (4, 3600, 1)]
+    assert rows(store.read("bars_last_enriched").select("id", "time")) == [(1, 3600), (2, 7200), (4, 3600)]
+
+    days, stored = table.days(), [store.state(n).version for n in ("bars_enriched", "bars_last_enriched")]
+    assert upkeep.run_catalog_repair(store, table, new).isEmpty()
+    assert (table.days(), [store.state(n).version for n in ("bars_enriched", "bars_last_enriched")]) == (days, stored)
+
+
+def test_imputation_error_uses_the_nearest_earlier_price(spark):
+    bars = [(1, 100, 20, 1, 20, 0), (1, 100, 20, 1, 20, 0), (1, 90, 20, 1, 20, 0), (1, 50, 20, 1, 20, 3600),
+            (1, 40, 20, 1, 20, 3 * 3600), (2, 10, 20, 1, 20, 3600), (2, None, 20, 1, 20, 7200),
+            (2, 20, 20, 1, 20, 3 * 3600), (3, 7, 20, 1, 20, 3600)]
+    got = rows(quality.imputation_error_report(spark.createDataFrame(bars, BAR)))
+    assert got == [(1, 1, 1, 1.0, 1.0), (2, 2, 2, pytest.approx(0.375), 0.5)]

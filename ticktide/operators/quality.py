@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticktide.functions import local_time
@@ -114,3 +114,26 @@ def price_gap_report(bars: DataFrame, items: DataFrame) -> DataFrame:
         "id", F.size("seen").cast("bigint").alias("n_observed"),
         (F.col("n") - F.size("seen")).cast("bigint").alias("n_missing"),
         F.array_max(gaps).cast("bigint").alias("longest_gap"), F.array_max("seen").alias("last_observed"))
+
+
+def imputation_error_report(bars: DataFrame) -> DataFrame:
+    """How far an item's last-known high price is off, by its age in whole hours.
+
+    Each price but an item's first is compared with the one before it, which would have stood in
+    for it had it been missing. An item's price in an hour is its highest there, so the window
+    runs over one row per hour at most, whatever the traffic. Prices that are null or not above
+    zero count as missing.
+    """
+    prices = (bars.where(F.col("avg1HourHigh") > 0).groupBy("id", "time")
+              .agg(F.max("avg1HourHigh").alias("price")))
+    earlier = Window.partitionBy("id").orderBy("time")
+    pairs = (prices.withColumns({"known": F.lag("price").over(earlier), "since": F.lag("time").over(earlier)})
+             .where(F.col("known").isNotNull())
+             .select("id", F.floor((F.col("time") - F.col("since")) / 3600).cast("bigint").alias("age_hours"),
+                     (F.abs(F.col("known") - F.col("price")) / F.col("price")).alias("error")))
+    # Items first: counting distinct ones then needs no second pass over the pairs.
+    per_item = pairs.groupBy("age_hours", "id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("error").alias("total"), F.max("error").alias("most"))
+    return per_item.groupBy("age_hours").agg(
+        F.sum("n").alias("n_prices"), F.count(F.lit(1)).alias("n_items"),
+        (F.sum("total") / F.sum("n")).alias("mean_error"), F.max("most").alias("max_error"))

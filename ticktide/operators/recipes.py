@@ -341,29 +341,30 @@ def conversion_spread(bars: DataFrame, sheets: DataFrame, catalog: DataFrame,
                                                 F.min("id").alias("id"))
                     .where(F.col("_n") == 1).select("name", "id"))
     rows = (sheets.where(F.col("level").isNotNull() & F.col("input_cost").isNotNull())
-            .groupBy("skill", "level", "input_cost").agg(F.count(F.lit(1)).alias("copies")))
-    recipe = ["skill", "level", "input_cost"]
-    lines = rows.select(*recipe, F.posexplode(F.split("input_cost", "\n")).alias("pos", "line"))
+            .groupBy("skill", "level", "input_cost").agg(F.count(F.lit(1)).alias("copies"))
+            .withColumn("recipe", F.md5(F.to_json(F.struct("skill", "level", "input_cost")))))
+    lines = rows.select("recipe", F.posexplode(F.split("input_cost", "\n")).alias("pos", "line"))
     at = F.instr("line", TIMES)
     qty = F.when(at > 0, F.trim(F.substring(F.col("line"), F.lit(1), at - 1)).try_cast("double"))
     name = F.when(at > 0, F.regexp_replace(
         F.expr(f"substring(line, instr(line, '{TIMES}') + 1)"), r"^\s+", ""))
-    parsed = lines.select(*recipe, "pos", qty.alias("qty"), name.alias("name"))
+    parsed = lines.select("recipe", "pos", qty.alias("qty"), name.alias("name"))
     resolved = parsed.join(unique_names, "name", "left").select(
-        *recipe, "pos", F.when(F.col("qty").isNotNull(), F.col("id")).alias("id_input"))
-    complete = (resolved.groupBy(*recipe)
+        "recipe", "pos", F.when(F.col("qty").isNotNull(), F.col("id")).alias("id_input"))
+    complete = (resolved.groupBy("recipe")
                 .agg(F.count(F.lit(1)).alias("n_lines"), F.count("id_input").alias("n_ok"))
-                .where(F.col("n_lines") == F.col("n_ok")).select(*recipe))
-    outputs = (rows.join(complete, recipe, "left_semi")
+                .where(F.col("n_lines") == F.col("n_ok")).select("recipe"))
+    outputs = (rows.join(complete, "recipe", "left_semi")
                .join(unique_names.select(F.col("name").alias("level"),
-                                         F.col("id").alias("id_output")), "level"))
+                                         F.col("id").alias("id_output")), "level")
+               .select("recipe", "skill", "copies", "id_output"))
     high = bars.groupBy("id", "time").agg(F.max("avg1HourHigh").alias("H"))
     out_h = outputs.join(high.select(F.col("id").alias("id_output"), "time",
                                      F.col("H").alias("H_out")), "id_output")
     in_h = high.select(F.col("id").alias("id_input"), "time", F.col("H").alias("H_in"))
-    legs = (out_h.join(resolved, recipe)
+    legs = (out_h.join(resolved, "recipe")
             .join(in_h, ["id_input", "time"], "left"))
-    per_hour = legs.groupBy(*recipe, "copies", "id_output", "time", "H_out").agg(
+    per_hour = legs.groupBy("recipe", "skill", "copies", "id_output", "time", "H_out").agg(
         F.count(F.lit(1)).alias("n_lines"), F.count("H_in").alias("n_in"),
         F.sum("H_in").alias("sum_in"))
     value = (F.col("H_out").cast("decimal(38,10)") - F.col("sum_in").cast("decimal(38,10)")) \

@@ -377,7 +377,7 @@ def run_hourly_ingest(store: TableStore, landed: DataFrame, catalog: DataFrame,
                          ("recipe_profit", schemas.RECIPE_PROFIT)):
         store.create(name, schema)
     quarantine(store, landed, "hour_snapshots_quarantine", hourly=True)
-    parsed = snapshots.landed_bars(landed)
+    parsed = snapshots.landed_bars(landed).checkpoint()  # read twice below
     bronze_hours = store.read(hour_manifest(store, "bars"))
     insert_hours(store, "bars", parsed, pending_hours(parsed, bronze_hours))
 

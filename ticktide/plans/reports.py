@@ -390,3 +390,8 @@ def free_account_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Newest trades and spread of every item that needs no membership, newest first."""
     m = MarketTables(spark, folder)
     return ticks.free_account_quotes(m.ticks, m.catalog)
+
+
+def imputation_error_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Error of last-known prices by their age, over all liquid bars of catalogued items."""
+    return quality.imputation_error_report(MarketTables(spark, folder).liquid_bars)

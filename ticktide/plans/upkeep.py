@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ticktide import schemas
 from ticktide.operators import prices, ticks
 from ticktide.plans.inputs import REPORT_AS_OF, MarketTables
-from ticktide.plans.jobs import BAR_KEY, new_store, run_dimension_load
+from ticktide.plans.jobs import BAR_KEY, new_store, refresh_last_price, run_dimension_load
 from ticktide.session import checkpoint_root, fresh_work_dir
 from ticktide.sources import dimensions, snapshots
 from ticktide.sources.day_tables import DAY, DayTable, trade_day
@@ -160,6 +160,64 @@ def repair_partial_hours_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_hour_repair(store, m.hour_snapshots, m.catalog)
 
 
+# ---- items that the catalog learns late ------------------------------------------------
+def build_enriched(store: TableStore, table: DayTable, all_ticks: DataFrame, bars: DataFrame,
+                   catalog: DataFrame) -> None:
+    """Fill the enriched tables of a new store from whole raw ones.
+
+    Ticks go to ``table``, those of unknown items without attributes. Bars go to ``bars_cleansed``
+    and, if their item is known, to ``bars_enriched`` and ``bars_last_enriched``.
+    """
+    table.replace_days(prices.enrich_ticks(all_ticks.dropDuplicates(), catalog), distinct=True)
+    store.create("bars_cleansed", schemas.BARS)
+    store.replace(prices.filter_liquid(bars).dropDuplicates(), "bars_cleansed")
+    for name in ("bars_enriched", "bars_last_enriched"):
+        store.create(name, schemas.BARS_ENRICHED)
+    store.replace(prices.enrich_hourly(store.read("bars_cleansed"), catalog), "bars_enriched")
+    refresh_last_price(store, store.read("bars_enriched"))
+
+
+def run_catalog_repair(store: TableStore, table: DayTable, catalog: DataFrame) -> DataFrame:
+    """Complete what was stored before the catalog knew an item.
+
+    Stored ticks without attributes get them; only days that hold such ticks are written. Cleansed
+    bars that the enriched ones lack are added there and to the last prices. Rows of items that
+    were known stay as they are, even if the catalog has other attributes for them now. The last
+    prices come before the bars that they are found by, so the next run completes one that stopped.
+    Returns what this run completed, a row for each item.
+    """
+    items = catalog.select("id", *prices.CATALOG_ATTRS).where(F.col("name").isNotNull())
+    nameless = (table.read().where(F.col("name").isNull()).join(items.select("id"), "id", "left_semi")
+                .groupBy("id", trade_day().cast("string").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+                .checkpoint())
+
+    # Counts tell which items lack bars; only theirs are compared one by one.
+    cleansed, enriched = store.read("bars_cleansed"), store.read("bars_enriched")
+    due, held = (bars.groupBy("id").agg(F.count(F.lit(1)).alias(n))
+                 for bars, n in ((cleansed, "due"), (enriched, "held")))
+    behind = due.join(held, "id", "left").where(F.col("due") > F.coalesce("held", F.lit(0))).select("id")
+    missing = rows_with_new_keys(enriched.join(behind, "id", "left_semi"),
+                                 cleansed.join(behind, "id", "left_semi"), BAR_KEY)
+    added = prices.enrich_hourly(missing, items).checkpoint()
+
+    days = [r.day for r in nameless.select("day").distinct().collect()]
+    if days:
+        now = items.select("id", F.struct(*prices.CATALOG_ATTRS).alias("now"))
+        learned = F.col("name").isNull() & F.col("now").isNotNull()
+        filled = [F.when(learned, F.col("now")[c]).otherwise(F.col(c)).alias(c) for c in prices.CATALOG_ATTRS]
+        table.replace_days(table.read(days).join(now, "id", "left").select(*snapshots.TICK_COLUMNS, *filled), days,
+                           distinct=all(entry["distinct"] for day, entry in table.days().items() if day in days))
+    if not added.isEmpty():
+        refresh_last_price(store, added)
+        store.append(added, "bars_enriched")
+
+    n_ticks = nameless.groupBy("id").agg(F.sum("n").alias("n_ticks"))
+    n_bars = added.groupBy("id").agg(F.count(F.lit(1)).alias("n_bars"), F.max("time").alias("last_time"))
+    return n_ticks.join(n_bars, "id", "full").join(items, "id").select(
+        "id", "name", F.coalesce("n_ticks", F.lit(0)).alias("n_ticks"),
+        F.coalesce("n_bars", F.lit(0)).alias("n_bars"), "last_time")
+
+
 # ---- dimensions ------------------------------------------------------------------------
 def run_dimension_files(store: TableStore, catalog_raw: DataFrame, recipe_files: str, shop_files: str,
                         sheet_columns: dict[str, str] = dimensions.SHEET_COLUMNS) -> DataFrame:
