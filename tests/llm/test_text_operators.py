@@ -5,13 +5,14 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from ticktide.llm.common import alnum_words
 from ticktide.llm.decontaminate import find_benchmark_words, remove_benchmark_text
-from ticktide.llm.fingerprints import fingerprint_versions
+from ticktide.llm.fingerprints import compare_versions, fingerprint_versions, paragraph_digests, with_next_text
 from ticktide.llm.jaccard_join import similar_documents
 from ticktide.llm.language_id import fit_languages, identify_languages
 from ticktide.llm.license_scan import (
@@ -147,6 +148,41 @@ def test_fingerprints_see_kept_half_without_sentence_marks(spark):
     assert all(r.near_next == 0 for r in got)
 
 
+@pytest.mark.parametrize("ids", [
+    [*range(5000), 1 << 62], [i * (1 << 51) - (1 << 63) for i in range(4096)], [f"d{i * i}" for i in range(3000)],
+    [7] * 50 + [None, None, 3]])
+def test_next_text_for_ids_of_any_spread_and_type(spark, ids):
+    kind = "string" if isinstance(ids[0], str) else "long"
+    docs = [(doc, f"text {i}") for i, doc in enumerate(ids)]
+    got = with_next_text(spark.createDataFrame(docs, f"doc_id {kind}, text string"), 100).collect()
+    known = sorted((d for d in docs if d[0] is not None), reverse=True)
+    order = known + sorted((d for d in docs if d[0] is None), key=lambda d: d[1], reverse=True)
+    after = {text: order[(i + 1) % len(order)][1] for i, (_, text) in enumerate(order)}
+    assert {r.text: r.next for r in got} == after and len(got) == len(docs)
+    sizes = Counter(r.part for r in got)
+    assert max(sizes.values()) < 400 and len(sizes) >= len(set(ids)) // 400
+
+
+def test_differing_paragraphs_are_recovered(spark):
+    kept, old, new = ([prose(k + i, 4) for i in range(n)] for k, n in ((300, 40), (400, 5), (500, 150)))
+    rows = [(1, ". ".join(old + kept), ". ".join(kept + new)), (1, "same", "same"), (2, None, "one"),
+            (2, None, "one"), (3, "", None)]
+    got = compare_versions(spark.createDataFrame(rows, "doc_id long, old string, new string")).collect()
+    one = spark.createDataFrame([(". ".join(old), ". ".join(new), "one")], "old string, new string, one string")
+    # A blank before a paragraph isn't part of it.
+    want = one.select(*[paragraph_digests(one[c]).alias(c) for c in one.columns]).first()
+    assert sorted((r.doc_id, sorted(r.removed), sorted(r.added)) for r in got) == sorted([
+        (1, sorted(want.old), sorted(want.new)), (1, [], []), (2, [], want.one), (3, [], [])])
+
+
+def test_sketches_that_cannot_be_peeled_are_compared(spark, monkeypatch):
+    monkeypatch.setattr("ticktide.llm.fingerprints.TRIES", ((3, 8), (3, 9)))
+    monkeypatch.setattr("ticktide.llm.fingerprints._PER_SKETCH", 50)
+    texts = [". ".join(prose(k + i, 4) for i in range(20)) for k in (600, 610)]
+    got = compare_versions(spark.createDataFrame([(1, *texts)], "doc_id long, old string, new string")).first()
+    assert (len(got.removed), len(got.added)) == (10, 10)
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "x " * (i % 40 + 1), "abc"[i % 3]) for i in range(1200)] + [(2000, None, None)]
     docs = spark.createDataFrame(rows, DOCS + ", source string")

@@ -16,6 +16,7 @@ grows with the length of the text and not with its square.
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
@@ -29,6 +30,7 @@ _MARKS = r".!?|\n"
 _ENDS = "".join(rf"\x{b:02x}" for b in range(5, 256, 16))
 _PARAGRAPH = rf"[^{_MARKS} ][^{_MARKS}]{{0,31}}+[^{_MARKS}{_ENDS}]{{0,31}}+[^{_MARKS}]?"
 _CHECK = (1 << 24) - 1
+_DIGESTS = "array<bigint>"
 
 
 def _check(high: Column) -> Column:
@@ -83,22 +85,23 @@ def _held_by(places: Column, i: Column | int) -> Column:
 
 
 def peeled(cells: Column, most: Column, size: int, shift: int) -> Column:
-    """How many digests, ``most`` at most, the cells hold; null if peeling gets stuck."""
+    """The digests, ``most`` at most, that the cells hold; null if peeling gets stuck."""
     def step(s: Column, _: Column) -> Column:
         pure = F.get(F.filter(s["cells"], _is_digest), F.lit(0))
 
         def without(p: Column) -> Column:
             rest = _let(_cells_of(p, size, shift), lambda places: F.transform(
                 s["cells"], lambda c, i: F.when(_held_by(places, i), c.bitwiseXOR(p)).otherwise(c)))
-            return F.struct(rest.alias("cells"), (s["found"] + 1).alias("found"))
+            return F.struct(rest.alias("cells"), F.concat(s["found"], F.array(p)).alias("found"))
 
         return _let(pure, lambda p: F.when(p.isNull(), s).otherwise(without(p)))
 
     def empty(cells: Column) -> Column:
         return F.forall(cells, lambda c: c == 0)
 
-    start = F.struct(cells.alias("cells"), F.lit(0).alias("found"))
-    return F.when(empty(cells), 0).otherwise(F.aggregate(
+    none = F.array().cast(_DIGESTS)
+    start = F.struct(cells.alias("cells"), none.alias("found"))
+    return F.when(empty(cells), none).otherwise(F.aggregate(
         F.sequence(F.lit(1), most), start, step, lambda s: F.when(empty(s["cells"]), s["found"])))
 
 
@@ -114,6 +117,82 @@ def peeled_again(digests: Column, size: int, shift: int) -> Column:
     return _let(_let(items, cells), lambda c: peeled(c, F.size(digests), size, shift))
 
 
+def differing_digests(texts: DataFrame, keys: list[str], head: Column, pairs: list[tuple[str, str]]) -> DataFrame:
+    """Peels the difference of two columns of digests, for each of ``pairs``.
+
+    ``keys`` tell the rows of ``texts`` apart. Returns several rows for each: ``keys``, ``head``
+    (null in some of them), ``other`` (the pair's second column) and in ``differ`` a part of the
+    digests that only one of the two has. If no sketch can be peeled, the digests are compared.
+    """
+    def dealt(column: str, one: str, other: str) -> Column:
+        sketches = F.floor((F.size(one) + F.size(other)) / _PER_SKETCH) + 1
+        return F.transform(column, lambda d: F.struct(
+            F.lit(other).alias("other"), F.pmod(d, sketches).alias("sketch"), d.alias("digest")))
+
+    # One row for the head, with the first digest, and one for each other digest.
+    digests = F.concat(*[dealt(column, *pair) for pair in pairs for column in pair])
+    rows = (texts.select(*keys, head.alias("head"), digests.alias("digests"))
+            .select(*keys, "head", F.posexplode_outer("digests").alias("at", "x"))
+            .select(*keys, F.when(F.coalesce("at", F.lit(0)) == 0, F.col("head")).alias("head"), "x.*")
+            .withColumn("places", _cells_of(F.col("digest"), *TRIES[0])))
+    # XOR subtracts one version's cells from the other's.
+    cells = [F.coalesce(F.bit_xor(F.when(_held_by(F.col("places"), i), F.col("digest"))), F.lit(0))
+             for i in range(TRIES[0][0])]
+    compared = F.filter("digests", lambda d: F.size(F.filter("digests", lambda e: e == d)) == 1)
+    return (rows.groupBy(*keys, "other", "sketch")
+            .agg(F.first("head", ignorenulls=True).alias("head"), F.array(*cells).alias("cells"),
+                 F.collect_list("digest").alias("digests"))
+            .select(*keys, "head", "other", F.coalesce(
+                peeled(F.col("cells"), F.size("digests"), *TRIES[0]),
+                *[peeled_again(F.col("digests"), *t) for t in TRIES[1:]], compared).alias("differ")))
+
+
+def compare_versions(versions: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Which paragraphs differ between the texts ``old`` and ``new`` of each row.
+
+    Returns ``key``, ``removed`` and ``added``: digests as :func:`paragraph_digests` gives them, in
+    the order of the texts. Null texts count as empty, and repeated rows as one; a key may have
+    several pairs of versions.
+    """
+    texts = (versions.select(key, *[F.coalesce(c, F.lit("")).alias(c) for c in ("old", "new")])
+             .withColumn("pair", F.md5(F.to_json(F.struct("old", "new")))).dropDuplicates([key, "pair"])
+             .select(key, "pair", *[paragraph_digests(F.col(c)).alias(c) for c in ("old", "new")]))
+    found = (differing_digests(texts, [key, "pair"], F.struct("old", "new"), [("old", "new")])
+             .groupBy(key, "pair").agg(F.first("head", ignorenulls=True).alias("head"),
+                                       F.flatten(F.collect_list("differ")).alias("differ")))
+    return found.select(key, *[F.array_intersect(f"head.{c}", "differ").alias(name)
+                               for c, name in (("old", "removed"), ("new", "added"))])
+
+
+def id_ranges(docs: DataFrame, rows_in_range: int = 2000, most: int = 1 << 14) -> Column:
+    """The number of the range of ``doc_id`` that a row is in; null for a null id.
+
+    Ranges hold about equally many ids of any type, however these are spread. There are ``most`` of
+    them at most; their bounds come from a sample of 16 ids for each.
+    """
+    ranges = min(docs.count() // rows_in_range, most)
+    if not ranges:
+        return F.when(F.col("doc_id").isNotNull(), 0)
+    drawn = (docs.select("doc_id").where(F.col("doc_id").isNotNull()).distinct()
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(16 * ranges)
+             .agg(F.sort_array(F.collect_list("doc_id")).alias("ids")))
+    bounds = F.filter("ids", lambda _, i: i % 16 == 0)
+    # In groups, so that a row is compared with few of them.
+    size = isqrt(ranges) + 1
+    groups = F.transform(F.sequence(F.lit(0), F.lit(ranges // size)),
+                         lambda g: F.slice(bounds, g * size + 1, size))
+    text = drawn.select(F.to_json(F.filter(groups, lambda g: F.size(g) > 0))).first()[0]
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    grouped = F.from_json(F.lit(text), f"array<array<{kind}>>")
+
+    def up_to(items: Column, first: Callable[[Column], Column]) -> Column:
+        return F.size(F.filter(items, lambda x: first(x) <= F.col("doc_id")))
+
+    group = F.greatest(up_to(grouped, lambda g: F.get(g, F.lit(0))) - 1, F.lit(0))
+    return F.when(F.col("doc_id").isNotNull(), _let(
+        group, lambda g: g * size + up_to(F.get(grouped, g), lambda x: x)))
+
+
 def with_next_text(docs: DataFrame, rows_in_range: int = 2000) -> DataFrame:
     """``doc_id, text`` with ``part, row`` and the text of the next document.
 
@@ -122,10 +201,7 @@ def with_next_text(docs: DataFrame, rows_in_range: int = 2000) -> DataFrame:
     each range goes to the range before it.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    low, high, rows = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    width = max(1, ((high or 0) - (low or 0) + 1) * rows_in_range // max(rows, 1))
-    part = F.coalesce(F.floor((F.col("doc_id") - F.lit(low or 0)) / width), F.lit(-1))
-    docs = docs.withColumn("part", part.cast("long"))
+    docs = docs.withColumn("part", F.coalesce(id_ranges(docs, rows_in_range), F.lit(-1)))
     falling = W.partitionBy("part").orderBy(F.desc_nulls_last("doc_id"), F.desc("text"))
     # One narrow row for each range.
     over = W.orderBy(F.desc("part"))
@@ -160,30 +236,10 @@ def fingerprint_versions(docs: DataFrame) -> DataFrame:
                     fingerprint(F.col("edited")).alias("edited_fingerprint"),
                     *[F.size(c).alias(f"n_{c}") for c in ("text", "edited", "next")])
 
-    # One row for the document itself, and one for each digest of either version.
-    def dealt(column: str, other: str) -> Column:
-        sketches = F.floor((F.size("text") + F.size(other)) / _PER_SKETCH) + 1
-        return F.transform(column, lambda d: F.struct(
-            F.lit(other).alias("other"), F.pmod(d, sketches).alias("sketch"), d.alias("digest")))
-
-    digests = F.concat(*[dealt(c, other) for other in ("edited", "next") for c in ("text", other)])
-    rows = (texts.select("part", "row", head.alias("head"), digests.alias("digests"))
-            .select("part", "row", "head", F.posexplode_outer("digests").alias("at", "x"))
-            .select("part", "row", F.when(F.coalesce("at", F.lit(0)) == 0, F.col("head")).alias("head"),
-                    "x.*")
-            .withColumn("places", _cells_of(F.col("digest"), *TRIES[0])))
-    # XOR subtracts one version's cells from the other's.
-    cells = [F.coalesce(F.bit_xor(F.when(_held_by(F.col("places"), i), F.col("digest"))), F.lit(0))
-             for i in range(TRIES[0][0])]
-    small = (rows.groupBy("part", "row", "other", "sketch")
-             .agg(F.first("head", ignorenulls=True).alias("head"), F.array(*cells).alias("cells"),
-                  F.collect_list("digest").alias("digests"))
-             .withColumn("differ", F.coalesce(
-                 peeled(F.col("cells"), F.size("digests"), *TRIES[0]),
-                 *[peeled_again(F.col("digests"), *t) for t in TRIES[1:]], F.size("digests"))))
+    small = differing_digests(texts, ["part", "row"], head, [("text", "edited"), ("text", "next")])
     both = small.groupBy("part", "row").agg(
         F.first("head", ignorenulls=True).alias("head"),
-        *[F.coalesce(F.sum(F.when(F.col("other") == o, F.col("differ"))), F.lit(0)).alias(o)
+        *[F.coalesce(F.sum(F.when(F.col("other") == o, F.size("differ"))), F.lit(0)).alias(o)
           for o in ("edited", "next")])
 
     def likeness(other: str) -> Column:
