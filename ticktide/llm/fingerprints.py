@@ -84,28 +84,31 @@ def _held_by(places: Column, i: Column | int) -> Column:
     return F.getbit(places, F.lit(i) if isinstance(i, int) else i) == 1
 
 
-def peeled(cells: Column, most: Column, size: int, shift: int) -> Column:
-    """The digests, ``most`` at most, that the cells hold; null if peeling gets stuck."""
+def peeled(cells: Column, most: Column, size: int, shift: int, listed: bool = True) -> Column:
+    """The digests, ``most`` at most, that the cells hold; null if peeling gets stuck.
+
+    Without ``listed`` only their number, which takes less time.
+    """
     def step(s: Column, _: Column) -> Column:
         pure = F.get(F.filter(s["cells"], _is_digest), F.lit(0))
 
         def without(p: Column) -> Column:
             rest = _let(_cells_of(p, size, shift), lambda places: F.transform(
                 s["cells"], lambda c, i: F.when(_held_by(places, i), c.bitwiseXOR(p)).otherwise(c)))
-            return F.struct(rest.alias("cells"), F.concat(s["found"], F.array(p)).alias("found"))
+            return F.struct(rest.alias("cells"), (F.concat(s["found"], F.array(p)) if listed else s["found"] + 1).alias("found"))
 
         return _let(pure, lambda p: F.when(p.isNull(), s).otherwise(without(p)))
 
     def empty(cells: Column) -> Column:
         return F.forall(cells, lambda c: c == 0)
 
-    none = F.array().cast(_DIGESTS)
+    none = F.array().cast(_DIGESTS) if listed else F.lit(0)
     start = F.struct(cells.alias("cells"), none.alias("found"))
     return F.when(empty(cells), none).otherwise(F.aggregate(
         F.sequence(F.lit(1), most), start, step, lambda s: F.when(empty(s["cells"]), s["found"])))
 
 
-def peeled_again(digests: Column, size: int, shift: int) -> Column:
+def peeled_again(digests: Column, size: int, shift: int, listed: bool = True) -> Column:
     """The same from a new sketch of both versions' ``digests``."""
     def cells(items: Column) -> Column:
         return F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.aggregate(
@@ -114,15 +117,17 @@ def peeled_again(digests: Column, size: int, shift: int) -> Column:
 
     items = F.transform(digests, lambda d: F.struct(
         d.alias("digest"), _cells_of(d, size, shift).alias("places")))
-    return _let(_let(items, cells), lambda c: peeled(c, F.size(digests), size, shift))
+    return _let(_let(items, cells), lambda c: peeled(c, F.size(digests), size, shift, listed))
 
 
-def differing_digests(texts: DataFrame, keys: list[str], head: Column, pairs: list[tuple[str, str]]) -> DataFrame:
+def differing_digests(texts: DataFrame, keys: list[str], head: Column, pairs: list[tuple[str, str]],
+                      listed: bool = True) -> DataFrame:
     """Peels the difference of two columns of digests, for each of ``pairs``.
 
     ``keys`` tell the rows of ``texts`` apart. Returns several rows for each: ``keys``, ``head``
     (null in some of them), ``other`` (the pair's second column) and in ``differ`` a part of the
-    digests that only one of the two has. If no sketch can be peeled, the digests are compared.
+    digests that only one of the two has, or without ``listed`` their number. Where no sketch can
+    be peeled, the digests are compared.
     """
     def dealt(column: str, one: str, other: str) -> Column:
         sketches = F.floor((F.size(one) + F.size(other)) / _PER_SKETCH) + 1
@@ -143,8 +148,9 @@ def differing_digests(texts: DataFrame, keys: list[str], head: Column, pairs: li
             .agg(F.first("head", ignorenulls=True).alias("head"), F.array(*cells).alias("cells"),
                  F.collect_list("digest").alias("digests"))
             .select(*keys, "head", "other", F.coalesce(
-                peeled(F.col("cells"), F.size("digests"), *TRIES[0]),
-                *[peeled_again(F.col("digests"), *t) for t in TRIES[1:]], compared).alias("differ")))
+                peeled(F.col("cells"), F.size("digests"), *TRIES[0], listed),
+                *[peeled_again(F.col("digests"), *t, listed) for t in TRIES[1:]],
+                compared if listed else F.size(compared)).alias("differ")))
 
 
 def compare_versions(versions: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -236,10 +242,11 @@ def fingerprint_versions(docs: DataFrame) -> DataFrame:
                     fingerprint(F.col("edited")).alias("edited_fingerprint"),
                     *[F.size(c).alias(f"n_{c}") for c in ("text", "edited", "next")])
 
-    small = differing_digests(texts, ["part", "row"], head, [("text", "edited"), ("text", "next")])
+    small = differing_digests(texts, ["part", "row"], head, [("text", "edited"), ("text", "next")],
+                              listed=False)
     both = small.groupBy("part", "row").agg(
         F.first("head", ignorenulls=True).alias("head"),
-        *[F.coalesce(F.sum(F.when(F.col("other") == o, F.size("differ"))), F.lit(0)).alias(o)
+        *[F.coalesce(F.sum(F.when(F.col("other") == o, F.col("differ"))), F.lit(0)).alias(o)
           for o in ("edited", "next")])
 
     def likeness(other: str) -> Column:
