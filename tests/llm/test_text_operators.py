@@ -228,6 +228,22 @@ def test_license_versions_joined_to_v_or_name(text, label):
     assert [r.label for _, _, r in found] == ([label] if label else [])
 
 
+@pytest.mark.parametrize(("text", "label"), [
+    ("// SPDX-License-Identifier: MIT", "mit"), ("SPDX-License-Identifier: GPL-3.0-or-later", "gpl-3"),
+    ("SPDX-License-Identifier: BSD-3-Clause", "bsd-3-clause"), ("Apache-2.0", "apache-2.0"), ("MIT licence", "mit"),
+    ("the Apache 2.4 server", None), ("https://creativecommons.org/licenses/by-sa/4.0/deed.de", "cc-by-sa-4.0"),
+    ("creativecommons.org/publicdomain/zero/1.0/", "cc0-1.0"), ("http://www.gnu.org/licenses/gpl-3.0.html", "gpl-3"),
+    ("http://www.apache.org/licenses/LICENSE-2.0", "apache-2.0"), ("https://opensource.org/license/mit/", "mit"),
+    ("version 2 of the GNU General Public License", "gpl-2"),
+    ("under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; "
+     "either version 2.1 of the License, or (at your option) any later version", "lgpl-2.1"),
+    ("Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote "
+     "products derived from this software", "bsd-3-clause"), ("a foundation of zlib and spdx", None)])
+def test_licenses_in_tags_links_and_notices(text, label):
+    found = detect(alnum_words(text.encode()), signature_rules())
+    assert [r.label for _, _, r in found] == ([label] if label else [])
+
+
 def test_licenses_in_long_texts_match_brute_force():
     rng, rules = random.Random(4), signature_rules()
     parts = ["licensed under the", "gnu general public license", "gpl", "version 3", "apache license",

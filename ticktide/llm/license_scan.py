@@ -62,6 +62,9 @@ PLAIN = [
     ("bsd-3-clause", r"(?:bsd 3 clause|(?:new|modified|revised|3 clause) bsd)(?: license)?", "bsd"),
     ("bsd", r"redistribution and use in source and binary forms", "redistribution"),
     ("isc", r"isc license", "isc"),
+    ("postgresql", r"postgresql license", "postgresql"),
+    ("ncsa", r"(?:university of illinois )?ncsa open source license", "ncsa"),
+    ("creative-commons", r"creative commons license", "creative"),
     ("zlib", r"zlib(?: libpng)? license", "zlib"),
     ("unlicense", r"(?:the unlicense|free and unencumbered software released into the public domain)",
      "unlicense|unencumbered"),
@@ -69,6 +72,46 @@ PLAIN = [
     ("wtfpl", r"(?:wtfpl|do what the fuck you want to public license)", "wtfpl|fuck"),
     ("proprietary", r"all rights reserved", "reserved"),
 ]
+# Sentences that stand in the license texts themselves: label, words, keyword.
+TEXTS = [
+    ("mit", r"this permission notice shall be included in all copies or substantial portions of the software",
+     "substantial"),
+    ("isc", r"permission to use copy modify and (?:or )?distribute this software for any purpose with or "
+     r"without fee is hereby granted", "hereby"),
+    ("bsd-3-clause", r"neither the names? of (?:\S+ ){1,20}?(?:may|nor) (?:\S+ ){0,9}?be used to endorse or "
+     r"promote products derived from this software", "endorse"),
+    ("zlib", r"altered source versions must be plainly marked as such", "altered"),
+    ("bsl-1.0", r"obtaining a copy of the software and accompanying documentation covered by this license",
+     "accompanying"),
+    ("gpl", r"this program is free software you can redistribute it and or modify it", "redistribute"),
+    ("ofl", r"the font software may be sold as part of a larger software package", "font"),
+    ("cc0", r"dedicated (?:the|this) work to the public domain by waiving all", "waiving"),
+]
+# Pages about one license: label, address as words, keyword.
+LINKS = [
+    ("apache-2.0", r"apache org licenses license 2 0", "apache"),
+    ("gpl-3", r"gnu org licenses gpl 3 0", "gnu"),
+    ("gpl-2", r"gnu org licenses (?:old licenses )?gpl 2 0", "gnu"),
+    ("gpl", r"gnu org (?:licenses|copyleft) gpl", "gnu"),
+    ("lgpl-3", r"gnu org licenses lgpl 3 0", "gnu"),
+    ("lgpl-2.1", r"gnu org licenses (?:old licenses )?lgpl 2 1", "gnu"),
+    ("lgpl", r"gnu org (?:licenses|copyleft) (?:lgpl|lesser)", "gnu"),
+    ("agpl-3", r"gnu org licenses agpl 3 0", "gnu"),
+    ("agpl", r"gnu org licenses agpl", "gnu"),
+    ("gfdl", r"gnu org (?:licenses|copyleft) fdl", "gnu"),
+    ("mpl-2.0", r"mozilla org (?:en us )?mpl 2 0", "mozilla"),
+    ("epl-1.0", r"eclipse org (?:org )?(?:legal )?epl v10", "eclipse"),
+    ("epl-2.0", r"eclipse org (?:org )?(?:legal )?epl (?:2 0|v20)", "eclipse"),
+    ("bsl-1.0", r"boost org license 1 0", "boost"),
+    ("ofl", r"(?:scripts sil org ofl|openfontlicense org)", "sil|openfontlicense"),
+    ("unlicense", r"unlicense org", "unlicense"),
+    ("wtfpl", r"wtfpl net", "wtfpl"),
+    ("cc0-1.0", r"creativecommons org publicdomain zero 1 0", "creativecommons"),
+    ("public-domain", r"creativecommons org publicdomain mark", "creativecommons"),
+]
+# What comes before a short identifier such as MIT or GPL-3.0-or-later, and its keywords.
+_IDENTIFIED = r"(?:spdx license identifier|(?:opensource|spdx|choosealicense) (?:org|com) licenses?) "
+_IDENTIFIERS = "spdx|opensource|choosealicense"
 BASE_PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by",
                 "mit license": "mit"}
 _GRANT = r"(?:licensed|released|distributed|available|published) under (?:the )?(?:terms of (?:the )?)?"
@@ -85,13 +128,20 @@ class Rule:
 
 
 def _rule(label: str, pattern: str, keywords: str, priority: int) -> Rule:
+    pattern = pattern.replace("license", "licen[cs]e")
     return Rule(label, re.compile(rf"(?<= ){pattern}(?= )".encode()),
                 frozenset(keywords.encode().split(b"|")), priority)
 
 
 def signature_rules() -> list[Rule]:
-    """All rules, highest priority first: a grant of a version, a version, a grant, a name."""
-    rules = []
+    """All rules, highest priority first.
+
+    4: the grant of a version, or an identifier or link meant for machines; 3: a version, or a
+    sentence of the license itself; 2: a grant; 1: a name.
+    """
+    rules = [_rule(*link, 4) for link in LINKS] + [_rule(*text, 3) for text in TEXTS]
+    # Written like this, the license is meant and not the web server.
+    rules.append(_rule("apache-2.0", r"apache 2 0(?: license)?", "apache", 3))
     for label, name, keywords, versions in FAMILIES:
         for version in versions.split():
             number = re.sub(r" 0$", "(?: 0)?", version.replace(".", " "))
@@ -99,10 +149,23 @@ def signature_rules() -> list[Rule]:
             # A version joined to the name makes one word with it, such as gplv2 or gpl2.
             first = version.split(".")[0]
             joined = "|".join(k + v for k in keywords.split("|") for v in ("", "v" + first, first))
+            short = label.replace("-", " ")
+            before = rf"version {number} of (?:the )?{name}"
+            # The notice for a program's files names the version after the publisher.
+            notice = rf"{name} as published by the free software foundation (?:either )?version {number}"
             rules += [_rule(f"{label}-{version}", _GRANT + words, joined, 4),
-                      _rule(f"{label}-{version}", words, joined, 3)]
+                      _rule(f"{label}-{version}", _IDENTIFIED + rf"{short} {number}", _IDENTIFIERS, 4),
+                      _rule(f"{label}-{version}", words, joined, 3),
+                      _rule(f"{label}-{version}", before, keywords, 3)]
+            if "gnu" in name:
+                rules.append(_rule(f"{label}-{version}", notice, "foundation", 4))
+            if label.startswith("cc-"):
+                link = rf"creativecommons org licenses {short.removeprefix('cc ')} {number}"
+                rules.append(_rule(f"{label}-{version}", link, "creativecommons", 4))
     for label, name, keywords in [*[f[:3] for f in FAMILIES], *PLAIN]:
         rules += [_rule(label, _GRANT + name, keywords, 2), _rule(label, name, keywords, 1)]
+    for label in dict.fromkeys(row[0] for row in [*FAMILIES, *PLAIN]):
+        rules.append(_rule(label, _IDENTIFIED + label.replace("-", " "), _IDENTIFIERS, 4))
     return sorted(rules, key=lambda r: -r.priority)
 
 
