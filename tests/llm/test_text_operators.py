@@ -5,13 +5,14 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from ticktide.llm.common import alnum_words
-from ticktide.llm.decontaminate import find_benchmark_words, remove_benchmark_text
+from ticktide.llm.decontaminate import ItemAutomaton, find_benchmark_words, remove_benchmark_text
 from ticktide.llm.fingerprints import compare_versions, fingerprint_versions, paragraph_digests, with_next_text
 from ticktide.llm.jaccard_join import similar_documents
 from ticktide.llm.language_id import fit_languages, identify_languages
@@ -122,6 +123,13 @@ def test_benchmark_words_match_windows(spark):
     assert all("short" not in (t or "").lower() for t in kept.values())
 
 
+def test_benchmark_scan_of_one_repeated_word_stays_linear():
+    automaton = ItemAutomaton(10).build([[b"x"] * 3000, [b"x"] * 3, [b"y", b"x"]])
+    started = time.process_time()
+    assert automaton.scan([b"x"] * 100_000 + [b"y"]) == ([(0, 99_999)], {0, 1})
+    assert time.process_time() - started < 10  # a walk along the links takes minutes
+
+
 def test_fingerprints_find_shared_paragraphs(spark):
     texts = {i: ". ".join(prose(100 * i + k, 4) for k in range(12)) for i in range(5)} | {7: "", 8: None}
     texts[9] = texts[0]

@@ -4,8 +4,8 @@ The automaton accepts every run of words that occurs in some benchmark item. A t
 words are streamed through it; at each word it knows the longest run ending there that
 some item holds too. A run of ``window`` words, or a whole shorter item, is a hit.
 
-Very large benchmarks are split into automata of ``max_words`` words that run one
-after another, so that what the executors hold at a time stays bounded.
+Very large benchmarks are split into automata of ``max_words`` words. Their results are
+stored in between, so no worker holds more than one of them.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticktide.llm.common import alnum_words, local_rows, utf8
+from ticktide.llm.common import alnum_words, local_rows, stored, utf8
 
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 HITS = "array<struct<first: long, last: long>>"
@@ -30,20 +30,24 @@ class ItemAutomaton:
 
     ``moves[s]`` maps a word to the next state, ``link[s]`` is the state of the longest
     suffix that occurs elsewhere too, ``length[s]`` the longest run of the state.
+    ``whole[s]`` is the state of the last ``window`` words of a run in ``s``, and
+    ``ends[s]`` the nearest one, from ``s`` along the links, at which a short item ends.
+    Both save a walk along the links at every word.
     """
 
     window: int
     moves: list[dict[bytes, int]] = field(default_factory=lambda: [{}])
     link: list[int] = field(default_factory=lambda: [-1])
     length: list[int] = field(default_factory=lambda: [0])
-    items: list[set[int]] = field(default_factory=lambda: [set()])
+    items: dict[int, frozenset[int]] = field(default_factory=dict)
     short: dict[int, list[tuple[int, int]]] = field(default_factory=dict)
+    whole: list[int] = field(default_factory=list)
+    ends: list[int] = field(default_factory=list)
 
     def _state(self, length: int, moves: dict[bytes, int], link: int) -> int:
         self.length.append(length)
         self.moves.append(moves)
         self.link.append(link)
-        self.items.append(set())
         return len(self.length) - 1
 
     def _split(self, state: int, word: bytes, length: int) -> int:
@@ -76,22 +80,28 @@ class ItemAutomaton:
             last = 0
             for word in words:
                 last = self._add_word(last, word)
+        # A link leads to shorter runs, so it is settled first.
+        order = sorted(range(1, len(self.length)), key=self.length.__getitem__)
+        self.whole = list(range(len(self.length)))
+        for state in order:
+            if self.length[self.link[state]] >= self.window:
+                self.whole[state] = self.whole[self.link[state]]
+        found: dict[int, frozenset[int]] = {}
         for item, words in enumerate(texts):
-            state = 0
+            state, alone = 0, frozenset([item])
             for place, word in enumerate(words, 1):
                 state = self.moves[state][word]
                 if place >= self.window:
-                    self.items[self._window_state(state)].add(item)
+                    at = self.whole[state]
+                    found[at] = found[at] | alone if at in found else alone
             if 0 < len(words) < self.window:
                 self.short.setdefault(state, []).append((len(words), item))
+        self.items = found
+        self.ends = [0] * len(self.length)
+        for state in order:
+            self.ends[state] = state if state in self.short else self.ends[self.link[state]]
         return self
 
-    def _window_state(self, state: int) -> int:
-        """The state of the last ``window`` words of a run in ``state``."""
-        while self.length[self.link[state]] >= self.window:
-            state = self.link[state]
-        return state
-
     def scan(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[int]]:
         """Hit runs of places (first, last), joined where they touch, and the items hit."""
         moves, link, length = self.moves, self.link, self.length
@@ -110,15 +120,14 @@ class ItemAutomaton:
                 reach = 0
                 if matched >= self.window:
                     reach = self.window
-                    found |= self.items[self._window_state(state)]
-                if self.short:
-                    at = state
-                    while at > 0:
-                        for n, item in self.short.get(at, ()):
-                            if n <= matched:
-                                reach = max(reach, n)
-                                found.add(item)
-                        at = link[at]
+                    found |= self.items[self.whole[state]]
+                at = self.ends[state]
+                while at:
+                    for n, item in self.short[at]:
+                        if n <= matched:
+                            reach = max(reach, n)
+                            found.add(item)
+                    at = self.ends[link[at]]
                 if reach:
                     first = place - reach + 1
                     while spans and spans[-1][1] >= first - 1:
@@ -156,12 +165,13 @@ def _scanner(ids: list[str], automaton: ItemAutomaton):
 
 
 def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = 10,
-                         max_words: int = 2_000_000) -> DataFrame:
+                         max_words: int = 500_000) -> DataFrame:
     """Adds ``n_words, spans, items`` to ``docs`` (replacing columns of these names).
 
     ``spans`` holds the first and last place of each run of hit words, ``items`` the
     ids (as text) of the benchmark items found, sorted. Null and empty texts have no
     words; items without words are never found; repeated items are found together.
+    A worker holds an automaton of ``max_words`` words, about 500 bytes for each.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), utf8("text"))
     blocks: list[tuple[list[str], ItemAutomaton]] = []
@@ -181,7 +191,9 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = 10
     docs = docs.drop("n_words", "spans", "items").withColumns({
         "n_words": F.lit(0).cast("long"), "spans": F.array().cast(HITS),
         "items": F.array().cast("array<string>")})
-    for ids, automaton in blocks:
+    for number, (ids, automaton) in enumerate(blocks):
+        if number:
+            docs = stored(docs, "benchmark-words")
         docs = (docs.withColumn("__scan", _scanner(ids, automaton)(utf8("text"), "spans", "items"))
                 .withColumns({c: F.col(f"__scan.{c}") for c in ("n_words", "spans", "items")})
                 .drop("__scan"))
