@@ -55,7 +55,7 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Adds ``copy``, which counts a document's copies from 1.
     """
-    docs = docs.withColumn("__key", F.xxhash64("doc_id", "text"))
+    docs = docs.withColumn("__key", F.md5(F.to_json(F.struct("doc_id", F.md5("text")))))
     copies = (mix_sources(docs.select(F.col("__key").alias("doc_id"), "source", "text"))
               .filter("copies > 0").select(F.col("doc_id").alias("__key"), "copies"))
     return (docs.join(copies, "__key")
