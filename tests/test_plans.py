@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ticktide import schemas
+from ticktide.operators import quality, ticks
 from ticktide.plans import reports
 from ticktide.sources.tables import TableStore, rows_with_new_keys, value_range
 
@@ -43,3 +44,12 @@ def test_time_bounded_merge_prunes_the_target_scan(spark, scratch):
     target = store.read("ticks_cleansed").where(value_range(new, "time"))
     plan = plan_text(rows_with_new_keys(target, new, ["id", "time", "highorlow"]))
     assert "GreaterThanOrEqual(time,800)" in plan and "LessThanOrEqual(time,850)" in plan
+
+
+def test_more_ticks_are_audited_in_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(ticks, "TICKS_PER_TASK", 10)
+    rows = spark.createDataFrame([(k % 50, 5, k % 50, "high") for k in range(100)], schemas.TICKS_RAW)
+    audit = quality.duplicate_audit(rows)
+    assert ", 11), REPARTITION_BY_NUM" in plan_text(audit)
+    assert tuple(audit.first()) == (100, 50, 50, 0)
+    assert [ticks.tick_partitions(n) for n in (0, 10**8, 10**10)] == [1, 200, 2000]

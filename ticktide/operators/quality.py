@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ticktide.functions import local_time
 from ticktide.functions.columns import DEFAULT_TZ
 from ticktide.operators.recipes import observed_hours
+from ticktide.operators.ticks import distinct_ticks, spread_ticks
 from ticktide.sources.snapshots import TICK_COLUMNS
 
 
@@ -17,9 +18,10 @@ def duplicate_audit(ticks: DataFrame) -> DataFrame:
     Two aggregation levels: whole rows (with their multiplicity), then the
     ``(id, time, highorlow)`` key. The ticks are hash-partitioned once on that
     key, which also satisfies the row-level grouping, so the table crosses
-    the network a single time; a heavily traded item is spread by ``time``.
+    the network a single time; a heavily traded item is spread by ``time``. There
+    are more partitions for more ticks, so a task's memory stays the same.
     """
-    keyed = ticks.repartition("id", "time", "highorlow")
+    keyed = spread_ticks(ticks, "id", "time", "highorlow")
     rows = keyed.groupBy(*TICK_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     keys = rows.groupBy("id", "time", "highorlow").agg(
         F.count(F.lit(1)).alias("prices"), F.sum("copies").alias("copies"))
@@ -64,7 +66,7 @@ def share_above_price(ticks: DataFrame, threshold: int = 35000) -> DataFrame:
 
     A price equal to the threshold counts in neither.
     """
-    d = ticks.select(*TICK_COLUMNS).distinct()
+    d = distinct_ticks(ticks.select(*TICK_COLUMNS))
     return d.agg(
         F.try_divide(F.count_if(F.col("price") > threshold).cast("double"),
                      F.count(F.lit(1)).cast("double")).alias("share_above"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ticktide.functions import round_half_up
+from ticktide.operators.ticks import distinct_ticks
 from ticktide.sources.snapshots import TICK_COLUMNS
 
 
@@ -32,7 +33,7 @@ def tick_price_stats(ticks: DataFrame) -> DataFrame:
     The deviation is null for a single tick. Mean and variance are
     algebraic aggregates, so a heavily traded item is reduced map-side.
     """
-    d = ticks.select(*TICK_COLUMNS).distinct()
+    d = distinct_ticks(ticks.select(*TICK_COLUMNS))
     return d.groupBy("id", "highorlow").agg(
         F.count(F.lit(1)).alias("n"),
         round_half_up(F.avg("price"), 2).alias("avg_price"),
