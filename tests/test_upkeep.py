@@ -213,6 +213,15 @@ def test_late_catalog_items_are_completed_once(spark, scratch):
     assert (table.days(), [store.state(n).version for n in ("bars_enriched", "bars_last_enriched")]) == (days, stored)
 
 
+def test_rows_in_order_are_stored_without_a_shuffle(spark, scratch):
+    table = DayTable(spark, f"{scratch}/ticks", schemas.TICKS_RAW)
+    stored = [(k, 5, k % 2, "high") for k in range(8)]
+    table.replace_days(spark.createDataFrame(stored, TICK).coalesce(1), in_order=True)
+    assert len(files(table)) == 1 and rows(table.read()) == stored
+    table.replace_days(table.read().unionByName(spark.createDataFrame([(9, 5, 1, "low")], TICK).coalesce(1)), in_order=True)
+    assert len(files(table)) == 2 and rows(table.read()) == [*stored, (9, 5, 1, "low")]
+
+
 def test_imputation_error_uses_the_nearest_earlier_price(spark):
     bars = [(1, 100, 20, 1, 20, 0), (1, 100, 20, 1, 20, 0), (1, 90, 20, 1, 20, 0), (1, 50, 20, 1, 20, 3600),
             (1, 40, 20, 1, 20, 3 * 3600), (2, 10, 20, 1, 20, 3600), (2, None, 20, 1, 20, 7200),

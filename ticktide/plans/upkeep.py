@@ -168,7 +168,10 @@ def build_enriched(store: TableStore, table: DayTable, all_ticks: DataFrame, bar
     Ticks go to ``table``, those of unknown items without attributes. Bars go to ``bars_cleansed``
     and, if their item is known, to ``bars_enriched`` and ``bars_last_enriched``.
     """
-    table.replace_days(prices.enrich_ticks(all_ticks.dropDuplicates(), catalog), distinct=True)
+    # The one shuffle puts ticks in order of time; the join must keep it, so it gets only traded items.
+    traded = catalog.join(all_ticks.select("id").distinct(), "id", "left_semi")
+    distinct = all_ticks.repartitionByRange(ticks.tick_partitions(all_ticks.count()), "time").dropDuplicates()
+    table.replace_days(prices.enrich_ticks(distinct, F.broadcast(traded)), distinct=True, in_order=True)
     store.create("bars_cleansed", schemas.BARS)
     store.replace(prices.filter_liquid(bars).dropDuplicates(), "bars_cleansed")
     for name in ("bars_enriched", "bars_last_enriched"):
@@ -202,11 +205,14 @@ def run_catalog_repair(store: TableStore, table: DayTable, catalog: DataFrame) -
 
     days = [r.day for r in nameless.select("day").distinct().collect()]
     if days:
-        now = items.select("id", F.struct(*prices.CATALOG_ATTRS).alias("now"))
+        # Only the learned items, so that stored ticks are joined where they are read, day by day.
+        now = F.broadcast(items.join(nameless.select("id").distinct(), "id", "left_semi")
+                          .select("id", F.struct(*prices.CATALOG_ATTRS).alias("now")))
         learned = F.col("name").isNull() & F.col("now").isNotNull()
         filled = [F.when(learned, F.col("now")[c]).otherwise(F.col(c)).alias(c) for c in prices.CATALOG_ATTRS]
         table.replace_days(table.read(days).join(now, "id", "left").select(*snapshots.TICK_COLUMNS, *filled), days,
-                           distinct=all(entry["distinct"] for day, entry in table.days().items() if day in days))
+                           distinct=all(entry["distinct"] for day, entry in table.days().items() if day in days),
+                           in_order=True)
     if not added.isEmpty():
         refresh_last_price(store, added)
         store.append(added, "bars_enriched")

@@ -56,10 +56,13 @@ class DayTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
 
-    def replace_days(self, rows: DataFrame, days: list[str] | None = None, distinct: bool = False) -> None:
+    def replace_days(self, rows: DataFrame, days: list[str] | None = None, distinct: bool = False,
+                     in_order: bool = False) -> None:
         """Replace ``days`` (default: all) by ``rows``; a day without rows is dropped.
 
-        ``rows`` may read from the table. They must not belong to other days.
+        ``rows`` may read from the table. They must not belong to other days. With ``in_order`` each
+        of their partitions already holds few days or small ones, as those read from the table do,
+        and they are written without a shuffle.
         """
         before = self.days()
         gone = before if days is None else {d: e for d, e in before.items() if d in days}
@@ -67,8 +70,8 @@ class DayTable:
         if days is None or days:
             version = max([0, *self._numbers("data")]) + 1
             target = f"{self.path}/data/v{version:06d}"
-            (rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema]).withColumn("day", trade_day(self.time))
-             .repartitionByRange(self.time).write.partitionBy("day").parquet(target))
+            rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema]).withColumn("day", trade_day(self.time))
+            (rows if in_order else rows.repartitionByRange(self.time)).write.partitionBy("day").parquet(target)
             written = (self.spark.read.schema(StructType([*self.schema.fields, StructField("day", StringType())])).parquet(target)
                        .groupBy("day").count().collect())  # a row for each day
             for day, n in written:
