@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ticktide import schemas
 from ticktide.operators import prices, recipes
+from ticktide.operators.ticks import distinct_ticks
 from ticktide.plans.inputs import REPORT_AS_OF, MarketTables
 from ticktide.session import checkpoint_root, fresh_work_dir
 from ticktide.sources import dimensions, snapshots
@@ -284,18 +285,17 @@ def merge_insert_new_ticks(spark: SparkSession, folder: str, stored_before: int
 
     The target starts as the distinct raw ticks before ``stored_before``;
     the source is the distinct raw ticks from ``source_from`` on plus every
-    landed poll's ticks. The overlap exercises keys already stored.
+    landed poll's ticks. The overlap exercises keys already stored. The
+    polls are parsed once.
     """
     m = MarketTables(spark, folder)
     store = new_store(spark, "tick-merge")
     store.create("ticks_cleansed", schemas.TICKS_CLEANSED)
-    store.append(m.ticks.where(F.col("time") < stored_before).dropDuplicates(),
-                 "ticks_cleansed")
-    source = (m.ticks.where(F.col("time") >= source_from)
-              .unionByName(snapshots.parse_tick_snapshots(m.tick_snapshots))
-              .dropDuplicates())
-    merge_insert_new(store, "ticks_cleansed", source, TICK_KEY, return_inserted=False,
-                     within=value_range(source, "time"))
+    store.append(distinct_ticks(m.ticks.where(F.col("time") < stored_before)), "ticks_cleansed")
+    landed = (m.ticks.where(F.col("time") >= source_from)
+              .unionByName(snapshots.parse_tick_snapshots(m.tick_snapshots)).checkpoint())
+    merge_insert_new(store, "ticks_cleansed", distinct_ticks(landed), TICK_KEY, return_inserted=False,
+                     within=value_range(landed, "time"))
     return store.read("ticks_cleansed")
 
 
