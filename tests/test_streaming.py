@@ -73,6 +73,18 @@ def test_archive_source_moves_only_committed_files(spark, scratch):
     assert len(archived) + len(os.listdir(landing)) == 3
 
 
+def test_looking_up_many_files_takes_few_tasks(spark, scratch):
+    cores = spark.sparkContext.defaultParallelism
+    for k in range(4 * cores + 40):
+        land(f"{scratch}/landing", f"1m_prices_{k}.json", poll(k, {1: (10, k, 9, k)}))
+    query = streams.run_tick_ingest_stream(streams.landed_file_stream(spark, f"{scratch}/landing"),
+                                           f"{scratch}/raw", f"{scratch}/ckpt")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    tasks = [tracker.getStageInfo(s).numTasks for s in stages]
+    assert len(tasks) > 1 and max(tasks) <= 4 * cores
+
+
 def test_last_price_stream_never_takes_an_older_bar(spark, scratch):
     landing = f"{scratch}/landing"
     catalog = spark.createDataFrame([(1, "Cog", 50, 100, "true")], CATALOG)

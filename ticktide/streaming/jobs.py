@@ -39,7 +39,13 @@ def landed_file_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     The whole file is one row (``wholetext``), so the read schema is fixed
     and nothing is inferred. With ``archive_dir`` the source moves each file
     there once the batch that read it is committed.
+
+    Spark looks up a batch's files with a task for each, which takes longer than reading
+    them. So the session gets a limit of a few tasks a core, unless it has one already.
     """
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    limit = str(4 * spark.sparkContext.defaultParallelism)
+    spark.conf.set(key, spark.conf.get(key, limit))
     reader = spark.readStream.format("text").option("wholetext", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
