@@ -17,6 +17,8 @@ from ticktide.llm.quality import score_quality
 from ticktide.llm.queries import quality_model, table
 from ticktide.llm.suffix_dedup import remove_repeats, whole_characters
 
+PASSAGE = 200  # bytes from which a repeated passage is cut: less than 50 words of prose take
+
 
 def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
     """``changed`` with the columns of ``docs``; ``n_chars`` follows the text."""
@@ -40,7 +42,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages that occur elsewhere too; documents without any other text go."""
-    cut = remove_repeats(docs).filter("n_removed = 0 OR n_removed < n_bytes")
+    cut = remove_repeats(docs, length=PASSAGE).filter("n_removed = 0 OR n_removed < n_bytes")
     text = F.when(F.col("n_removed") > 0, whole_characters(F.col("kept"))).otherwise(F.col("text"))
     return _with_text(docs, cut.withColumn("text", text))
 
