@@ -11,6 +11,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from corpus_pipeline import remove_repeated_passages
+from ticktide.llm import jaccard_join
 from ticktide.llm.common import alnum_words
 from ticktide.llm.decontaminate import ItemAutomaton, find_benchmark_words, remove_benchmark_text
 from ticktide.llm.fingerprints import compare_versions, fingerprint_versions, paragraph_digests, with_next_text
@@ -45,18 +47,18 @@ def odd_docs(spark):
     return spark.createDataFrame([(*r, 0.5) for r in rows], DOCS + ", score double")
 
 
-def brute_repeats(texts):
+def brute_repeats(texts, length=LENGTH):
     data = [(t or "").encode() for t in texts]
     seen: dict[bytes, int] = {}
     for b in data:
-        for i in range(len(b) - LENGTH + 1):
-            seen[b[i:i + LENGTH]] = seen.get(b[i:i + LENGTH], 0) + 1
+        for i in range(len(b) - length + 1):
+            seen[b[i:i + length]] = seen.get(b[i:i + length], 0) + 1
     out = []
     for b in data:
         gone = [False] * len(b)
-        for i in range(len(b) - LENGTH + 1):
-            if seen[b[i:i + LENGTH]] > 1:
-                gone[i:i + LENGTH] = [True] * LENGTH
+        for i in range(len(b) - length + 1):
+            if seen[b[i:i + length]] > 1:
+                gone[i:i + length] = [True] * length
         out.append(bytes(x for x, g in zip(b, gone, strict=True) if not g))
     return out
 
@@ -71,6 +73,23 @@ def test_repeats_go_byte_for_byte(spark, most_contexts):
     assert [got[i] for i in range(len(texts))] == brute_repeats(texts)
 
 
+def test_shorter_repeats_go_too(spark):
+    shared = prose(1, 60)
+    texts = [prose(3, 30) + shared[:220] + prose(4, 50), shared[10:250] + prose(5, 20), shared[:199], shared[40:]]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    for most_contexts in (20_000, 1):
+        got = {r.doc_id: bytes(r.kept) for r in remove_repeats(docs, most_contexts, length=200).collect()}
+        assert [got[i] for i in range(len(texts))] == brute_repeats(texts, 200)
+
+
+def test_corpus_loses_passages_of_fifty_words(spark):
+    passage = prose(1, 51)
+    texts = [f"{prose(2, 80)} {passage} {prose(3, 80)}", f"{prose(4, 80)} {passage} {prose(5, 80)}", prose(6, 99)]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    got = {r.doc_id: r.text for r in remove_repeated_passages(spark, docs, "").collect()}
+    assert got == {i: t.replace(f" {passage} ", "") for i, t in enumerate(texts)}
+
+
 def test_similar_documents_match_all_pairs(spark):
     rng, texts = random.Random(7), []
     for group in range(6):
@@ -96,6 +115,26 @@ def test_similar_documents_match_all_pairs(spark):
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_unlike_copies_of_one_text_make_few_pairs(spark, monkeypatch):
+    base, rows = prose(1, 200).split(), []
+    for i in range(40):  # every copy has 10 words of its own, far apart: too few shingles remain in common
+        copy = list(base)
+        for k in range(10):
+            copy[20 * k + (7 * i + k) % 20] = f"own{i}x{k}"
+        rows.append((i, " ".join(copy)))
+    counts, open_pairs = [], jaccard_join._open_pairs
+
+    def counted(entries):
+        pairs = open_pairs(entries)
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "_open_pairs", counted)
+    got = similar_documents(spark.createDataFrame(rows, DOCS)).collect()
+    assert all(r.component_id == r.doc_id for r in got)
+    assert counts[0] <= len(rows)
+
+
 def test_benchmark_words_match_windows(spark):
     rng, items = random.Random(3), [prose(20, 25), prose(21, 10), "short item", "", None]
     parts = [items[0][30:110], items[1], "Short, ITEM!", prose(22, 12), "item"]
